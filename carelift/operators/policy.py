@@ -77,7 +77,7 @@ def qini_curve(df: DataFrame, score: str = "score", t: str = "t", y: str = "y",
     For x_i = i * (1/B), n_i = max(1, round-half-even(x_i * N)); saved_i is the IPW
     uplift of the top n_i members times n_i, saved_random_i = overall uplift * N * x_i.
     Columns: group..., bin, x, n, saved, saved_random, plus n0_eff/n1_eff (cumulative
-    arm weights) and the overall uplift.
+    arm weights), the overall uplift and the group size n_total.
     """
     g = list(group_cols)
     base = df.select(*g, key, score, *ipw_weights(t, y, e))
@@ -87,7 +87,7 @@ def qini_curve(df: DataFrame, score: str = "score", t: str = "t", y: str = "y",
     per_bin = binned.groupBy(*g, "bin").agg(
         F.first("group_rows").alias("group_rows"),
         *[F.sum(c).alias(c) for c in ("__w0", "__w0y", "__w1", "__w1y")])
-    groups = per_bin.groupBy(*g).agg(F.max("group_rows").alias("N"))
+    groups = per_bin.groupBy(*g).agg(F.max("group_rows").alias("n_total"))
     grid = groups.crossJoin(F.broadcast(df.sparkSession.range(n_bins + 1).select(F.col("id").cast("int").alias("bin"))))
     # grid and per_bin hold (groups x bins) rows: small by construction.
     full = grid.join(per_bin.drop("group_rows"), [*g, "bin"], "left")
@@ -96,14 +96,14 @@ def qini_curve(df: DataFrame, score: str = "score", t: str = "t", y: str = "y",
     cum = {c: F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(w) for c in ("__w0", "__w0y", "__w1", "__w1y")}
     tot = {c: F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(wall) for c in ("__w0", "__w0y", "__w1", "__w1y")}
     x = F.col("bin").cast("double") * F.lit(1.0 / n_bins)
-    n = cut_size(x, F.col("N"))
+    n = cut_size(x, F.col("n_total"))
     uplift = uplift_from_sums(cum["__w0"], cum["__w0y"], cum["__w1"], cum["__w1y"], min_weight)
     overall = uplift_from_sums(tot["__w0"], tot["__w0y"], tot["__w1"], tot["__w1y"], min_weight)
     return full.select(
         *g, F.col("bin"), x.alias("x"), n.alias("n"), (uplift * n.cast("double")).alias("saved"),
-        (overall * F.col("N").cast("double") * x).alias("saved_random"),
+        (overall * F.col("n_total").cast("double") * x).alias("saved_random"),
         cum["__w0"].alias("n0_eff"), cum["__w1"].alias("n1_eff"), overall.alias("overall_uplift"),
-        F.col("N").alias("N"))
+        F.col("n_total"))
 
 
 def auqc_from_curve(curve: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -114,13 +114,13 @@ def auqc_from_curve(curve: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     g = list(group_cols)
     w = Window.partitionBy(*g).orderBy("bin")
     d = F.col("saved") - F.col("saved_random")
-    with_prev = curve.select(*g, "bin", "x", d.alias("d"), "overall_uplift", "N").select(
+    with_prev = curve.select(*g, "bin", "x", d.alias("d"), "overall_uplift", "n_total").select(
         "*", F.lag("x").over(w).alias("x0"), F.lag("d").over(w).alias("d0"))
     area = with_prev.groupBy(*g).agg(
         F.sum(F.when(F.col("x0").isNotNull(), (F.col("x") - F.col("x0")) * (F.col("d") + F.col("d0")) / 2.0)
               .otherwise(F.lit(0.0))).alias("auqc_raw"),
-        F.first("overall_uplift").alias("overall_uplift"), F.first("N").alias("N"))
-    norm = F.greatest(F.lit(1e-9), F.abs(F.col("overall_uplift") * F.col("N").cast("double")))
+        F.first("overall_uplift").alias("overall_uplift"), F.first("n_total").alias("n_total"))
+    norm = F.greatest(F.lit(1e-9), F.abs(F.col("overall_uplift") * F.col("n_total").cast("double")))
     return area.select(*g, (F.col("auqc_raw") / norm).alias("auqc"), "auqc_raw", "overall_uplift")
 
 
@@ -149,10 +149,10 @@ def uplift_report(df: DataFrame, score: str = "score", t: str = "t", y: str = "y
             F.sum(F.when(top, F.col(c)).otherwise(F.lit(0.0))).alias(f"{c}_{i}") for c in ("__w0", "__w0y", "__w1", "__w1y")]
         aggs += [count_where(top & (F.col("__t") == a) & (F.col("__y") == b)).alias(f"n_t{a}y{b}_{i}")
                  for a in (0, 1) for b in (0, 1)]
-    sums = ranked.groupBy(*g).agg(F.max("group_rows").alias("N"), *aggs)
+    sums = ranked.groupBy(*g).agg(F.max("group_rows").alias("n_total"), *aggs)
     rows = []
     for i, f in enumerate(fractions):
-        n = cut_size(F.lit(float(f)), F.col("N"))
+        n = cut_size(F.lit(float(f)), F.col("n_total"))
         up = uplift_from_sums(F.col(f"__w0_{i}"), F.col(f"__w0y_{i}"), F.col(f"__w1_{i}"), F.col(f"__w1y_{i}"),
                               min_weight)
         rows.append(F.struct(

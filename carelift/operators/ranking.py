@@ -155,4 +155,5 @@ def average_rank(df: DataFrame, value_col: str, rank_col: str = "avg_rank", part
                             bucket_rows)
     ranks = ranked.select(*partition_cols, value_col,
                           (F.col("__through") - F.col("__ties") + (F.col("__ties") + 1) / 2.0).alias(rank_col))
-    return df.join(ranks, [*partition_cols, value_col], "left")
+    joined = df.join(ranks, [*partition_cols, value_col], "left")
+    return joined.select(*df.columns, rank_col)
