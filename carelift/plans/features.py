@@ -307,3 +307,50 @@ def web_feature_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         frame = stats.select(F.lit(mode).alias("mode"), F.inline(rows))
         out = frame if out is None else out.unionByName(frame)
     return out
+
+
+# ---- the same results stated in SQL, for checking the jobs above ----------------------------
+
+CLAIMS_DEDUP_SQL = """
+SELECT DISTINCT member_id, icd_code, diagnosis_date FROM claims
+"""
+
+CODE_HIERARCHY_SQL = """
+SELECT DISTINCT icd_code,
+       replace(icd_code, '.', '') AS code_nodot,
+       substr(replace(icd_code, '.', ''), 1, 3) AS family3,
+       substr(icd_code, 1, 1) AS family1
+FROM claims
+"""
+
+NIGHT_SESSIONS_SQL = """
+SELECT m.member_id,
+       count(CASE WHEN hour(a.timestamp) IN (22, 23, 0, 1, 2, 3, 4, 5) THEN 1 END) AS app_night_sessions
+FROM churn_labels m LEFT JOIN app_usage a ON a.member_id = m.member_id
+GROUP BY m.member_id
+"""
+
+APP_SUMMARY_SQL = """
+SELECT m.member_id,
+       count(a.member_id) AS total_app_sessions,
+       count(DISTINCT CAST(a.timestamp AS DATE)) AS app_active_days,
+       max(a.timestamp) AS last_app_ts,
+       CASE WHEN count(DISTINCT CAST(a.timestamp AS DATE)) = 0 THEN 0.0
+            ELSE count(a.member_id) / count(DISTINCT CAST(a.timestamp AS DATE)) END AS sessions_per_active_day,
+       CASE WHEN count(a.member_id) > 0 THEN 1 ELSE 0 END AS has_app_usage
+FROM churn_labels m LEFT JOIN app_usage a ON a.member_id = m.member_id
+GROUP BY m.member_id
+"""
+
+CLAIMS_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT member_id, icd_code, diagnosis_date FROM claims)
+SELECT m.member_id,
+       count(d.member_id) AS total_claims,
+       count(DISTINCT d.icd_code) AS unique_icd_count,
+       count(DISTINCT d.diagnosis_date) AS active_claim_days,
+       min(d.diagnosis_date) AS first_claim_date,
+       max(d.diagnosis_date) AS last_claim_date,
+       CASE WHEN count(d.member_id) > 0 THEN 1 ELSE 0 END AS has_any_claims
+FROM churn_labels m LEFT JOIN d ON d.member_id = m.member_id
+GROUP BY m.member_id
+"""

@@ -137,3 +137,55 @@ def load_training_tables(spark: SparkSession, data_dir: str, out_dir: str | None
 def scoring_cohort(spark: SparkSession, data_dir: str):
     """The cleaned scoring cohort (members and three logs)."""
     return read_scoring(spark, data_dir)
+
+
+# ---- the same results stated in SQL, for checking the jobs above ----------------------------
+
+# Text key to BIGINT as the cleaning jobs parse it: trimmed decimal number -> its integer part.
+_PARSED_KEY_SQL = """
+CASE WHEN regexp_matches(regexp_replace(CAST(member_id AS VARCHAR), '^\\s+|\\s+$', '', 'g'),
+                         '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+     THEN TRY_CAST(CASE WHEN regexp_replace(CAST(member_id AS VARCHAR), '^\\s+|\\s+$', '', 'g') LIKE '-%'
+                        THEN '-' ELSE '' END
+                   || coalesce(nullif(regexp_extract(regexp_replace(CAST(member_id AS VARCHAR), '^\\s+|\\s+$', '', 'g'),
+                                                     '^[+-]?([0-9]*)', 1), ''), '0') AS BIGINT)
+END
+"""
+
+COHORT_OVERLAP_SQL = f"""
+WITH tr AS (SELECT DISTINCT member_id FROM churn_labels),
+     sc AS (SELECT DISTINCT {_PARSED_KEY_SQL} AS member_id FROM test_members)
+SELECT (SELECT count(*) FROM tr) AS n_train,
+       (SELECT count(*) FROM sc WHERE member_id IS NOT NULL) AS n_scoring,
+       (SELECT count(*) FROM tr JOIN sc USING (member_id)) AS overlap
+"""
+
+KEY_COVERAGE_SQL = f"""
+WITH m AS (SELECT DISTINCT {_PARSED_KEY_SQL} AS member_id FROM test_members),
+     logs AS (
+       SELECT 'app' AS log_name, {_PARSED_KEY_SQL} AS member_id FROM test_app_usage
+       UNION ALL SELECT 'web', {_PARSED_KEY_SQL} FROM test_web_visits
+       UNION ALL SELECT 'claims', {_PARSED_KEY_SQL} FROM test_claims),
+     ids AS (SELECT DISTINCT log_name, member_id FROM logs WHERE member_id IS NOT NULL)
+SELECT log_name,
+       (SELECT count(*) FROM m WHERE member_id IS NOT NULL) AS members,
+       count(*) AS log_ids,
+       count(m.member_id) AS overlap
+FROM ids LEFT JOIN m USING (member_id)
+GROUP BY log_name
+"""
+
+STRATIFIED_HOLDOUT_SQL = """
+WITH s AS (
+  SELECT member_id, 2 * churn + outreach AS stratum,
+         CAST(('0x' || substr(md5('h:' || CAST(member_id AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0 AS u
+  FROM churn_labels),
+r AS (
+  SELECT member_id, stratum,
+         row_number() OVER (PARTITION BY stratum ORDER BY u, member_id) AS pos,
+         count(*) OVER (PARTITION BY stratum) AS n_s
+  FROM s)
+SELECT member_id, CAST(stratum AS INTEGER) AS stratum,
+       CASE WHEN pos <= round_even(0.2 * n_s, 0) THEN 'holdout' ELSE 'train' END AS split_name
+FROM r
+"""
