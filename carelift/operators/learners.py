@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ LABELS = ("churn", "outreach")
 FEATURES = "features"
 # Concurrent Spark ML fits for independent folds and arms (jobs share the cluster).
 FIT_PARALLELISM = 4
+# One-hot coding is refused beyond this many training categories of one feature.
+MAX_CATEGORIES = 1000
 
 
 # ---- model frame --------------------------------------------------------------------------
@@ -113,6 +115,9 @@ def align_features(scoring: DataFrame, train: ModelFrame, key: str = KEY) -> tup
 class Encoder:
     """Z-scores numeric features and one-hot codes categorical ones, as fitted on training rows.
 
+    The category lists come from a distributed StringIndexer fit; the indicators are plain
+    column expressions, so the encoding stays inside whole-stage codegen.
+
     Means and population deviations come from one aggregate; a constant column is
     scaled by 1. Categories unseen in training code as all zeros.
     """
@@ -139,15 +144,17 @@ class Encoder:
             x = F.col(f"`{c}`").cast("double")
             zs.append(((x - F.lit(self.means[c])) / F.lit(self.stds[c])).alias(f"__z_{c}") if self.scale
                       else x.alias(f"__z_{c}"))
-        staged = df.select("*", *zs)
         inputs = [f"__z_{c}" for c in self.numeric]
         if self.indexer is not None:
-            staged = self.indexer.transform(staged)
-            inputs += [f"__oh_{c}" for c in self.categorical]
+            # One indicator per training category; a category unseen in training sets none.
+            for c, labs in zip(self.categorical, self.indexer.stages[0].labelsArray):
+                for j, lab in enumerate(labs):
+                    zs.append(F.when(F.col(f"`{c}`") == F.lit(lab), F.lit(1.0)).otherwise(F.lit(0.0))
+                              .alias(f"__oh_{c}_{j}"))
+                    inputs.append(f"__oh_{c}_{j}")
+        staged = df.select("*", *zs)
         assembled = VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(staged)
-        drop = [f"__z_{c}" for c in self.numeric] + [f"__ix_{c}" for c in self.categorical] + [
-            f"__oh_{c}" for c in self.categorical]
-        return assembled.drop(*[d for d in drop if d in assembled.columns])
+        return assembled.drop(*inputs)
 
 
 def fit_encoder(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scale: bool = True) -> Encoder:
@@ -165,11 +172,12 @@ def fit_encoder(train: DataFrame, numeric: Sequence[str], categorical: Sequence[
             stds[c] = float(s) if s is not None and s > 0 else 1.0
     indexer = None
     if categorical:
-        stages = [StringIndexer(inputCols=list(categorical),
-                                outputCols=[f"__ix_{c}" for c in categorical], handleInvalid="keep",
-                                stringOrderType="alphabetAsc"),
-                  OneHotEncoder(inputCols=[f"__ix_{c}" for c in categorical],
-                                outputCols=[f"__oh_{c}" for c in categorical], dropLast=True, handleInvalid="keep")]
+        too_many = [c for c in categorical
+                    if train.select(c).distinct().limit(MAX_CATEGORIES + 1).count() > MAX_CATEGORIES]
+        if too_many:
+            raise ValueError(f"categorical features with more than {MAX_CATEGORIES} values: {too_many}")
+        stages = [StringIndexer(inputCols=list(categorical), outputCols=[f"__ix_{c}" for c in categorical],
+                                handleInvalid="keep", stringOrderType="alphabetAsc")]
         indexer = Pipeline(stages=stages).fit(train)
     return Encoder(numeric, categorical, means, stds, indexer, scale)
 
