@@ -23,31 +23,46 @@ def url_structure(web: DataFrame) -> DataFrame:
     return urls.select("url", domain.alias("url_domain"), depth.alias("url_path_depth"), length.alias("url_len"))
 
 
-def web_aggregates(window: C.ObservationWindow = C.DEFAULT_WINDOW) -> list[Column]:
+def prepared_visits(web: DataFrame, window: C.ObservationWindow = C.DEFAULT_WINDOW) -> DataFrame:
+    """One projection that evaluates every per-row expression once (URL parts, keyword hits).
+
+    The aggregate below then reads plain columns, so Spark's expansion of the
+    distinct counts copies values instead of re-running regexes and keyword scans.
+    """
     ts = F.col("timestamp")
     title = F.col("title")
-    split = ts_literal(window.split)
     domain, depth, length = url_parts(F.col("url"))
     health = contains_any(title, C.HEALTH_KEYWORDS)
+    topics = [contains_any(title, words).alias(f"__topic_{topic}") for topic, words in C.TOPIC_KEYWORDS]
+    return web.select("member_id", ts.alias("timestamp"), F.to_date(ts).alias("__day"),
+                      title_key(title).alias("__title"), F.col("url"), domain.alias("__domain"),
+                      depth.cast("double").alias("__depth"), length.cast("double").alias("__len"),
+                      health.alias("__health"), (ts < ts_literal(window.split)).alias("__early"),
+                      (ts >= ts_literal(window.split)).alias("__late"), *topics)
+
+
+def web_aggregates(window: C.ObservationWindow = C.DEFAULT_WINDOW) -> list[Column]:
+    """Per-member aggregates over :func:`prepared_visits` columns."""
+    health = F.col("__health")
     aggs = [
         F.count(F.lit(1)).alias("total_web_visits"),
-        F.count_distinct(F.to_date(ts)).alias("web_active_days"),
-        F.count_distinct(title_key(title)).alias("unique_titles_visited"),
+        F.count_distinct("__day").alias("web_active_days"),
+        F.count_distinct("__title").alias("unique_titles_visited"),
         F.count_distinct(F.col("url")).alias("unique_urls_visited"),
-        F.count_distinct(domain).alias("unique_domains"),
-        F.avg(depth.cast("double")).alias("avg_url_depth"),
-        F.avg(length.cast("double")).alias("avg_url_len"),
-        F.max(ts).alias("last_web_ts"),
+        F.count_distinct("__domain").alias("unique_domains"),
+        F.avg("__depth").alias("avg_url_depth"),
+        F.avg("__len").alias("avg_url_len"),
+        F.max("timestamp").alias("last_web_ts"),
         count_where(health).alias("web_health_visits"),
-        count_where(health & (ts < split)).alias("web_health_early"),
-        count_where(health & (ts >= split)).alias("web_health_late"),
+        count_where(health & F.col("__early")).alias("web_health_early"),
+        count_where(health & F.col("__late")).alias("web_health_late"),
     ]
-    aggs += [count_where(contains_any(title, words)).alias(f"web_{topic}_visits") for topic, words in C.TOPIC_KEYWORDS]
+    aggs += [count_where(F.col(f"__topic_{topic}")).alias(f"web_{topic}_visits") for topic, _ in C.TOPIC_KEYWORDS]
     return aggs
 
 
 def web_per_member(web: DataFrame, window: C.ObservationWindow = C.DEFAULT_WINDOW) -> DataFrame:
-    return web.groupBy("member_id").agg(*web_aggregates(window))
+    return prepared_visits(web, window).groupBy("member_id").agg(*web_aggregates(window))
 
 
 def _n(name: str) -> Column:
