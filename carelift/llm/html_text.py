@@ -161,7 +161,7 @@ def count_tokens(pages: DataFrame) -> DataFrame:
 
     rows = pages.select(url_host(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("key"), "html")
     parts = rows.mapInArrow(count, "host string, place string, text long, pages long, chars long, vector long")
-    # An odd number of partial vectors keeps the shift by 2^63, an even one drops it, alike for all tokens of a class only if undone here.
+    # The shift that makes a partial vector a signed number is undone before they are put together.
     whole = F.bit_xor(F.col("vector").bitwiseXOR(F.lit(-(1 << 63))))
     return parts.groupBy("host", "place", "text").agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), whole.alias("vector"))
 
@@ -200,5 +200,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         rows = zip(html.to_pylist(), slot.to_pylist(), fixed.to_pylist())
         return pa.array([fill_text(page or "", place or "", set(texts or ())) for page, place, texts in rows], pa.string())
 
-    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(deduce_templates(pages), "host", "left")
+    # As a table of its own, the templates' side leaves Spark free to split a host with very many pages over tasks.
+    templates = cut_lineage(deduce_templates(pages))
+    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(templates, "host", "left")
     return rows.select("page_id", "url", fill("html", "slot", "fixed").alias("text"))
