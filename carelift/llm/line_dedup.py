@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelift.session import scratch_path
+from carelift.session import cut_lineage, scratch_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACE = " \t\n\x0b\f\r"
@@ -30,7 +30,7 @@ class LineRuns:
     A new batch becomes a run of level 0. When a level has ``fanout`` runs, they are merged
     into one run of the next level, so few runs are open however many batches came in. Keys
     already found in ``min_docs`` documents are settled: later batches drop them by an
-    anti-join before they add their own run, which spares the most frequent lines.
+    anti-join when they add their own run, so the most frequent lines aren't written again.
     """
 
     spark: SparkSession
@@ -42,9 +42,10 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Count a batch of (key, doc_id), one row for each document that has the key."""
+        run = lines.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_doc"))
         if self.written:
-            lines = lines.join(self.frequent().select("key"), "key", "left_anti")
-        self._write(0, lines.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_doc")))
+            run = run.join(self.frequent().select("key"), "key", "left_anti")
+        self._write(0, run)
 
     def frequent(self) -> DataFrame:
         """Keys found in at least ``min_docs`` documents so far."""
@@ -71,8 +72,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
 
     Texts are split at line feeds. Lines that are alike but for white space at their ends and
     the case of A-Z have one key; keys found in at least ``min_docs`` documents lose all
-    their lines, or with ``keep_first`` all but those of the document with the smallest id,
-    so that one copy of a much copied document stays whole. Lines of white space only are
+    their lines, or with ``keep_first`` all but those of one document, the one with the
+    smallest id in the first batch that has the line. Copies of a text are always in one
+    batch, so one copy of a much copied document stays whole. Lines of white space only are
     never dropped. A null or empty text is one empty line. Each row counts as a document,
     repeated rows too; rows without an id never count as first.
 
@@ -88,7 +90,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     runs = LineRuns(spark, folder, min_docs)
     for batch in range(BATCHES):
         runs.add(lines.where(F.pmod("text_key", F.lit(BATCHES)) == batch).select("key", "doc_id"))
-    shared = lines.join(runs.frequent(), "key")
+    # As a table of its own, this side leaves Spark free to split a line that very many documents have over tasks.
+    shared = lines.join(cut_lineage(runs.frequent()), "key")
     if keep_first:
         shared = shared.where(~F.coalesce(F.col("doc_id") == F.col("first_doc"), F.lit(False)))
     shared = shared.groupBy("doc_id", "text_key").agg(F.collect_set("key").alias("gone"))
