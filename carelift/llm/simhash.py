@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, seed: in
     roots = connected_components(link_fingerprints(fps.select("fp"), max_bits))
     tied = fps.join(roots.withColumnRenamed("node", "fp"), "fp")
     named = tied.join(tied.groupBy("root").agg(F.min("first").alias("least")), "root").select("fp", "least")
-    named = fps.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
+    # As a table of its own, this side leaves Spark free to split a fingerprint with very many copies over tasks.
+    named = cut_lineage(fps.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id")))
     return rows.join(named, "fp").select("doc_id", "text_key", "fp", "component_id")
 
 
