@@ -53,7 +53,7 @@ def _samples(texts: DataFrame) -> DataFrame:
 
     The random strings are digests of the words, so reruns train the same model.
     """
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{15,}\b"), F.lit(0))).alias("word"))
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{11,}\b"), F.lit(0)))).alias("word"))
     digest = F.sha2("word", 256)
     both = F.array(
         F.struct(F.col("word").alias("text"), F.lit(False).alias("wanted")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelift.llm.markov import fit_log_ratio, log_ratio
@@ -18,9 +18,6 @@ REJECTED_WORDS = (
     "porn", "sex", "slots", "spam", "torrent", "track", "tracker", "viagra", "warez", "xxx",
 )
 
-#: Scores are calibrated on a grid of this step between -LIMIT and LIMIT.
-STEP, LIMIT = 0.02, 8.0
-
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -55,8 +52,8 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], rejected_words: tuple[str
 
     URLs that hold a rejected word train the model of rejected URLs, all others that of
     accepted ones. A URL's score is its log-likelihood difference per character. The limit
-    below which a URL is blocked is where the two groups part best. A rule's verdict
-    outranks the score. Null URLs and those without ``://`` have an empty host and path and
+    below which a URL is blocked is calibrated on both groups. A rule's verdict outranks
+    the score. Null URLs and those without ``://`` have an empty host and path and
     are judged as an empty string; with no rejected examples at all nothing is blocked by
     score. Repeated rows are judged alike; other columns are left out.
     """
@@ -78,11 +75,11 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], rejected_words: tuple[str
 
 
 def _best_limit(scores: DataFrame) -> DataFrame:
-    """One row: the score below which most rejected and fewest accepted examples lie; null without rejected ones."""
-    step = F.floor(F.greatest(F.least("score", F.lit(LIMIT)), F.lit(-LIMIT)) / STEP)
-    bins = scores.groupBy(step.alias("bin")).agg(F.count_if("wanted").alias("good"), F.count_if(~F.col("wanted")).alias("bad"))
-    # At most 2 * LIMIT / STEP + 1 rows are left, whatever the input.
-    upto, every = Window.orderBy("bin"), Window.partitionBy(F.lit(1))
-    share = lambda n: F.sum(n).over(upto) / F.nullif(F.sum(n).over(every), F.lit(0))
-    gains = bins.select("bin", (share("bad") - F.coalesce(share("good"), F.lit(0.0))).alias("gain"))
-    return gains.where("gain is not null").agg(((F.max_by("bin", "gain") + 1) * STEP).alias("limit"))
+    """One row: the score below which a URL is blocked; null without rejected examples.
+
+    It lies halfway between the median of the rejected examples and the score that 99 in 100
+    accepted ones exceed, and never above the latter. A few wrongly labelled URLs don't move it.
+    """
+    rejected = F.percentile_approx(F.when(~F.col("wanted"), F.col("score")), 0.5, 10000)
+    accepted = F.percentile_approx(F.when(F.col("wanted"), F.col("score")), 0.01, 10000)
+    return scores.agg(F.when(rejected.isNotNull(), F.least(accepted, (accepted + rejected) / 2)).alias("limit"))
