@@ -108,6 +108,9 @@ QINI_BINS = 100
 SIZING_BINS = 200
 SMOOTH_WIDTH = 9
 
+# Models are fitted on at most so many members, drawn by a hash of the member key.
+FIT_SAMPLE = 20000
+
 # Model grid.
 SEED = 42
 N_FOLDS = 5
@@ -147,15 +150,14 @@ class BoostSettings:
     learning_rate: float = 0.05
     subsample: float = 0.9
     feature_subset: float = 0.9
-    min_instances: int = 1
     max_bins: int = 32
+    l2: float = 2.0
     patience: int | None = None
-    validation_tol: float = 0.0
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Two-head uplift network trained data-parallel over partitions."""
+    """Uplift network with a shared trunk and one head for each arm."""
 
     hidden: int = 256
     dropout: float = 0.25
@@ -172,7 +174,7 @@ PROPENSITY_LOGISTIC = LogisticSettings(C=1.0, max_iter=4000)
 OUTCOME_LOGISTIC = LogisticSettings(C=0.7, max_iter=5000)
 ARM_BOOST = BoostSettings()
 CLASSIFIER_BOOST = BoostSettings(n_trees=3000, depth=6, learning_rate=0.03, subsample=1.0,
-                                 feature_subset=1.0, patience=200)
+                                 feature_subset=1.0, l2=3.0, patience=200)
 
 
 @dataclass(frozen=True)

@@ -1,219 +1,152 @@
-"""Boosted classifiers, feature importance and the feature rankings.
-
-Permutation importance is computed without collecting rows: for every feature
-and repeat, each evaluation row receives the feature value of a donor row
-chosen by a seeded hash ranking (a permutation fixed by seed, feature and
-repeat). Donor values are matched by an equi-join on position, the permuted
-rows are scored by the fitted model, and ROC AUC is taken per (feature, repeat)
-with the grouped distributed AUC. Features are processed in batches so the
-expanded frame stays bounded.
-"""
+"""The boosted classifiers behind the feature rankings, and how much each feature matters to them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..session import cut_lineage
-from ..functions.hashing import unit_hash
-from .learners import Encoder, ModelFrame, fit_boosted, fit_encoder, positive_probability
-from .metrics import roc_auc
 from .policy import doubly_robust_uplift
-from .ranking import average_rank, global_rank
+from .ranking import average_rank
+from .sampled_fits import Boosted, Inputs, Sample, draw_sample, fit_trees, predict, run_each
 from .splits import holdout_split
 
 KEY = "member_id"
-PERMUTATION_BATCH = 100
+
+#: Tasks over which the features of one model are spread to shuffle them.
+SHUFFLE_TASKS = 8
 
 
 @dataclass
-class FittedClassifier:
-    """A boosted classifier with the encoder of its inputs."""
+class Classifier:
+    """A boosted classifier with the sampled rows that it was not fitted on."""
 
-    encoder: Encoder
-    model: object
-    label: str
+    name: str
+    model: Boosted
+    inputs: Inputs
+    x: np.ndarray
+    y: np.ndarray
 
-    def predict(self, df: DataFrame, name: str = "p", keep: Sequence[str] = (KEY,)) -> DataFrame:
-        return positive_probability(self.model, self.encoder.transform(df), name, keep)
+    def predict(self, df: DataFrame, name: str, keep: Sequence[str] = (KEY,)) -> DataFrame:
+        places = np.arange(len(self.inputs.slots))
+        return df.select(*keep, predict(self.inputs, {0: [(places, self.model)]}, F.lit(0))[0].alias(name))
 
     def gain(self) -> dict[str, float]:
-        """Per-feature share of split gain (one-hot slots summed back to their feature)."""
-        imp = self.model.featureImportances.toArray().tolist()
-        totals: dict[str, float] = {}
-        for f in self.encoder.numeric + self.encoder.categorical:
-            totals[f] = 0.0
-        for slot, feat in enumerate(self.encoder.slot_features()):
-            totals[feat] += float(imp[slot]) if slot < len(imp) else 0.0
-        return totals
-
-
-def fit_classifier(train: DataFrame, valid: DataFrame | None, mf: ModelFrame, label: str,
-                   settings: C.BoostSettings = C.CLASSIFIER_BOOST, seed: int = C.SEED) -> FittedClassifier:
-    """Boosted trees for ``label`` on ``train``; with ``valid`` rows, stop early on their log loss."""
-    enc = fit_encoder(train, mf.numeric, mf.categorical, scale=False)
-    if valid is None:
-        data = enc.transform(train)
-        model = fit_boosted(data, label, settings, seed)
-    else:
-        data = enc.transform(train.select("*", F.lit(False).alias("__is_val")).unionByName(
-            valid.select("*", F.lit(True).alias("__is_val"))))
-        model = fit_boosted(data, label, settings, seed, validation="__is_val")
-    return FittedClassifier(enc, model, label)
-
-
-def gain_table(spark, fitted: FittedClassifier) -> DataFrame:
-    """feature, gain: the model's own importance, descending."""
-    totals = fitted.gain()
-    rows = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
-    return spark.createDataFrame(rows, "feature string, gain double")
+        """Each feature's share of the split gain; the indicators of a text feature count together."""
+        total = dict.fromkeys(self.inputs.slots, 0.0)
+        for name, gain in zip(self.inputs.slots, self.model.gain / max(self.model.gain.sum(), 1e-12)):
+            total[name] += float(gain)
+        return total
 
 
-def _positions(df: DataFrame, key: str = KEY) -> DataFrame:
-    return global_rank(df, [(key, True)], rank_col="__pos").drop("group_rows")
+def auc(y: np.ndarray, p: np.ndarray) -> float:
+    """Area under the ROC curve, ties counted half; 0.5 with one class only."""
+    values, at, count = np.unique(p, return_inverse=True, return_counts=True)
+    rank = (np.cumsum(count) - (count - 1) / 2)[at]
+    n1 = y.sum()
+    n0 = len(y) - n1
+    return float((rank[y == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)) if n1 and n0 else 0.5
 
 
-def permutation_donors(evaluation: DataFrame, features: Sequence[str], categorical: Sequence[str], repeats: int,
-                       seed: int = C.SEED, key: str = KEY) -> tuple[DataFrame, int]:
-    """(feature, repeat, recipient position, donor value) for every feature and repeat.
+def fit_classifiers(spark: SparkSession, sample: Sample, wanted: dict[str, tuple[str, int | None]], settings: C.BoostSettings = C.CLASSIFIER_BOOST,
+                    seed: int = C.SEED, early_stop: bool = True) -> dict[str, Classifier]:
+    """Boosted models by name, each for a label column and one arm or all members.
 
-    Within each (feature, repeat), rows are ranked by a hash of (seed, feature, repeat,
-    key); the row at hash-rank i donates its value to the row at position i. The table
-    is written to the checkpoint folder once and reused by every feature batch.
+    They are fitted on the rows whose ``split_name`` is train and stop early by the others;
+    without ``early_stop`` they are fitted on all rows.
     """
-    pos = cut_lineage(_positions(evaluation, key))
-    n = pos.count()
-    cat = set(categorical)
-    pairs = F.array(*[F.struct(F.lit(f).alias("__f"), F.lit(r).alias("__r")) for f in features for r in range(repeats)])
-    draws = pos.select(key, F.inline(pairs))
-    perm_key = F.concat_ws(":", F.lit(str(seed)), F.col("__f"), F.col("__r").cast("string"), F.col(key))
-    draws = draws.select("*", unit_hash("perm", perm_key).alias("__h"))
-    ranked = global_rank(draws, [("__h", True), (key, True)], ["__f", "__r"], rank_col="__target",
-                         total=n * len(features) * repeats)
-    values = pos.select(key, F.inline(F.array(*[
-        F.struct(F.lit(f).alias("__f"),
-                 (F.col(f"`{f}`").cast("string") if f in cat else F.lit(None).cast("string")).alias("__sv"),
-                 (F.lit(None).cast("double") if f in cat else F.col(f"`{f}`").cast("double")).alias("__nv"))
-        for f in features])))
-    donors = ranked.select(key, "__f", "__r", "__target").join(values, [key, "__f"]).select(
-        "__f", "__r", F.col("__target").alias("__pos"), "__sv", "__nv")
-    return cut_lineage(donors), n
-
-
-def permutation_importance(fitted: FittedClassifier, evaluation: DataFrame, features: Sequence[str],
-                           repeats: int = 5, seed: int = C.SEED, key: str = KEY,
-                           batch: int = PERMUTATION_BATCH) -> DataFrame:
-    """feature, perm_mean, perm_std: mean and population deviation of the ROC AUC drop over repeats."""
-    label = fitted.label
-    features = list(features)
-    cat = set(fitted.encoder.categorical)
-    donors, n = permutation_donors(evaluation, features, fitted.encoder.categorical, repeats, seed, key)
-    pos = cut_lineage(_positions(evaluation, key))
-    base = roc_auc(fitted.predict(evaluation, "p", (key, label)), "p", label, rows_bound=n).select(
-        F.col("auc").alias("__base"))
-    results = []
-    for start in range(0, len(features), batch):
-        chunk = features[start:start + batch]
-        recipients = pos.join(donors.where(F.col("__f").isin(chunk)), "__pos")
-        cols = [F.col(key), F.col(label), F.col("__f"), F.col("__r")]
-        for f in fitted.encoder.numeric + fitted.encoder.categorical:
-            src = F.col(f"`{f}`")
-            if f in chunk:
-                src = F.when(F.col("__f") == f, F.col("__sv") if f in cat else F.col("__nv")).otherwise(src)
-            cols.append(src.alias(f))
-        scored = fitted.predict(recipients.select(*cols), "p", (key, label, "__f", "__r"))
-        results.append(roc_auc(scored, "p", label, ["__f", "__r"], rows_bound=n * len(chunk) * repeats)
-                       .select("__f", "__r", "auc"))
-    allres = results[0]
-    for r in results[1:]:
-        allres = allres.unionByName(r)
-    drops = allres.crossJoin(base).select(F.col("__f").alias("feature"), (F.col("__base") - F.col("auc")).alias("drop"))
-    return drops.groupBy("feature").agg(F.avg("drop").alias("perm_mean"), F.stddev_pop("drop").alias("perm_std"))
+    columns = sample.columns
 
+    def rows(part: str, arm: int | None) -> np.ndarray:
+        return np.flatnonzero((columns["split_name"] == part) & (True if arm is None else columns["outreach"] == arm))
 
-@dataclass
-class RankingModels:
-    """The models behind the feature rankings and their evaluation sets."""
-
-    churn: FittedClassifier
-    outreach: FittedClassifier
-    proxy: FittedClassifier
-    holdout: DataFrame
-    proxy_eval: DataFrame
-    proxy_fit_rows: DataFrame
-
-
-def holdout_frames(mf: ModelFrame, split: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
-    data = mf.df.join(split.select(key, "split_name"), key)
-    return (data.where(F.col("split_name") == "train").drop("split_name"),
-            data.where(F.col("split_name") == "holdout").drop("split_name"))
-
-
-def proxy_labels(train: DataFrame, holdout: DataFrame, mf: ModelFrame, settings: C.BoostSettings,
-                 seed: int = C.SEED, key: str = KEY) -> tuple[DataFrame, FittedClassifier, FittedClassifier]:
-    """Holdout rows with the doubly robust proxy label, from churn-per-arm and outreach models on train."""
-    arms = [(train.where(F.col("outreach") == a), holdout.where(F.col("outreach") == a)) for a in (0, 1)]
-    jobs = [(arms[0][0], arms[0][1], "churn"), (arms[1][0], arms[1][1], "churn"), (train, holdout, "outreach")]
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        m0, m1, me = pool.map(lambda j: fit_classifier(j[0], j[1], mf, j[2], settings, seed), jobs)
-    preds = (m0.predict(holdout, "mu0", (key, "churn", "outreach"))
-             .join(m1.predict(holdout, "mu1"), key).join(me.predict(holdout, "e"), key))
-    dr = doubly_robust_uplift(preds.withColumnRenamed("outreach", "t").withColumnRenamed("churn", "y"))
-    return holdout.join(dr.select(key, "proxy_label"), key), me, m0
-
-
-def fit_ranking_models(mf: ModelFrame, split: DataFrame, settings: C.BoostSettings = C.CLASSIFIER_BOOST,
-                       seed: int = C.SEED, proxy_on_whole_holdout: bool = False, key: str = KEY) -> RankingModels:
-    train, holdout = holdout_frames(mf, split, key)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        f_churn = pool.submit(fit_classifier, train, holdout, mf, "churn", settings, seed)
-        f_labels = pool.submit(proxy_labels, train, holdout, mf, settings, seed, key)
-        churn = f_churn.result()
-        labelled, outreach, _ = f_labels.result()
-    parts = holdout_split(labelled, F.col("proxy_label").cast("int"), C.PROXY_HOLDOUT_SHARE, "x", key)
-    fit_rows = parts.where(F.col("split_name") == "train").drop("stratum", "split_name")
-    eval_rows = parts.where(F.col("split_name") == "holdout").drop("stratum", "split_name")
-    if proxy_on_whole_holdout:
-        proxy = fit_classifier(labelled, None, mf, "proxy_label", settings, seed)
-    else:
-        proxy = fit_classifier(fit_rows, eval_rows, mf, "proxy_label", settings, seed)
-    return RankingModels(churn, outreach, proxy, holdout, eval_rows, fit_rows)
-
-
-def permutation_ranking(models: RankingModels, mf: ModelFrame, seed: int = C.SEED) -> DataFrame:
-    """feature, rank_churn_perm, rank_prop_perm, rank_uplift_perm, rank_mean (ascending)."""
-    feats = mf.features
-    tables = {
-        "rank_churn_perm": permutation_importance(models.churn, models.holdout, feats, 5, seed),
-        "rank_prop_perm": permutation_importance(models.outreach, models.holdout, feats, 5, seed),
-        "rank_uplift_perm": permutation_importance(models.proxy, models.proxy_eval, feats, 10, seed),
-    }
+    def fit(data: Sample, job: tuple[str, int | None]) -> Boosted:
+        y = data.columns[job[0]].astype(float)
+        if not early_stop:
+            return fit_trees(data.x, y, settings, seed)
+        train, held = rows("train", job[1]), rows("holdout", job[1])
+        return fit_trees(data.x[train], y[train], settings, seed, data.x[held], y[held])
+
+    models = run_each(spark, fit, sample, list(wanted.values()))
+    held = {name: rows("holdout", arm) for name, (_, arm) in wanted.items()}
+    return {name: Classifier(name, m, sample.inputs, sample.x[held[name]], columns[label].astype(float)[held[name]])
+            for (name, (label, _)), m in zip(wanted.items(), models)}
+
+
+def permutation_importance(spark: SparkSession, fitted: Classifier, repeats: int = 5, seed: int = C.SEED) -> DataFrame:
+    """feature, perm_mean, perm_std: how far the ROC AUC falls when one feature's values are shuffled.
+
+    Each task takes some of the features and changes one at a time in the held-out sample.
+    """
+    names = list(dict.fromkeys(fitted.inputs.slots))
+
+    def shuffle(c: Classifier, part: int) -> list[tuple[str, float, float]]:
+        base, out = auc(c.y, c.model.predict(c.x)), []
+        for i in range(part, len(names), SHUFFLE_TASKS):
+            places, rng = c.inputs.places([names[i]]), np.random.default_rng((seed, i))
+            if not c.model.gain[places].any():
+                out.append((names[i], 0.0, 0.0))
+                continue
+            drops = []
+            for _ in range(repeats):
+                x = c.x.copy()
+                x[:, places] = c.x[np.ix_(rng.permutation(len(x)), places)]
+                drops.append(base - auc(c.y, c.model.predict(x)))
+            out.append((names[i], float(np.mean(drops)), float(np.std(drops))))
+        return out
+
+    parts = run_each(spark, shuffle, fitted, list(range(SHUFFLE_TASKS)))
+    return spark.createDataFrame([row for part in parts for row in part], "feature string, perm_mean double, perm_std double")
+
+
+def gain_table(spark: SparkSession, fitted: Classifier) -> DataFrame:
+    """feature, gain: the model's own importance, descending."""
+    return spark.createDataFrame(sorted(fitted.gain().items(), key=lambda kv: (-kv[1], kv[0])), "feature string, gain double")
+
+
+BASE_MODELS = {"churn": ("churn", None), "outreach": ("outreach", None), "churn_arm0": ("churn", 0), "churn_arm1": ("churn", 1)}
+
+
+def proxy_rows(models: dict[str, Classifier], holdout: DataFrame) -> DataFrame:
+    """Holdout members with ``proxy_label``, whether their doubly robust uplift is positive, and a new ``split_name``."""
+    places = np.arange(len(models["churn"].inputs.slots))
+    three = [(places, models[name].model) for name in ("churn_arm0", "churn_arm1", "outreach")]
+    scored = holdout.select(KEY, F.col("churn").alias("y"), F.col("outreach").alias("t"), predict(models["churn"].inputs, {0: three}, F.lit(0)).alias("p"))
+    labels = doubly_robust_uplift(scored.select(KEY, "y", "t", F.col("p")[0].alias("mu0"), F.col("p")[1].alias("mu1"), F.col("p")[2].alias("e")))
+    labelled = cut_lineage(holdout.drop("split_name").join(labels.select(KEY, "proxy_label"), KEY))
+    split = holdout_split(labelled.select(KEY, "proxy_label"), F.col("proxy_label").cast("int"), C.PROXY_HOLDOUT_SHARE, "x", KEY)
+    return cut_lineage(labelled.join(split.select(KEY, "split_name"), KEY))
+
+
+def fit_proxy(spark: SparkSession, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], early_stop: bool = True, seed: int = C.SEED) -> Classifier:
+    """The classifier of a positive doubly robust uplift."""
+    sample = draw_sample(rows, numeric, categorical, ["proxy_label", "outreach", "split_name"])
+    return fit_classifiers(spark, sample, {"uplift_proxy": ("proxy_label", None)}, seed=seed, early_stop=early_stop)["uplift_proxy"]
+
+
+def permutation_ranking(spark: SparkSession, churn: Classifier, outreach: Classifier, proxy: Classifier, seed: int = C.SEED) -> DataFrame:
+    """feature, rank_churn_perm, rank_prop_perm, rank_uplift_perm, rank_mean."""
     out = None
-    for name, t in tables.items():
-        ranked = average_rank(t.select("feature", "perm_mean"), "perm_mean", name).select("feature", name)
+    for name, fitted, repeats in (("rank_churn_perm", churn, 5), ("rank_prop_perm", outreach, 5), ("rank_uplift_perm", proxy, 10)):
+        table = permutation_importance(spark, fitted, repeats, seed)
+        ranked = average_rank(table.select("feature", "perm_mean"), "perm_mean", name).select("feature", name)
         out = ranked if out is None else out.join(ranked, "feature", "full")
-    names = list(tables)
-    present = sum((F.when(F.col(n).isNotNull(), 1).otherwise(0) for n in names), F.lit(0))
-    total = sum((F.coalesce(F.col(n), F.lit(0.0)) for n in names), F.lit(0.0))
+    names = ["rank_churn_perm", "rank_prop_perm", "rank_uplift_perm"]
+    present = sum((F.col(n).isNotNull().cast("int") for n in names), F.lit(0))
+    total = sum((F.coalesce(n, F.lit(0.0)) for n in names), F.lit(0.0))
     return out.select("feature", *names, (total / present).alias("rank_mean"))
 
 
-def gain_consensus(spark, models: RankingModels) -> DataFrame:
-    """0-based ordinal gain ranks per model over features all three share, and their mean."""
+def gain_consensus(spark: SparkSession, models: Sequence[Classifier]) -> DataFrame:
+    """0-based gain ranks for churn, outreach and uplift over the features all three share, and their mean."""
     out = None
-    for name, fitted in (("rank_churn", models.churn), ("rank_prop", models.outreach), ("rank_uplift", models.proxy)):
-        totals = sorted(fitted.gain().items(), key=lambda kv: (-kv[1], kv[0]))
-        t = spark.createDataFrame([(f, i) for i, (f, _) in enumerate(totals)], f"feature string, {name} int")
-        out = t if out is None else out.join(t, "feature")
-    return out.select("feature", "rank_churn", "rank_prop", "rank_uplift",
-                      ((F.col("rank_churn") + F.col("rank_prop") + F.col("rank_uplift")) / 3.0).alias("rank_mean"))
-
-
-def ranked_feature_names(ranking: DataFrame) -> list[str]:
-    """Feature names by rank_mean ascending, ties by name (one row per feature reaches the driver)."""
-    return [r[0] for r in ranking.orderBy(F.asc("rank_mean"), F.asc("feature")).select("feature").collect()]
+    for name, fitted in zip(("rank_churn", "rank_prop", "rank_uplift"), models):
+        order = sorted(fitted.gain().items(), key=lambda kv: (-kv[1], kv[0]))
+        table = spark.createDataFrame([(f, i) for i, (f, _) in enumerate(order)], f"feature string, {name} int")
+        out = table if out is None else out.join(table, "feature")
+    return out.select("*", ((F.col("rank_churn") + F.col("rank_prop") + F.col("rank_uplift")) / 3.0).alias("rank_mean"))

@@ -1,8 +1,7 @@
-"""Model inputs, preprocessing and the uplift learners, on Spark ML.
+"""Model inputs, preprocessing and the uplift learners.
 
-Everything here fits distributed Spark ML estimators on DataFrames; the only
-values that reach the driver are fitted parameters (means, deviations, category
-lists, coefficients, trees) and class counts.
+Models are fitted side by side on a bounded sample of members (see ``sampled_fits``) and
+applied to all of them.
 
 Sign convention: tau = p0 - p1, churn probability without contact minus churn
 probability with contact, so a positive tau means contact helps.
@@ -11,27 +10,21 @@ probability with contact, so a positive tau means contact helps.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from .. import config as C
-from ..functions.columns import clip
+from .sampled_fits import Sample, draw_sample, fit_linear, fit_trees, fit_two_heads, predict, run_each
 
 KEY = "member_id"
 LABELS = ("churn", "outreach")
 FEATURES = "features"
-# Concurrent Spark ML fits for independent folds and arms (jobs share the cluster).
-FIT_PARALLELISM = 4
-# One-hot coding is refused beyond this many training categories of one feature.
-MAX_CATEGORIES = 1000
 
 
 # ---- model frame --------------------------------------------------------------------------
@@ -115,8 +108,7 @@ def align_features(scoring: DataFrame, train: ModelFrame, key: str = KEY) -> tup
 class Encoder:
     """Z-scores numeric features and one-hot codes categorical ones, as fitted on training rows.
 
-    The category lists come from a distributed StringIndexer fit; the indicators are plain
-    column expressions, so the encoding stays inside whole-stage codegen.
+    The category lists come from a distributed StringIndexer fit; the indicators are sparse.
 
     Means and population deviations come from one aggregate; a constant column is
     scaled by 1. Categories unseen in training code as all zeros.
@@ -145,16 +137,14 @@ class Encoder:
             zs.append(((x - F.lit(self.means[c])) / F.lit(self.stds[c])).alias(f"__z_{c}") if self.scale
                       else x.alias(f"__z_{c}"))
         inputs = [f"__z_{c}" for c in self.numeric]
-        if self.indexer is not None:
-            # One indicator per training category; a category unseen in training sets none.
-            for c, labs in zip(self.categorical, self.indexer.stages[0].labelsArray):
-                for j, lab in enumerate(labs):
-                    zs.append(F.when(F.col(f"`{c}`") == F.lit(lab), F.lit(1.0)).otherwise(F.lit(0.0))
-                              .alias(f"__oh_{c}_{j}"))
-                    inputs.append(f"__oh_{c}_{j}")
         staged = df.select("*", *zs)
-        assembled = VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(staged)
-        return assembled.drop(*inputs)
+        if self.indexer is None:
+            return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(staged).drop(*inputs)
+        # One sparse indicator vector for each feature, however many categories it has; one unseen in training sets none.
+        coded = self.indexer.transform(staged)
+        own = [c for c in coded.columns if c.startswith(("__ix_", "__oh_"))]
+        vectors = [f"__oh_{c}" for c in self.categorical]
+        return VectorAssembler(inputCols=inputs + vectors, outputCol=out, handleInvalid="keep").transform(coded).drop(*inputs, *own)
 
 
 def fit_encoder(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scale: bool = True) -> Encoder:
@@ -172,89 +162,16 @@ def fit_encoder(train: DataFrame, numeric: Sequence[str], categorical: Sequence[
             stds[c] = float(s) if s is not None and s > 0 else 1.0
     indexer = None
     if categorical:
-        too_many = [c for c in categorical
-                    if train.select(c).distinct().limit(MAX_CATEGORIES + 1).count() > MAX_CATEGORIES]
-        if too_many:
-            raise ValueError(f"categorical features with more than {MAX_CATEGORIES} values: {too_many}")
         stages = [StringIndexer(inputCols=list(categorical), outputCols=[f"__ix_{c}" for c in categorical],
-                                handleInvalid="keep", stringOrderType="alphabetAsc")]
+                                handleInvalid="keep", stringOrderType="alphabetAsc"),
+                  OneHotEncoder(inputCols=[f"__ix_{c}" for c in categorical], outputCols=[f"__oh_{c}" for c in categorical],
+                                handleInvalid="error", dropLast=True)]
         indexer = Pipeline(stages=stages).fit(train)
     return Encoder(numeric, categorical, means, stds, indexer, scale)
 
 
 # ---- learners -----------------------------------------------------------------------------
 
-def class_weights(df: DataFrame, label: str) -> Column:
-    """Balanced weights n / (2 * n_class) for a 0/1 label (two counts reach the driver)."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("pos")).first()
-    n, pos = row["n"], row["pos"] or 0
-    neg = n - pos
-    w_pos = n / (2.0 * pos) if pos else 0.0
-    w_neg = n / (2.0 * neg) if neg else 0.0
-    return F.when(F.col(label) == 1, F.lit(w_pos)).otherwise(F.lit(w_neg))
-
-
-def fit_logistic(train: DataFrame, label: str, settings: C.LogisticSettings, features: str = FEATURES):
-    """L2 logistic regression matching C * sum(w * log loss) + ||beta||^2 / 2.
-
-    Spark minimises mean weighted loss + regParam/2 ||beta||^2, so regParam = 1 / (C * sum(w));
-    balanced weights sum to n.
-    """
-    data = train.select(features, F.col(label).cast("double").alias("__label"))
-    n = data.count()
-    if settings.balanced:
-        data = data.select("*", class_weights(data, "__label").alias("__w"))
-        total = float(n)
-    else:
-        data = data.select("*", F.lit(1.0).alias("__w"))
-        total = float(n)
-    lr = LogisticRegression(featuresCol=features, labelCol="__label", weightCol="__w",
-                            regParam=1.0 / (settings.C * max(total, 1.0)), elasticNetParam=0.0,
-                            standardization=False, maxIter=settings.max_iter, tol=settings.tol, fitIntercept=True)
-    return lr.fit(data)
-
-
-def fit_boosted(train: DataFrame, label: str, settings: C.BoostSettings, seed: int = C.SEED,
-                features: str = FEATURES, validation: str | None = None):
-    """Gradient-boosted trees (log loss). With ``validation`` naming a boolean column, training
-    stops early once the validation loss stops improving by ``settings.validation_tol``."""
-    cols = [features, F.col(label).cast("double").alias("__label")]
-    if validation:
-        cols.append(F.col(validation).cast("boolean").alias("__val"))
-    data = train.select(*cols)
-    extra = {"validationIndicatorCol": "__val", "validationTol": settings.validation_tol} if validation else {}
-    gbt = GBTClassifier(featuresCol=features, labelCol="__label", maxIter=settings.n_trees,
-                        maxDepth=settings.depth, stepSize=settings.learning_rate,
-                        subsamplingRate=settings.subsample,
-                        featureSubsetStrategy=str(settings.feature_subset) if settings.feature_subset < 1 else "all",
-                        minInstancesPerNode=settings.min_instances, maxBins=settings.max_bins, seed=seed,
-                        lossType="logistic", **extra)
-    return gbt.fit(data)
-
-
-def fit_network(train: DataFrame, label: str, settings: C.NetworkSettings, n_inputs: int, seed: int = C.SEED,
-                features: str = FEATURES):
-    """A feed-forward churn network (two hidden layers) fitted with Spark's multilayer perceptron."""
-    data = train.select(features, F.col(label).cast("double").alias("__label"))
-    mlp = MultilayerPerceptronClassifier(featuresCol=features, labelCol="__label",
-                                         layers=[n_inputs, settings.hidden, settings.hidden, 2],
-                                         maxIter=settings.epochs * 5, blockSize=settings.batch_size, seed=seed,
-                                         stepSize=settings.learning_rate)
-    return mlp.fit(data)
-
-
-def positive_probability(model, df: DataFrame, name: str, keep: Sequence[str] = (KEY,)) -> DataFrame:
-    """``keep`` columns plus the model's probability of class 1 as ``name``."""
-    scored = model.transform(df)
-    return scored.select(*keep, vector_to_array("probability")[1].alias(name))
-
-
-def _feature_width(encoded: DataFrame) -> int:
-    return len(encoded.select(FEATURES).first()[0])
-
-
-# ---- uplift learners ----------------------------------------------------------------------
-
 @dataclass(frozen=True)
 class LearnerSpec:
     """Which learner, with which settings."""
@@ -265,78 +182,79 @@ class LearnerSpec:
     network: C.NetworkSettings = C.NetworkSettings()
 
 
-def _arm_fit(spec: LearnerSpec, train: DataFrame, seed: int, width: int):
-    if spec.name.startswith("A_"):
-        return fit_logistic(train, "churn", spec.logistic)
-    if spec.name.startswith("B_"):
-        return fit_boosted(train, "churn", spec.boost, seed)
-    return fit_network(train, "churn", spec.network, width, seed)
+@dataclass(frozen=True)
+class Fit:
+    """One model to fit on the sampled members outside ``held``, a column and the value held out.
+
+    Learners of one model per arm have ``arm``; without it and a ``spec``, the model is the
+    propensity of outreach.
+    """
+
+    places: tuple[int, ...]
+    held: tuple[str, object] | None = None
+    spec: LearnerSpec | None = None
+    arm: int | None = None
+    seed: int = C.SEED
+
+
+def fit_one(sample: Sample, job: Fit) -> object:
+    column = sample.columns
+    rows = np.ones(len(sample.x), bool) if job.held is None else column[job.held[0]] != job.held[1]
+    if job.arm is not None:
+        rows = rows & (column["outreach"] == job.arm)
+    x = sample.x[np.ix_(np.flatnonzero(rows), np.array(job.places, int))]
+    if job.spec is None:
+        return fit_linear(x, column["outreach"][rows].astype(float), C.PROPENSITY_LOGISTIC)
+    y = column["churn"][rows].astype(float)
+    if job.spec.name.startswith("A_"):
+        return fit_linear(x, y, job.spec.logistic)
+    if job.spec.name.startswith("B_"):
+        return fit_trees(x, y, job.spec.boost, job.seed)
+    return fit_two_heads(x, y, column["outreach"][rows].astype(int), job.spec.network, job.seed)
+
+
+def learner_fits(spec: LearnerSpec, places: Sequence[int], held: tuple[str, object] | None, seed: int) -> list[Fit]:
+    """One fit for each arm, or a single one for the network, whose two heads are the arms."""
+    arms = (None,) if spec.name.startswith("C_") else (0, 1)
+    return [Fit(tuple(map(int, places)), held, spec, arm, seed) for arm in arms]
 
 
 def t_learner(train: ModelFrame, target: DataFrame, spec: LearnerSpec, seed: int = C.SEED,
               keep: Sequence[str] = (KEY,)) -> DataFrame:
-    """Fit one churn model per arm on ``train`` and predict p0, p1, tau for ``target`` rows.
-
-    Logistic learners use z-scored inputs; tree learners use unscaled ones.
-    """
-    enc = fit_encoder(train.df, train.numeric, train.categorical, scale=not spec.name.startswith("B_"))
-    tr = enc.transform(train.df)
-    tg = enc.transform(target)
-    width = _feature_width(tr)
-    arms = [tr.where(F.col("outreach") == a) for a in (0, 1)]
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        m0, m1 = pool.map(lambda d: _arm_fit(spec, d, seed, width), arms)
-    p0 = positive_probability(m0, tg, "p0", keep)
-    p1 = positive_probability(m1, tg, "p1", keep)
-    out = p0.join(p1, list(keep))
-    return out.select(*keep, "p0", "p1", (F.col("p0") - F.col("p1")).alias("tau"))
-
-
-def cross_fit(mf: ModelFrame, folds: DataFrame, fold_col: str, fit_predict, key: str = KEY,
-              parallelism: int = FIT_PARALLELISM) -> DataFrame:
-    """Out-of-fold predictions: for each fold, ``fit_predict(train_frame, heldout_df)`` on the rest.
-
-    Fold fits are independent Spark jobs and run concurrently. Returns the union
-    of held-out predictions with a ``fold`` column.
+    """Fit churn models for both arms on ``train`` and predict p0, p1, tau for ``target`` rows."""
+    sample = draw_sample(train.df, train.numeric, train.categorical, LABELS)
+    jobs = learner_fits(spec, range(sample.x.shape[1]), None, seed)
+    models = run_each(target.sparkSession, fit_one, sample, jobs)
+    both = predict(sample.inputs, {0: [(np.array(j.places), m) for j, m in zip(jobs, models)]}, F.lit(0))
+    scored = target.select(*keep, both.alias("__p"))
+    return scored.select(*keep, F.col("__p")[0].alias("p0"), F.col("__p")[1].alias("p1"), (F.col("__p")[0] - F.col("__p")[1]).alias("tau"))
+
+
+def cross_fit(members: DataFrame, sample: Sample, chosen: dict[int, Sequence[str]], specs: Sequence[LearnerSpec],
+              n_folds: int = C.N_FOLDS, seed: int = C.SEED, key: str = KEY) -> DataFrame:
+    """Out-of-fold predictions of every learner for each feature count, all fitted in one Spark job.
+
+    ``chosen`` has the features of each count, and ``members`` the inputs with their
+    ``propensity_fold`` and ``outcome_fold``. One row per member, count and learner: k, model,
+    fold (of the outcome), e_fold, e_hat, p0, p1 and tau.
     """
-    data = mf.df.join(folds.select(key, F.col(fold_col).alias("fold")), key)
-    fold_ids = sorted(r[0] for r in data.select("fold").distinct().collect())
-
-    def one(f):
-        train = ModelFrame(data.where(F.col("fold") != f).drop("fold"), mf.numeric, mf.categorical)
-        held = data.where(F.col("fold") == f)
-        return fit_predict(train, held).withColumn("fold", F.lit(int(f)))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(one, fold_ids))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def oof_propensity(mf: ModelFrame, folds: DataFrame, settings: C.LogisticSettings = C.PROPENSITY_LOGISTIC,
-                   key: str = KEY) -> DataFrame:
-    """Cross-fitted P(outreach | x) by propensity fold, clipped to [0.001, 0.999]: member_id, fold, e_hat."""
-
-    def fit_predict(train: ModelFrame, held: DataFrame) -> DataFrame:
-        enc = fit_encoder(train.df, train.numeric, train.categorical)
-        model = fit_logistic(enc.transform(train.df), "outreach", settings)
-        return positive_probability(model, enc.transform(held), "e_raw")
-
-    raw = cross_fit(mf, folds, "propensity_fold", fit_predict, key)
-    return raw.select(key, F.col("fold").cast("int"), clip(F.col("e_raw"), 1e-3, 1 - 1e-3).alias("e_hat"))
-
-
-def cross_fit_uplift(mf: ModelFrame, folds: DataFrame, specs: Sequence[LearnerSpec], e_hat: DataFrame,
-                     seed: int = C.SEED, key: str = KEY) -> DataFrame:
-    """Out-of-fold p0, p1, tau per member and learner, by outcome fold, with e_hat attached."""
-    frames = []
-    for spec in specs:
-        part = cross_fit(mf, folds, "outcome_fold",
-                         lambda tr, held, s=spec: t_learner(tr, held, s, seed), key)
-        frames.append(part.select(key, F.lit(spec.name).alias("model"), F.col("fold").cast("int"), "p0", "p1", "tau"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.join(e_hat.select(key, "e_hat"), key).select(key, "model", "fold", "e_hat", "p0", "p1", "tau")
+    places = {k: tuple(map(int, sample.inputs.places(features))) for k, features in chosen.items()}
+    jobs: list[tuple[str, int, Fit]] = []
+    for fold in range(n_folds):
+        for own in places.values():
+            jobs.append(("e", fold, Fit(own, ("propensity_fold", fold), seed=seed)))
+            for spec in specs:
+                jobs += [("y", fold, fit) for fit in learner_fits(spec, own, ("outcome_fold", fold), seed)]
+    models = run_each(members.sparkSession, fit_one, sample, [fit for _, _, fit in jobs])
+    by_kind = {kind: {f: [(np.array(fit.places, int), m) for (k, g, fit), m in zip(jobs, models) if k == kind and g == f] for f in range(n_folds)} for kind in "ey"}
+    scored = members.select(key, F.col("outcome_fold").cast("int").alias("fold"), F.col("propensity_fold").cast("int").alias("e_fold"),
+                            predict(sample.inputs, by_kind["e"], F.col("propensity_fold")).alias("__e"),
+                            (predict(sample.inputs, by_kind["y"], F.col("outcome_fold")) if specs else F.array(F.lit(0.0))).alias("__y"))
+    rows = []
+    for i, k in enumerate(places):
+        e_hat = F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), F.col("__e")[i])).alias("e_hat")
+        for j, name in enumerate([spec.name for spec in specs] or [""]):
+            at = 2 * (i * len(specs) + j)
+            p0, p1 = (F.get("__y", F.lit(at + arm)) for arm in (0, 1))
+            rows.append(F.struct(F.lit(int(k)).alias("k"), F.lit(name).alias("model"), e_hat, p0.alias("p0"), p1.alias("p1"), (p0 - p1).alias("tau")))
+    return scored.select(key, "fold", "e_fold", F.inline(F.array(*rows)))

@@ -1,13 +1,14 @@
 """Model jobs: feature ranking, uplift learners, the policy grid and the scoring run.
 
-The wide member feature table is built once per job and written to the shared
-checkpoint folder (``cut_lineage``), since every Spark ML fit reads it many
-times. Fitted parameters and the ranked feature names are the only things that
-reach the driver.
+Each job builds the wide member feature table once, in the shared checkpoint folder, and
+fits its models side by side on a bounded sample of it. Fitted models and the ranked feature
+names are the only things that reach the driver.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..operators import importance as I
 from ..operators import learners as L
+from ..operators import metrics as M
 from ..operators import policy as P
 from ..operators import sizing as S
 from ..operators import splits as SP
 from ..operators import titles as TT
+from ..operators.sampled_fits import Sample, draw_sample
 from ..session import cut_lineage, scratch_path
 from ..sources.tables import read_scoring, read_training, read_training_table
 from . import features as FE
@@ -26,10 +29,6 @@ from . import features as FE
 KEY = "member_id"
 ALL_LEARNERS = tuple(L.LearnerSpec(m) for m in C.MODEL_NAMES)
 
-# Ranked feature names per (data folder, seed): a short list of names, computed once per session.
-_RANKING_CACHE: dict[tuple[str, int], list[str]] = {}
-
-
 def training_frame(spark: SparkSession, data_dir: str) -> L.ModelFrame:
     """The model frame of the counts+conc training features, materialised once."""
     feats = cut_lineage(FE.member_features(spark, data_dir, "counts+conc"))
@@ -52,96 +51,143 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's encoded feature vector, with the encoder fitted on the train part only."""
     mf = training_frame(spark, data_dir)
-    train, _ = I.holdout_frames(mf, _split(spark, data_dir))
-    enc = L.fit_encoder(train, mf.numeric, mf.categorical)
-    split = _split(spark, data_dir)
-    out = enc.transform(mf.df.join(split.select(KEY, "split_name"), KEY))
-    return out.select(KEY, "split_name", vector_to_array(L.FEATURES).alias("encoded"))
+    rows = mf.df.join(_split(spark, data_dir).select(KEY, "split_name"), KEY)
+    enc = L.fit_encoder(rows.where("split_name = 'train'"), mf.numeric, mf.categorical)
+    return enc.transform(rows).select(KEY, "split_name", vector_to_array(L.FEATURES).alias("encoded"))
 
 
-# ---- classifiers and rankings -------------------------------------------------------------
+class Study:
+    """The training members' features, sample and models of one job; each part is made when first asked for."""
 
-def _ranking_models(spark, data_dir, proxy_on_whole_holdout=False, seed=C.SEED):
-    mf = training_frame(spark, data_dir)
-    models = I.fit_ranking_models(mf, _split(spark, data_dir), C.CLASSIFIER_BOOST, seed, proxy_on_whole_holdout)
-    return mf, models
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int = C.SEED, ranking: DataFrame | None = None):
+        """``ranking`` is a stored result of ``feature_ranking``, computed anew if not given."""
+        self.spark, self.data_dir, self.seed, self.ranking = spark, data_dir, seed, ranking
+
+    @cached_property
+    def frame(self) -> L.ModelFrame:
+        return L.model_frame(FE.member_features(self.spark, self.data_dir, "counts+conc"))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        split = _split(self.spark, self.data_dir).select(KEY, "split_name")
+        folds = _folds(self.spark, self.data_dir).select(KEY, "propensity_fold", "outcome_fold")
+        return cut_lineage(self.frame.df.join(split, KEY).join(folds, KEY))
+
+    @property
+    def holdout(self) -> DataFrame:
+        return self.members.where("split_name = 'holdout'")
+
+    @cached_property
+    def sample(self) -> Sample:
+        more = ["churn", "outreach", "split_name", "propensity_fold", "outcome_fold"]
+        return draw_sample(self.members, self.frame.numeric, self.frame.categorical, more)
 
+    def classifier(self, name: str = "churn") -> I.Classifier:
+        return I.fit_classifiers(self.spark, self.sample, {name: I.BASE_MODELS[name]}, seed=self.seed)[name]
+
+    @cached_property
+    def classifiers(self) -> dict[str, I.Classifier]:
+        return I.fit_classifiers(self.spark, self.sample, I.BASE_MODELS, seed=self.seed)
+
+    @cached_property
+    def proxy_rows(self) -> DataFrame:
+        return I.proxy_rows(self.classifiers, self.holdout)
+
+    def proxy(self, early_stop: bool = True) -> I.Classifier:
+        return I.fit_proxy(self.spark, self.proxy_rows, self.frame.numeric, self.frame.categorical, early_stop, self.seed)
+
+    @cached_property
+    def ranked(self) -> list[str]:
+        """Feature names, the most important first; one short row for each reaches the driver."""
+        if self.ranking is None:
+            models = self.classifiers
+            self.ranking = I.permutation_ranking(self.spark, models["churn"], models["outreach"], self.proxy(), self.seed)
+        return [r.feature for r in self.ranking.orderBy("rank_mean", "feature").select("feature").collect()]
+
+    def top(self, k: int = C.FINAL_FEATURE_COUNT) -> tuple[L.ModelFrame, int]:
+        return L.select_top_features(L.ModelFrame(self.members, self.frame.numeric, self.frame.categorical), self.ranked, k)
+
+    def cross_fit(self, counts, specs, seed: int | None = None) -> DataFrame:
+        """Out-of-fold predictions for each feature count and learner, stored, with the features used."""
+        chosen = {k: self.top(k) for k in counts}
+        preds = L.cross_fit(self.members, self.sample, {k: mf.features for k, (mf, _) in chosen.items()}, specs, seed=self.seed if seed is None else seed)
+        used = F.create_map(*[F.lit(int(v)) for k, (_, n) in chosen.items() for v in (k, n)])
+        return cut_lineage(preds.withColumn("n_used", used[F.col("k")]))
+
+
+# ---- classifiers and rankings -------------------------------------------------------------
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early-stopped boosted churn classifier fitted on the train part, predicting the holdout."""
-    mf = training_frame(spark, data_dir)
-    train, holdout = I.holdout_frames(mf, _split(spark, data_dir))
-    fitted = I.fit_classifier(train, holdout, mf, "churn")
-    return fitted.predict(holdout, "p_churn")
+    study = Study(spark, data_dir)
+    return study.classifier().predict(study.holdout, "p_churn")
 
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted churn classifier's own importance per feature, descending."""
-    mf = training_frame(spark, data_dir)
-    train, holdout = I.holdout_frames(mf, _split(spark, data_dir))
-    fitted = I.fit_classifier(train, holdout, mf, "churn")
-    return I.gain_table(spark, fitted)
+    return I.gain_table(spark, Study(spark, data_dir).classifier())
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of the churn classifier's holdout AUC drop when a feature is shuffled."""
-    mf = training_frame(spark, data_dir)
-    train, holdout = I.holdout_frames(mf, _split(spark, data_dir))
-    fitted = I.fit_classifier(train, holdout, mf, "churn")
-    return I.permutation_importance(fitted, holdout, mf.features, 5)
+    return I.permutation_importance(spark, Study(spark, data_dir).classifier())
 
 
 def uplift_proxy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proxy classifier of a positive doubly robust uplift, predicting its 35% holdout part."""
-    _, models = _ranking_models(spark, data_dir)
-    return models.proxy.predict(models.proxy_eval, "p_uplift", (KEY, "proxy_label")).select(
-        KEY, F.col("proxy_label").cast("int"), "p_uplift")
+    study = Study(spark, data_dir)
+    rows = study.proxy_rows.where("split_name = 'holdout'").withColumn("proxy_label", F.col("proxy_label").cast("int"))
+    return study.proxy().predict(rows, "p_uplift", (KEY, "proxy_label"))
 
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permutation-importance ranks for churn, outreach and the uplift proxy, and their mean."""
-    mf, models = _ranking_models(spark, data_dir)
-    return I.permutation_ranking(models, mf)
+    """Permutation-importance ranks for churn, outreach and the uplift proxy, and their mean, best first."""
+    study = Study(spark, data_dir)
+    models = study.classifiers
+    return I.permutation_ranking(spark, models["churn"], models["outreach"], study.proxy()).orderBy("rank_mean", "feature")
 
 
 def gain_consensus_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain-importance ordinal ranks of the three models over shared features, and their mean."""
-    _, models = _ranking_models(spark, data_dir, proxy_on_whole_holdout=True)
-    return I.gain_consensus(spark, models)
-
-
-def ranked_features(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> list[str]:
-    """Feature names in feature_ranking order (computed once per folder and seed)."""
-    key = (data_dir, seed)
-    if key not in _RANKING_CACHE:
-        mf, models = _ranking_models(spark, data_dir, seed=seed)
-        ranking = cut_lineage(I.permutation_ranking(models, mf, seed))
-        _RANKING_CACHE[key] = I.ranked_feature_names(ranking)
-    return _RANKING_CACHE[key]
-
-
-def top_frame(spark: SparkSession, data_dir: str, k: int = C.FINAL_FEATURE_COUNT) -> tuple[L.ModelFrame, int]:
-    mf = training_frame(spark, data_dir)
-    return L.select_top_features(mf, ranked_features(spark, data_dir), k)
+    study = Study(spark, data_dir)
+    return I.gain_consensus(spark, [study.classifiers["churn"], study.classifiers["outreach"], study.proxy(early_stop=False)])
+
+
+def model_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds, validation loss, ROC AUC and average precision of the models behind the feature ranking."""
+    study = Study(spark, data_dir)
+    proxy, holdout = study.proxy(), study.holdout
+    rows = study.proxy_rows.where("split_name = 'holdout'")
+    scored = [study.classifiers[name].predict(holdout if arm is None else holdout.where(F.col("outreach") == arm), "score", (F.lit(name).alias("model"), F.col(label).alias("y"), KEY))
+              for name, (label, arm) in I.BASE_MODELS.items()]
+    scored.append(proxy.predict(rows, "score", (F.lit("uplift_proxy").alias("model"), F.col("proxy_label").alias("y"), KEY)))
+    every = scored[0]
+    for part in scored[1:]:
+        every = every.unionByName(part)
+    every = cut_lineage(every)
+    losses = {name: [v for _, v in m.model.losses] for name, m in [*study.classifiers.items(), ("uplift_proxy", proxy)]}
+    fits = spark.createDataFrame([(n, len(v), v.index(min(v)) + 1, min(v)) for n, v in losses.items() if v], "model string, rounds_run int, best_round int, best_valid_loss double")
+    sizes = every.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("y").cast("long")).alias("positives"))
+    area, precision = M.roc_auc(every, "score", "y", ["model"]), M.average_precision(every, "score", "y", ["model"])
+    both = (F.col("positives") > 0) & (F.col("positives") < F.col("n"))
+    table = sizes.join(fits, "model").join(area.select("model", "auc"), "model", "left").join(precision, "model", "left")
+    return table.select("model", "n", "positives", "rounds_run", "best_round", "best_valid_loss",
+                        F.when(both, F.col("auc")).alias("roc_auc"), F.when(both, F.col("ap")).alias("average_precision"))
 
 
 def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each grid feature count K, the features kept (by rank, then column order) and how many."""
-    mf = training_frame(spark, data_dir)
-    ranked = ranked_features(spark, data_dir)
-    rows = []
-    for k in C.FEATURE_COUNTS:
-        sub, used = L.select_top_features(mf, ranked, k)
-        rows += [(int(k), int(used), i + 1, f) for i, f in enumerate(sub.features)]
+    study = Study(spark, data_dir)
+    rows = [(int(k), int(used), i + 1, f) for k in C.FEATURE_COUNTS for mf, used in [study.top(k)] for i, f in enumerate(mf.features)]
     return spark.createDataFrame(rows, "k int, n_used int, position int, feature string")
 
 
 # ---- uplift learners ------------------------------------------------------------------------
 
 def _holdout_learner(spark: SparkSession, data_dir: str, spec: L.LearnerSpec) -> DataFrame:
-    mf, _ = top_frame(spark, data_dir)
-    train, holdout = I.holdout_frames(mf, _split(spark, data_dir))
-    return L.t_learner(L.ModelFrame(train, mf.numeric, mf.categorical), holdout, spec)
+    study = Study(spark, data_dir)
+    mf, _ = study.top()
+    return L.t_learner(L.ModelFrame(mf.df.where("split_name = 'train'"), mf.numeric, mf.categorical), study.holdout, spec)
 
 
 def t_learner_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,42 +201,26 @@ def t_learner_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_head_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neural churn models per arm on the train part; p0, p1, tau for the holdout."""
+    """A network with a shared trunk and a head for each arm, fitted on the train part; p0, p1, tau for the holdout."""
     return _holdout_learner(spark, data_dir, ALL_LEARNERS[2])
 
 
 def oof_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-fitted, class-balanced logistic propensity of outreach for every training member."""
-    mf, _ = top_frame(spark, data_dir)
-    return L.oof_propensity(mf, _folds(spark, data_dir))
-
-
-def _cross_fit(spark, data_dir, k, specs, seed=C.SEED):
-    mf, used = top_frame(spark, data_dir, k)
-    folds = _folds(spark, data_dir)
-    e_hat = cut_lineage(L.oof_propensity(mf, folds))
-    return L.cross_fit_uplift(mf, folds, specs, e_hat, seed), used
+    preds = Study(spark, data_dir).cross_fit([C.FINAL_FEATURE_COUNT], [])
+    return preds.select(KEY, F.col("e_fold").alias("fold"), "e_hat")
 
 
 def cross_fit_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold p0, p1, tau of the three learners for every training member, with e_hat."""
-    preds, _ = _cross_fit(spark, data_dir, C.FINAL_FEATURE_COUNT, ALL_LEARNERS)
-    return preds
+    preds = Study(spark, data_dir).cross_fit([C.FINAL_FEATURE_COUNT], ALL_LEARNERS)
+    return preds.select(KEY, "model", "fold", "e_hat", "p0", "p1", "tau")
 
 
 # ---- policy grid ----------------------------------------------------------------------------
 
-def grid_predictions(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
-    """Out-of-fold predictions for every (K, model) of the grid, stored in the checkpoint folder."""
-    specs = [L.LearnerSpec(m, boost=grid.arm_boost, network=grid.network) for m in grid.models]
-    frames = []
-    for k in grid.feature_counts:
-        preds, used = _cross_fit(spark, data_dir, k, specs, grid.seed)
-        frames.append(preds.select(F.lit(int(k)).alias("k"), F.lit(int(used)).alias("n_used"), "*"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return cut_lineage(out)
+def grid_specs(grid: C.GridSettings) -> list[L.LearnerSpec]:
+    return [L.LearnerSpec(m, boost=grid.arm_boost, network=grid.network) for m in grid.models]
 
 
 def grid_variants(preds: DataFrame, members: DataFrame, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
@@ -202,7 +232,8 @@ def grid_variants(preds: DataFrame, members: DataFrame, grid: C.GridSettings = C
     rand = rand.join(preds.select(KEY, "k", "model", "n_used", "e_hat"), [KEY, "k", "model"])
     scores = base.unionByName(rand)
     outcomes = members.select(KEY, F.col("outreach").cast("int").alias("t"), F.col("churn").cast("int").alias("y"))
-    return scores.join(outcomes, KEY).withColumnRenamed("e_hat", "e")
+    # Every evaluation ranks these rows several times, so they are stored once.
+    return cut_lineage(scores.join(outcomes, KEY).withColumnRenamed("e_hat", "e"))
 
 
 GRID_KEYS = ["k", "n_used", "model", "variant"]
@@ -219,22 +250,31 @@ def _members(spark, data_dir):
     return read_training_table(spark, data_dir, "churn_labels")
 
 
-# Stored grid results per (data folder, grid settings), so the reports built on the grid reuse one run.
-_GRID_CACHE: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+def _grid_run(spark: SparkSession, data_dir: str, grid: C.GridSettings) -> tuple[Study, DataFrame, DataFrame]:
+    study = Study(spark, data_dir, grid.seed)
+    preds = study.cross_fit(grid.feature_counts, grid_specs(grid))
+    return study, preds, cut_lineage(evaluate_grid(grid_variants(preds, _members(spark, data_dir), grid)))
+
+
+def grid_qini_curves(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
+    """The Qini curve of every configuration of the grid."""
+    preds = Study(spark, data_dir, grid.seed).cross_fit(grid.feature_counts, grid_specs(grid))
+    curve = P.qini_curve(grid_variants(preds, _members(spark, data_dir), grid), "score", "t", "y", "e", ["k", "model", "variant"])
+    return curve.select("k", "model", "variant", F.col("bin").cast("int"), "x", F.col("n").cast("long"), "saved", "saved_random")
 
 
-def _grid_run(spark: SparkSession, data_dir: str, grid: C.GridSettings) -> tuple[DataFrame, DataFrame]:
-    key = (data_dir, grid)
-    if key not in _GRID_CACHE:
-        preds = grid_predictions(spark, data_dir, grid)
-        rows = cut_lineage(evaluate_grid(grid_variants(preds, _members(spark, data_dir), grid)))
-        _GRID_CACHE[key] = (preds, rows)
-    return _GRID_CACHE[key]
+def grid_break_even_counts(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
+    """How many members each configuration of the grid would contact at each ratio of call cost to member value."""
+    preds = Study(spark, data_dir, grid.seed).cross_fit(grid.feature_counts, grid_specs(grid))
+    scores = grid_variants(preds, _members(spark, data_dir), grid)
+    above = F.array(*[F.struct(F.lit(float(r)).alias("k_ratio"), (F.col("score") > r).cast("long").alias("above")) for r in C.BREAK_EVEN_RATIOS])
+    rows = scores.select("k", "model", "variant", F.inline(above))
+    return rows.groupBy("k", "model", "variant", "k_ratio").agg(F.sum("above").alias("n"))
 
 
 def policy_grid(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
     """IPW Qini area and uplift at 10% and 30% for every (K, model, score variant), best first."""
-    _, rows = _grid_run(spark, data_dir, grid)
+    _, _, rows = _grid_run(spark, data_dir, grid)
     return rows.orderBy(F.desc("oof_auqc"), "k", "model", "variant")
 
 
@@ -249,15 +289,14 @@ def variant_score(preds: DataFrame, members: DataFrame, k: int, model: str, vari
 def winner_stability(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings(),
                      winners: int = 3) -> DataFrame:
     """The three best configurations refitted with new seeds: AUQC and the 10%/30% uplift report."""
-    _, rows = _grid_run(spark, data_dir, grid)
+    study, _, rows = _grid_run(spark, data_dir, grid)
     best = leaderboard_from(rows, winners).orderBy("position").collect()
     members = _members(spark, data_dir)
     frames = []
     for i, row in enumerate(best):
         seed = grid.seed + C.STABILITY_SEED_OFFSET + i
         spec = L.LearnerSpec(row["model"], boost=grid.arm_boost, network=grid.network)
-        preds, used = _cross_fit(spark, data_dir, row["k"], [spec], seed)
-        preds = preds.select(F.lit(int(row["k"])).alias("k"), F.lit(int(used)).alias("n_used"), "*")
+        preds = study.cross_fit([row["k"]], [spec], seed)
         data = variant_score(preds, members, row["k"], row["model"], row["variant"], grid)
         area = P.auqc(data, "score", "t", "y", "e")
         report = P.uplift_report(data, "score", "t", "y", "e")
@@ -272,7 +311,7 @@ def winner_stability(spark: SparkSession, data_dir: str, grid: C.GridSettings =
 
 
 def _winner_curve(spark: SparkSession, data_dir: str, grid: C.GridSettings) -> DataFrame:
-    preds, rows = _grid_run(spark, data_dir, grid)
+    _, preds, rows = _grid_run(spark, data_dir, grid)
     win = leaderboard_from(rows, 1).first()
     data = variant_score(preds, _members(spark, data_dir), win["k"], win["model"], win["variant"], grid)
     return P.qini_curve(data, "score", "t", "y", "e", n_bins=C.SIZING_BINS)
@@ -295,7 +334,7 @@ def scoring_frames(spark: SparkSession, data_dir: str, k: int = C.FINAL_FEATURE_
     """Training model frame on the top-k features, and the aligned scoring rows (one per member id)."""
     train = read_training(spark, data_dir)
     vocab = TT.fit_title_vocabulary(train.web)
-    mf, used = top_frame(spark, data_dir, k)
+    mf, used = Study(spark, data_dir).top(k)
     if used < k:
         raise ValueError(f"only {used} of the {k} selected features exist")
     scoring = FE.distinct_members(read_scoring(spark, data_dir))
