@@ -117,8 +117,12 @@ def vocabulary_counts(members: DataFrame, web: DataFrame, vocab: TitleVocabulary
 
 
 def title_concentration(members: DataFrame, web: DataFrame, vocab: TitleVocabulary | None = None) -> DataFrame:
-    vocab = vocab or fit_title_vocabulary(web)
-    per = concentration_per_member(vocabulary_counts(members, web, vocab), vocab.size)
+    """Concentration of each member's visits over titles; without ``vocab``, over all titles of the log, however many."""
+    if vocab is None:
+        titles = title_vocabulary(web).select("title")
+        per = concentration_per_member(title_counts(members, web).join(titles, "title", "left_semi"), titles.count())
+    else:
+        per = concentration_per_member(vocabulary_counts(members, web, vocab), vocab.size)
     return members.select("member_id").join(per, "member_id", "left").select(
         "member_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CONCENTRATION_COLUMNS])
 

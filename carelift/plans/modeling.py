@@ -346,6 +346,11 @@ def scoring_frames(spark: SparkSession, data_dir: str, k: int = C.FINAL_FEATURE_
 def score_population(spark: SparkSession, data_dir: str, alpha: float = C.FINAL_ALPHA) -> DataFrame:
     """Logistic two-model learner on all training members; risk-weighted uplift per scoring member."""
     mf, aligned, _ = scoring_frames(spark, data_dir)
+    return score_rows(mf, aligned, alpha)
+
+
+def score_rows(mf: L.ModelFrame, aligned: DataFrame, alpha: float = C.FINAL_ALPHA) -> DataFrame:
+    """Scores of aligned members by models of all training members."""
     preds = L.t_learner(mf, aligned, ALL_LEARNERS[0])
     p0 = clip_p(F.col("p0"))
     p1 = clip_p(F.col("p1"))
@@ -391,7 +396,7 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the scoring run as (section, check, value) rows: shapes, keys, alignment, scores, list."""
     mf, aligned, report = scoring_frames(spark, data_dir)
-    scores = score_population(spark, data_dir)
+    scores = cut_lineage(score_rows(mf, aligned))
     targets = S.top_n_targets(scores.select(KEY, F.col("score").alias("prioritization_score")))
     audit = S.target_list_audit(targets).first().asDict()
     spread = scores.agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("min"), F.max("score").alias("max"),

@@ -119,16 +119,10 @@ def activity_totals(events: DataFrame) -> DataFrame:
     return _finish(activity_aggregation(events))
 
 
-def activity_stream_summary(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None,
-                            timeout_sec: int = 3600) -> DataFrame:
+def activity_stream_summary(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Run the activity stream over the app and web logs until caught up, then read the output table."""
     paths = paths or new_stream_paths(spark)
     query = start_activity_stream(spark, table_path(data_dir, "app_usage"), table_path(data_dir, "web_visits"), paths)
-    query.awaitTermination(timeout_sec)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("the activity stream did not catch up in time")
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()  # raises what ended the stream, if it failed
     return read_activity_table(spark, paths.output)
 
