@@ -56,6 +56,12 @@ def rank_by_score(df: DataFrame, score: str = "score", group_cols: Sequence[str]
     return global_rank(df, [(score, False), (key, True)], group_cols)
 
 
+def rank_members(df: DataFrame, score: str, t: str, y: str, e: str, group_cols: Sequence[str], key: str = KEY) -> DataFrame:
+    """Members with arm, outcome and IPW weights, ranked by score; curve and report can share the result."""
+    base = df.select(*group_cols, key, score, F.col(t).cast("int").alias("__t"), F.col(y).cast("int").alias("__y"), *ipw_weights(t, y, e))
+    return rank_by_score(base, score, group_cols, key)
+
+
 def _first_cut_covering(rank: Column, n: Column, n_bins: int) -> Column:
     """The least bin i whose cut max(1, rint(i/B * N)) is at least ``rank``."""
     nd = n.cast("double")
@@ -71,7 +77,7 @@ def _first_cut_covering(rank: Column, n: Column, n_bins: int) -> Column:
 
 def qini_curve(df: DataFrame, score: str = "score", t: str = "t", y: str = "y", e: str = "e",
                group_cols: Sequence[str] = (), n_bins: int = C.QINI_BINS,
-               min_weight: float = C.MIN_ARM_WEIGHT, key: str = KEY) -> DataFrame:
+               min_weight: float = C.MIN_ARM_WEIGHT, key: str = KEY, ranked: DataFrame | None = None) -> DataFrame:
     """IPW Qini curve at ``n_bins + 1`` points per group.
 
     For x_i = i * (1/B), n_i = max(1, round-half-even(x_i * N)); saved_i is the IPW
@@ -80,8 +86,8 @@ def qini_curve(df: DataFrame, score: str = "score", t: str = "t", y: str = "y",
     arm weights), the overall uplift and the group size n_total.
     """
     g = list(group_cols)
-    base = df.select(*g, key, score, *ipw_weights(t, y, e))
-    ranked = rank_by_score(base, score, g, key)
+    if ranked is None:
+        ranked = rank_members(df, score, t, y, e, g, key)
     binned = ranked.select(*g, "group_rows", "__w0", "__w0y", "__w1", "__w1y",
                            _first_cut_covering(F.col("rank"), F.col("group_rows"), n_bins).alias("bin"))
     per_bin = binned.groupBy(*g, "bin").agg(
@@ -139,9 +145,7 @@ def uplift_report(df: DataFrame, score: str = "score", t: str = "t", y: str = "y
     """
     g = list(group_cols)
     if ranked is None:
-        base = df.select(*g, KEY, score, F.col(t).cast("int").alias("__t"), F.col(y).cast("int").alias("__y"),
-                         *ipw_weights(t, y, e))
-        ranked = rank_by_score(base, score, g)
+        ranked = rank_members(df, score, t, y, e, g)
     aggs = []
     for i, f in enumerate(fractions):
         top = F.col("rank") <= cut_size(F.lit(float(f)), F.col("group_rows"))
@@ -215,13 +219,13 @@ def score_variants(df: DataFrame, tau: str = "tau", p0: str = "p0", alphas: Sequ
 
 def evaluate_scores(df: DataFrame, score: str = "score", t: str = "t", y: str = "y", e: str = "e",
                     group_cols: Sequence[str] = (), n_bins: int = C.QINI_BINS,
-                    fractions: Sequence[float] = C.REPORT_FRACTIONS, min_weight: float = C.MIN_ARM_WEIGHT,
-                    curve: DataFrame | None = None) -> DataFrame:
+                    fractions: Sequence[float] = C.REPORT_FRACTIONS, min_weight: float = C.MIN_ARM_WEIGHT) -> DataFrame:
     """One row per group: auqc, auqc_raw, overall uplift, uplift and saved at each fraction, n_pos, n_guard."""
     g = list(group_cols)
-    curve = curve if curve is not None else qini_curve(df, score, t, y, e, g, n_bins, min_weight)
+    ranked = rank_members(df, score, t, y, e, g)
+    curve = qini_curve(df, score, t, y, e, g, n_bins, min_weight, ranked=ranked)
     area = auqc_from_curve(curve, g)
-    report = uplift_report(df, score, t, y, e, g, fractions, min_weight)
+    report = uplift_report(df, score, t, y, e, g, fractions, min_weight, ranked)
     wide = report.groupBy(*g).agg(*[
         F.first(F.when(F.col("k_pct") == int(round(100 * f)), F.col(c)), ignorenulls=True).alias(f"{c}{int(round(100 * f))}")
         for f in fractions for c in ("uplift", "saved")])

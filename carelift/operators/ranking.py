@@ -1,26 +1,21 @@
 """Distributed ranking and running totals.
 
 ``Window.orderBy`` without partition keys moves every row into one task. These
-helpers instead cut the sort order into range buckets whose boundaries come
-from a bounded sample and are fixed as literals (so a retried task puts every
-row in the same bucket), count each bucket, prefix-sum the small
-(group x bucket) table into offsets, and finish with a window per bucket.
-Ties in the sort key are split by the remaining sort columns, so a heavily
-tied score does not pile into one bucket as long as the order ends in a key.
+helpers instead deal the rows into ranges of the sort order, store them with the
+number of their range, prefix-sum the small (group x range) table into offsets, and
+finish with a window per range. Ties in the sort key are split by the remaining sort
+columns, so a heavily tied score does not pile into one range as long as the order
+ends in a key.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket at which the input is cut into several range buckets.
-DEFAULT_BUCKET_ROWS = 2_000_000
-# Sample rows drawn per bucket to place boundaries; the sample is bounded by this times the bucket count.
-SAMPLE_PER_BUCKET = 64
+from ..session import cut_lineage
 
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
@@ -29,121 +24,42 @@ def _sort_cols(order: Order) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _before_or_equal(order: Order, boundary: tuple) -> Column:
-    """Predicate: the row sorts before or equal to ``boundary`` in ``order`` (lexicographic)."""
-    expr = F.lit(True)
-    for (c, asc), b in reversed(list(zip(order, boundary))):
-        col = F.col(c)
-        lit = F.lit(b)
-        strictly = (col < lit) if asc else (col > lit)
-        expr = strictly | ((col == lit) & expr)
-    return expr
-
-
-def _bucket_expr(order: Order, boundaries: list[tuple]) -> Column:
-    """Bucket index by binary search over sorted literal boundaries (depth log2 of the count)."""
-
-    def search(lo: int, hi: int) -> Column:
-        # rows in (boundaries[lo-1], boundaries[hi-1]] go to buckets lo..hi
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before_or_equal(order, boundaries[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(boundaries))
-
-
-def _python_key(order: Order):
-    def key(row):
-        out = []
-        for c, asc in order:
-            v = row[c]
-            out.append(v if asc else _Desc(v))
-        return tuple(out)
-    return key
-
-
-class _Desc:
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def _boundaries(df: DataFrame, order: Order, partition_cols: Sequence[str], n: int, buckets: int) -> list[tuple]:
-    keys = list(partition_cols) + [c for c, _ in order]
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(1, n))
-    sample = df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=17).collect()
-    full_order = [(c, True) for c in partition_cols] + list(order)
-    sample.sort(key=_python_key(full_order))
-    if len(sample) < 2:
-        return []
-    step = len(sample) / buckets
-    picked = []
-    for b in range(1, buckets):
-        row = sample[min(len(sample) - 1, int(b * step))]
-        t = tuple(row[k] for k in keys)
-        if not picked or t != picked[-1]:
-            picked.append(t)
-    return picked
-
-
-def running_totals(df: DataFrame, order: Order, sums: dict[str, Column], partition_cols: Sequence[str] = (),
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS, total: int | None = None) -> DataFrame:
+def running_totals(df: DataFrame, order: Order, sums: dict[str, Column], partition_cols: Sequence[str] = ()) -> DataFrame:
     """Add inclusive running sums of ``sums`` in ``order`` within each partition group.
 
     The order should be total (end in a unique key) for row-level results; with
     ties, tied rows get an arbitrary but consistent split. Also adds
     ``group_rows``, the row count of the row's partition group.
     """
-    partition_cols = list(partition_cols)
-    n = total if total is not None else df.count()
-    buckets = max(1, math.ceil(n / bucket_rows))
-    full_order = [(c, True) for c in partition_cols] + list(order)
-    if buckets > 1:
-        bounds = _boundaries(df, order, partition_cols, n, buckets)
-        bucket = _bucket_expr(full_order, bounds) if bounds else F.lit(0)
-    else:
-        bucket = F.lit(0)
-    value_names = list(sums)
-    staged = df.select("*", *[v.alias(f"__v_{k}") for k, v in sums.items()], bucket.alias("__bucket"))
-    per_bucket = staged.groupBy(*partition_cols, "__bucket").agg(
-        F.count(F.lit(1)).alias("__bucket_rows"), *[F.sum(f"__v_{k}").alias(f"__b_{k}") for k in value_names])
-    # The offsets table has one row per (group, bucket): small by construction.
-    w_off = Window.partitionBy(*partition_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    w_grp = Window.partitionBy(*partition_cols)
-    offsets = per_bucket.select(
-        *partition_cols, "__bucket",
-        F.sum("__bucket_rows").over(w_grp).alias("group_rows"),
-        *[F.coalesce(F.sum(f"__b_{k}").over(w_off), F.lit(0)).alias(f"__o_{k}") for k in value_names])
-    if not partition_cols:
-        offsets = F.broadcast(offsets)
-    joined = staged.join(offsets, [*partition_cols, "__bucket"], "inner")
-    w_in = Window.partitionBy(*partition_cols, "__bucket").orderBy(*_sort_cols(order)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = joined.select(
-        *df.columns, "group_rows",
-        *[(F.col(f"__o_{k}") + F.sum(f"__v_{k}").over(w_in)).alias(k) for k in value_names])
-    return out
-
-
-def global_rank(df: DataFrame, order: Order, partition_cols: Sequence[str] = (), rank_col: str = "rank",
-                bucket_rows: int = DEFAULT_BUCKET_ROWS, total: int | None = None) -> DataFrame:
+    groups, names = list(partition_cols), list(sums)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.select("*", *[v.alias(f"__v_{k}") for k, v in sums.items()]).repartitionByRange(ranges, *groups, *_sort_cols(order))
+    # Stored with its range, a row stays in it even if a task has to run again.
+    staged = cut_lineage(dealt.withColumn("__range", F.spark_partition_id()))
+    per_range = staged.groupBy(*groups, "__range").agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.sum(f"__v_{k}").alias(f"__s_{k}") for k in names])
+    # One row per group and range that it spans. Without groups, that is one row per range.
+    earlier = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        *[F.col(g).alias(f"__g_{g}") for g in groups], F.col("__range").alias("__r"), F.sum("__rows").over(Window.partitionBy(*groups)).alias("group_rows"),
+        *[F.coalesce(F.sum(f"__s_{k}").over(earlier), F.lit(0)).alias(f"__o_{k}") for k in names])
+    same = F.col("__range") == F.col("__r")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    joined = staged.join(offsets if groups else F.broadcast(offsets), same)
+    inside = Window.partitionBy(*groups, "__range").orderBy(*_sort_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(*df.columns, "group_rows", *[(F.col(f"__o_{k}") + F.sum(f"__v_{k}").over(inside)).alias(k) for k in names])
+
+
+def global_rank(df: DataFrame, order: Order, partition_cols: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """Dense 1..n position of every row in ``order`` within its partition group, plus ``group_rows``.
 
     ``order`` must be total (end in a unique key) for the positions to be unique.
     """
-    return running_totals(df, order, {rank_col: F.lit(1).cast("long")}, partition_cols, bucket_rows, total)
+    return running_totals(df, order, {rank_col: F.lit(1).cast("long")}, partition_cols)
 
 
-def average_rank(df: DataFrame, value_col: str, rank_col: str = "avg_rank", partition_cols: Sequence[str] = (),
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def average_rank(df: DataFrame, value_col: str, rank_col: str = "avg_rank", partition_cols: Sequence[str] = ()) -> DataFrame:
     """Descending rank with ties sharing their average rank; null values stay unranked.
 
     avg_rank = (rows with a greater value) + (rows with an equal value + 1) / 2.
@@ -151,9 +67,9 @@ def average_rank(df: DataFrame, value_col: str, rank_col: str = "avg_rank", part
     partition_cols = list(partition_cols)
     valued = df.where(F.col(value_col).isNotNull())
     per_value = valued.groupBy(*partition_cols, value_col).agg(F.count(F.lit(1)).alias("__ties"))
-    ranked = running_totals(per_value, [(value_col, False)], {"__through": F.col("__ties")}, partition_cols,
-                            bucket_rows)
+    ranked = running_totals(per_value, [(value_col, False)], {"__through": F.col("__ties")}, partition_cols)
     ranks = ranked.select(*partition_cols, value_col,
                           (F.col("__through") - F.col("__ties") + (F.col("__ties") + 1) / 2.0).alias(rank_col))
-    joined = df.join(ranks, [*partition_cols, value_col], "left")
+    # As a table of its own, this side leaves Spark free to split a value that very many rows share over tasks.
+    joined = df.join(cut_lineage(ranks), [*partition_cols, value_col], "left")
     return joined.select(*df.columns, rank_col)

@@ -1,15 +1,15 @@
-"""Distributed ranking against plain Python sorting, with several range buckets forced."""
+"""Distributed ranking against plain Python sorting, over several ranges."""
 
 import random
 
 from carelift.operators.ranking import average_rank, global_rank, running_totals
 
 
-def test_global_rank_matches_sort_across_buckets(spark):
+def test_global_rank_matches_sort_across_ranges(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice([0.1, 0.2, 0.3, None]) if i % 11 else 0.2, rng.randint(0, 2)) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, s double, g int").where("s is not null")
-    ranked = global_rank(df, [("s", False), ("id", True)], ["g"], bucket_rows=40)
+    ranked = global_rank(df, [("s", False), ("id", True)], ["g"])
     got = {(r["g"], r["id"]): r["rank"] for r in ranked.collect()}
     for g in range(3):
         part = sorted([r for r in rows if r[2] == g and r[1] is not None], key=lambda r: (-r[1], r[0]))
@@ -20,7 +20,7 @@ def test_global_rank_matches_sort_across_buckets(spark):
 def test_running_totals_are_prefix_sums(spark):
     rows = [(i, float(i % 7)) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, v double")
-    out = running_totals(df, [("id", True)], {"cum": df.v}, bucket_rows=50).collect()
+    out = running_totals(df, [("id", True)], {"cum": df.v}).collect()
     expect, acc = {}, 0.0
     for i, v in rows:
         acc += v
