@@ -94,8 +94,8 @@ TOPIC_KEYWORDS = (
 WEB_MODES = ("agg_only", "counts", "ratios", "counts+conc")
 TITLE_COUNT_PREFIX = "web_title_cnt__"
 TITLE_RATIO_PREFIX = "web_title_ratio__"
-# A wider title pivot than this is refused rather than truncated.
-MAX_TITLE_VOCABULARY = 5000
+# With more titles than this, several titles share a count column.
+MAX_TITLE_COLUMNS = 1000
 
 # Policy evaluation.
 MIN_ARM_WEIGHT = 30.0

@@ -3,7 +3,7 @@
 The vocabulary is fitted once on the training web log and reused for scoring,
 so feature columns and the vocabulary size V do not shift between cohorts.
 Counts stay in long form (member, title, visits); only the wide feature table
-pivots them, over the fitted vocabulary, whose size is checked first.
+pivots them, into a bounded number of columns.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.text import title_key, title_slug
+from ..session import cut_lineage
 
 
 def title_vocabulary(web: DataFrame) -> DataFrame:
@@ -37,36 +38,43 @@ def title_vocabulary(web: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TitleVocabulary:
-    """A fitted vocabulary: titles and their slugs, in code-point order of title."""
+    """A fitted vocabulary: ``table`` (title, idx) has every title and the place of its count column.
 
-    titles: tuple[str, ...]
-    slugs: tuple[str, ...]
+    With more titles than columns, titles share columns by a hash, and ``exact`` is false.
+    """
 
-    @property
-    def size(self) -> int:
-        return len(self.titles)
+    table: DataFrame
+    size: int
+    slugs: tuple[str, ...]
+    exact: bool
 
     def columns(self, prefix: str = C.TITLE_COUNT_PREFIX) -> list[str]:
         return [prefix + s for s in self.slugs]
 
-    def frame(self, spark) -> DataFrame:
-        rows = [(i, t, s) for i, (t, s) in enumerate(zip(self.titles, self.slugs))]
-        return spark.createDataFrame(rows, "idx int, title string, slug string")
+
+def fit_title_vocabulary(web: DataFrame, max_columns: int = C.MAX_TITLE_COLUMNS) -> TitleVocabulary:
+    """Fit the vocabulary on ``web``, which may have one row per visit or per title.
+
+    Only column names reach the driver, at most ``max_columns`` of them.
+    """
+    vocab = cut_lineage(title_vocabulary(web))
+    size = vocab.count()
+    if size > max_columns:
+        table = vocab.select("title", F.pmod(F.xxhash64("title"), F.lit(max_columns)).cast("int").alias("idx"))
+        return TitleVocabulary(table, size, tuple(f"group_{i}" for i in range(max_columns)), False)
+    rows = [(r["title"], i, r["slug"]) for i, r in enumerate(vocab.orderBy("title").collect())]
+    table = web.sparkSession.createDataFrame([r[:2] for r in rows], "title string, idx int")
+    return TitleVocabulary(table, size, tuple(r[2] for r in rows), True)
 
 
-def fit_title_vocabulary(web: DataFrame, max_size: int = C.MAX_TITLE_VOCABULARY) -> TitleVocabulary:
-    """Fit the vocabulary and bring it to the driver, refusing one wider than ``max_size``."""
-    vocab = title_vocabulary(web)
-    head = vocab.orderBy("title").limit(max_size + 1).collect()
-    if len(head) > max_size:
-        raise ValueError(f"more than {max_size} distinct titles; raise max_size or use web mode agg_only")
-    return TitleVocabulary(tuple(r["title"] for r in head), tuple(r["slug"] for r in head))
+def title_visits(web: DataFrame) -> DataFrame:
+    """Visits per (member, title) for every id in the log."""
+    return web.groupBy("member_id", title_key("title").alias("title")).agg(F.count(F.lit(1)).alias("visits"))
 
 
 def title_counts(members: DataFrame, web: DataFrame) -> DataFrame:
     """Visits per (member, title) with at least one visit, for the given members."""
-    counts = web.groupBy("member_id", title_key("title").alias("title")).agg(F.count(F.lit(1)).alias("visits"))
-    return counts.join(members.select("member_id"), "member_id", "left_semi")
+    return title_visits(web).join(members.select("member_id"), "member_id", "left_semi")
 
 
 def title_ratios(members: DataFrame, web: DataFrame) -> DataFrame:
@@ -110,39 +118,28 @@ CONCENTRATION_COLUMNS = ("web_title_entropy", "web_title_entropy_norm", "web_tit
                          "web_title_top3_share", "web_title_gini")
 
 
-def vocabulary_counts(members: DataFrame, web: DataFrame, vocab: TitleVocabulary) -> DataFrame:
-    """Long counts restricted to vocabulary titles (unseen titles count only in totals)."""
-    vocab_df = F.broadcast(vocab.frame(members.sparkSession).select("title"))
-    return title_counts(members, web).join(vocab_df, "title", "left_semi")
-
-
-def title_concentration(members: DataFrame, web: DataFrame, vocab: TitleVocabulary | None = None) -> DataFrame:
-    """Concentration of each member's visits over titles; without ``vocab``, over all titles of the log, however many."""
-    if vocab is None:
-        titles = title_vocabulary(web).select("title")
-        per = concentration_per_member(title_counts(members, web).join(titles, "title", "left_semi"), titles.count())
-    else:
-        per = concentration_per_member(vocabulary_counts(members, web, vocab), vocab.size)
+def title_concentration(members: DataFrame, web: DataFrame) -> DataFrame:
+    """Concentration of each member's visits over all titles of the log, however many."""
+    per = concentration_per_member(title_counts(members, web), title_vocabulary(web).count())
     return members.select("member_id").join(per, "member_id", "left").select(
         "member_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CONCENTRATION_COLUMNS])
 
 
 def title_pivot(counts: DataFrame, vocab: TitleVocabulary, ratios: bool = False) -> DataFrame:
-    """Wide per-member title counts (or shares) over the vocabulary, one column per title.
+    """Wide per-member title counts (or shares), one column per title or group of titles.
 
-    The pivot runs on the vocabulary index, so titles with any characters are safe.
+    The pivot runs on the vocabulary index, so titles with any characters are safe. ``counts``
+    has the ``idx`` of each title. If titles share columns, the map column ``web_title_counts``
+    holds each title's own count (or share) besides.
     """
-    vocab_df = F.broadcast(vocab.frame(counts.sparkSession).select("idx", "title"))
-    indexed = counts.join(vocab_df, "title", "inner")
-    wide = indexed.groupBy("member_id").pivot("idx", list(range(vocab.size))).agg(F.first("visits"))
+    wide = counts.groupBy("member_id").pivot("idx", list(range(len(vocab.slugs)))).agg(F.sum("visits"))
+    if not vocab.exact:
+        wide = wide.join(counts.groupBy("member_id").agg(F.map_from_entries(F.collect_list(F.struct("title", "visits"))).alias("__own")), "member_id")
+    values = [F.coalesce(F.col(f"`{i}`"), F.lit(0)) for i in range(len(vocab.slugs))]
+    total = F.aggregate(F.array(*values), F.lit(0).cast("long"), lambda s, v: s + v).cast("double") if values else F.lit(0.0)
+    share = (lambda v: v / F.col("__total")) if ratios else (lambda v: v)
     prefix = C.TITLE_RATIO_PREFIX if ratios else C.TITLE_COUNT_PREFIX
-    values = [F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("long") for i in range(vocab.size)]
-    total = None
+    own = [] if vocab.exact else [F.transform_values("__own", lambda _, v: share(v)).alias("web_title_counts")]
     if ratios:
-        for v in values:
-            total = v if total is None else total + v
-    cols = []
-    for v, name in zip(values, vocab.columns(prefix)):
-        cols.append((F.coalesce(F.try_divide(v.cast("double"), total.cast("double")), F.lit(0.0)) if ratios else v)
-                    .alias(name))
-    return wide.select("member_id", *cols)
+        wide = wide.withColumn("__total", total)
+    return wide.select("member_id", *[share(v).alias(name) for v, name in zip(values, vocab.columns(prefix))], *own)

@@ -17,6 +17,7 @@ from ..operators import claims as CL
 from ..operators import composite as X
 from ..operators import titles as TT
 from ..operators import web as W
+from ..session import cut_lineage
 from ..sources.tables import Cohort, read_scoring, read_training
 
 MEMBER_COLUMNS = ("member_id", "signup_date", "churn", "outreach")
@@ -86,8 +87,11 @@ def build_member_features(cohort: Cohort, mode: str = "counts+conc", vocab: TT.T
     base = joined.select(*columns, *tail)
     if mode == "agg_only":
         return base
-    vocab = vocab or TT.fit_title_vocabulary(cohort.web)
-    counts = TT.vocabulary_counts(members, cohort.web, vocab)
+    # Vocabulary, count columns and concentration all come from these visits per member and title.
+    visits = cut_lineage(TT.title_visits(cohort.web))
+    vocab = vocab or TT.fit_title_vocabulary(visits)
+    # Titles outside the vocabulary count only in totals.
+    counts = visits.join(members.select("member_id"), "member_id", "left_semi").join(vocab.table, "title")
     wide = TT.title_pivot(counts, vocab, ratios=(mode == "ratios"))
     title_cols = [c for c in wide.columns if c != "member_id"]
     blocks = [wide]
@@ -98,7 +102,7 @@ def build_member_features(cohort: Cohort, mode: str = "counts+conc", vocab: TT.T
         out = out.join(b, "member_id", "left")
     conc = list(TT.CONCENTRATION_COLUMNS) if mode == "counts+conc" else []
     title_type = "double" if mode == "ratios" else "long"
-    fill_titles = [F.coalesce(F.col(c), F.lit(0)).cast(title_type).alias(c) for c in title_cols]
+    fill_titles = [F.col(c) if c == "web_title_counts" else F.coalesce(F.col(c), F.lit(0)).cast(title_type).alias(c) for c in title_cols]
     fill_conc = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in conc]
     head_names = base.columns[:len(columns)]
     tail_names = base.columns[len(columns):]
@@ -293,20 +297,16 @@ def web_mode_columns(mode: str, vocab: TT.TitleVocabulary) -> list[str]:
 def web_feature_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each web mode, the web columns the wide table keeps and how many members are non-zero there.
 
-    One aggregate per mode over that mode's wide table; an unknown mode is an error.
+    One aggregate over one wide table serves all modes, since a title's share is zero where its count is.
     """
     c = _training(spark, data_dir)
     vocab = TT.fit_title_vocabulary(c.web)
-    out = None
-    for mode in C.WEB_MODES:
-        wide = build_member_features(c, mode, vocab)
-        kept = web_mode_columns(mode, vocab)
-        stats = wide.agg(*[F.count(F.when(F.col(f"`{x}`") != 0, 1)).alias(f"c{i}") for i, x in enumerate(kept)])
-        rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(x).alias("column_name"),
-                                  F.col(f"c{i}").alias("nonzero_members")) for i, x in enumerate(kept)])
-        frame = stats.select(F.lit(mode).alias("mode"), F.inline(rows))
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    known = web_mode_columns("counts+conc", vocab)
+    stats = build_member_features(c, "counts+conc", vocab).agg(F.array(*[F.count_if(F.col(f"`{x}`") != 0) for x in known]).alias("n"))
+    place = {x: i for i, x in enumerate(known)} | dict(zip(vocab.columns(C.TITLE_RATIO_PREFIX), map(known.index, vocab.columns())))
+    rows = [(mode, i + 1, x, place[x]) for mode in C.WEB_MODES for i, x in enumerate(web_mode_columns(mode, vocab))]
+    names = spark.createDataFrame(rows, "mode string, position int, column_name string, place int")
+    return stats.crossJoin(names).select("mode", "position", "column_name", F.get("n", F.col("place")).alias("nonzero_members"))
 
 
 # ---- the same results stated in SQL, for checking the jobs above ----------------------------
