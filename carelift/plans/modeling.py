@@ -7,6 +7,7 @@ names are the only things that reach the driver.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.functions import vector_to_array
@@ -23,12 +24,15 @@ from ..operators import splits as SP
 from ..operators import titles as TT
 from ..operators.sampled_fits import Sample, draw_sample
 from ..session import cut_lineage, scratch_path
-from ..sources.tables import read_scoring, read_training, read_training_table
+from ..sources.sinks import write_ranked_csv
+from ..sources.tables import Cohort, read_scoring, read_training, read_training_table
 from . import features as FE
+from . import quality as QP
 
 KEY = "member_id"
 ALL_LEARNERS = tuple(L.LearnerSpec(m) for m in C.MODEL_NAMES)
 
+
 def training_frame(spark: SparkSession, data_dir: str) -> L.ModelFrame:
     """The model frame of the counts+conc training features, materialised once."""
     feats = cut_lineage(FE.member_features(spark, data_dir, "counts+conc"))
@@ -310,34 +314,72 @@ def winner_stability(spark: SparkSession, data_dir: str, grid: C.GridSettings =
     return out
 
 
-def _winner_curve(spark: SparkSession, data_dir: str, grid: C.GridSettings) -> DataFrame:
+@dataclass(frozen=True)
+class Campaign:
+    """How members are scored for a target list, and how many go on it."""
+
+    k: int = C.FINAL_FEATURE_COUNT
+    model: str = C.MODEL_NAMES[0]
+    variant: str = P.alpha_label(C.FINAL_ALPHA)
+    size: int = C.TARGET_LIST_SIZE
+
+
+def _winner_curve(spark: SparkSession, data_dir: str, grid: C.GridSettings) -> tuple[DataFrame, DataFrame]:
+    """The best configuration as a row, and its 200-bin Qini curve."""
     _, preds, rows = _grid_run(spark, data_dir, grid)
-    win = leaderboard_from(rows, 1).first()
+    best = cut_lineage(leaderboard_from(rows, 1))
+    win = best.first()
     data = variant_score(preds, _members(spark, data_dir), win["k"], win["model"], win["variant"], grid)
-    return P.qini_curve(data, "score", "t", "y", "e", n_bins=C.SIZING_BINS)
+    return best, cut_lineage(P.qini_curve(data, "score", "t", "y", "e", n_bins=C.SIZING_BINS))
+
+
+def campaign_sizing(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings(), out_dir: str | None = None) -> DataFrame:
+    """Knee of the winner's 200-bin net Qini curve, priced for three member values and call costs.
+
+    Writes two tables to ``out_dir``, by default a new folder under the checkpoint folder:
+    ``profit``, the winner's profit for every list length, and ``campaign``, which
+    ``read_campaign`` turns into the settings of a target list.
+    """
+    best, curve = _winner_curve(spark, data_dir, grid)
+    knee = cut_lineage(S.knee_point(S.smooth_curve(curve)))
+    folder = out_dir or scratch_path(spark, "campaign")
+    S.profit_curve(curve).write.parquet(f"{folder}/profit")
+    best.crossJoin(knee).select("k", "model", "variant", F.col("n_knee").alias("size")).write.parquet(f"{folder}/campaign")
+    return S.roi_grid(knee)
 
 
-def campaign_sizing(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
-    """Knee of the winner's 200-bin net Qini curve, priced for three member values and call costs."""
-    curve = _winner_curve(spark, data_dir, grid)
-    return S.roi_grid(S.knee_point(S.smooth_curve(curve)))
+def read_campaign(spark: SparkSession, folder: str) -> Campaign:
+    """The winner and list length that ``campaign_sizing`` wrote to ``folder``."""
+    return Campaign(**spark.read.parquet(f"{folder}/campaign").first().asDict())
 
 
 def winner_profit_curve(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
     """Profit of contacting the winner's top n members for every n and three scenarios."""
-    return S.profit_curve(_winner_curve(spark, data_dir, grid))
+    return S.profit_curve(_winner_curve(spark, data_dir, grid)[1])
 
 
 # ---- the scoring run ------------------------------------------------------------------------
 
-def scoring_frames(spark: SparkSession, data_dir: str, k: int = C.FINAL_FEATURE_COUNT):
-    """Training model frame on the top-k features, and the aligned scoring rows (one per member id)."""
+def shift_keys(spark: SparkSession, data_dir: str, cohort: Cohort) -> Cohort:
+    """The cohort with the ids in its logs moved by the shift that matches most members."""
+    shift = QP.key_offset_alignment(spark, data_dir).where("chosen").first()["shift"]
+    moved = [log.withColumn(KEY, F.col(KEY) + shift) for log in (cohort.app, cohort.web, cohort.claims)]
+    return Cohort(cohort.members, *moved)
+
+
+def scoring_frames(spark: SparkSession, data_dir: str, k: int = C.FINAL_FEATURE_COUNT, align_keys: bool = False):
+    """Training model frame on the top-k features, and the aligned scoring rows (one per member id).
+
+    With ``align_keys``, ids in the scoring logs are first moved to match the members.
+    """
     train = read_training(spark, data_dir)
     vocab = TT.fit_title_vocabulary(train.web)
     mf, used = Study(spark, data_dir).top(k)
     if used < k:
         raise ValueError(f"only {used} of the {k} selected features exist")
     scoring = FE.distinct_members(read_scoring(spark, data_dir))
+    if align_keys:
+        scoring = shift_keys(spark, data_dir, scoring)
     scoring_feats = FE.build_member_features(scoring, "counts+conc", vocab)
     aligned, report = L.align_features(scoring_feats, mf)
     return mf, cut_lineage(aligned), report
@@ -363,27 +405,28 @@ def clip_p(c):
     return F.least(F.greatest(c, F.lit(C.PROB_CLIP)), F.lit(1 - C.PROB_CLIP))
 
 
-def _write_csv(df: DataFrame, out_dir: str | None, spark: SparkSession, name: str) -> None:
-    target = out_dir or scratch_path(spark, name)
-    df.orderBy("rank").write.mode("errorifexists").option("header", True).csv(target)
+def campaign_scores(mf: L.ModelFrame, aligned: DataFrame, campaign: Campaign) -> DataFrame:
+    """``member_id, prioritization_score`` by the campaign's learner and score variant; uplift scores are floored at zero."""
+    preds = L.t_learner(mf, aligned, L.LearnerSpec(campaign.model))
+    p0, p1 = clip_p(F.col("p0")), clip_p(F.col("p1"))
+    rows = P.score_variants(preds.select(KEY, p0.alias("p0"), (p0 - p1).alias("tau")), random_k=campaign.k, random_model=campaign.model)
+    score = F.col("score") if campaign.variant == "RAND" else F.greatest(F.lit(0.0), F.col("score"))
+    return rows.where(F.col("variant") == campaign.variant).select(KEY, score.alias("prioritization_score"))
 
 
-def target_list(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
-    """The 1550 highest-priority scoring members, ranked from 1; written as CSV in rank order."""
-    scores = score_population(spark, data_dir).select(KEY, F.col("score").alias("prioritization_score"))
-    out = cut_lineage(S.top_n_targets(scores))
-    if write:
-        _write_csv(out, out_dir, spark, "target-list")
+def target_list(spark: SparkSession, data_dir: str, out_dir: str | None = None, campaign: Campaign = Campaign(), align_keys: bool = False) -> DataFrame:
+    """The highest-priority scoring members, 1550 by default, ranked from 1; written as CSV in rank order."""
+    mf, aligned, _ = scoring_frames(spark, data_dir, campaign.k, align_keys)
+    out = cut_lineage(S.top_n_targets(campaign_scores(mf, aligned, campaign), n=campaign.size))
+    write_ranked_csv(out, out_dir or scratch_path(spark, "target-list"), bounded=True)
     return out.orderBy("rank")
 
 
-def flagged_outreach_list(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          write: bool = True) -> DataFrame:
+def flagged_outreach_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every scoring member ranked by uplift score, the top 30% flagged; written as CSV in rank order."""
     scores = score_population(spark, data_dir).select(KEY, F.col("score").alias("uplift_score"))
     out = cut_lineage(S.rank_and_flag(scores))
-    if write:
-        _write_csv(out, out_dir, spark, "flagged-outreach-list")
+    write_ranked_csv(out, out_dir or scratch_path(spark, "flagged-outreach-list"))
     return out
 
 
@@ -393,11 +436,22 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned
 
 
+def _report_rows(report: DataFrame, section: str, names: list[str], values: list[str]) -> DataFrame:
+    """A report in long form: ``check`` is the row's names and the column that ``value`` comes from."""
+    cells = F.array(*[F.struct(F.concat_ws(".", *names, F.lit(v)).alias("check"), F.col(v).cast("double").alias("value")) for v in values])
+    return report.select(F.lit(section).alias("section"), F.inline(cells))
+
+
 def scoring_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks of the scoring run as (section, check, value) rows: shapes, keys, alignment, scores, list."""
+    """Checks of the scoring run as (section, check, value) rows.
+
+    Sections: the tables' rows and keys, unreadable dates, label rates, feature alignment,
+    scores, and the target list with its first and last ten scores.
+    """
     mf, aligned, report = scoring_frames(spark, data_dir)
     scores = cut_lineage(score_rows(mf, aligned))
     targets = S.top_n_targets(scores.select(KEY, F.col("score").alias("prioritization_score")))
+    targets = cut_lineage(targets)
     audit = S.target_list_audit(targets).first().asDict()
     spread = scores.agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("min"), F.max("score").alias("max"),
                         F.avg("score").alias("mean"), F.count(F.when(F.col("score") > 0, 1)).alias("n_pos")).first()
@@ -415,7 +469,11 @@ def scoring_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ("scores", "positive", float(spread["n_pos"])),
     ]
     rows += [("target_list", k, float(v)) for k, v in audit.items() if v is not None]
-    return spark.createDataFrame(rows, "section string, check string, value double")
+    rows += [("target_list", f"score at rank {r['rank']}", r["prioritization_score"]) for r in S.list_extremes(targets).collect()]
+    keys = _report_rows(QP.key_integrity(spark, data_dir), "keys", ["table_name"], ["rows", "distinct_keys", "null_keys", "duplicates"])
+    dates = _report_rows(QP.datetime_quality(spark, data_dir), "dates", ["table_name", "column_name"], ["bad", "pct_bad"])
+    labels = _report_rows(QP.label_rates(spark, data_dir), "labels", ["split_name"], ["n", "churn_rate", "outreach_rate"])
+    return keys.union(dates).union(labels).union(spark.createDataFrame(rows, "section string, check string, value double"))
 
 
 def leaderboard_from(grid_rows: DataFrame, top: int = 6) -> DataFrame:
