@@ -186,28 +186,37 @@ def link_fingerprints(fps: DataFrame, max_bits: int = 3) -> DataFrame:
     return probes.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _with_components(docs: DataFrame, words: int, max_bits: int, seed: int) -> DataFrame:
+    """``doc_id, text_key, fp``, the ``root`` fingerprint of the component, and ``component_id``, its smallest document id."""
+    rows = cut_lineage(fingerprints(docs, words, seed))
+    fps = cut_lineage(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    roots = connected_components(link_fingerprints(fps.select("fp"), max_bits))
+    tied = fps.join(roots.withColumnRenamed("node", "fp"), "fp")
+    named = tied.join(tied.groupBy("root").agg(F.min("first").alias("least")), "root").select("fp", "root", "least")
+    # As a table of its own, this side leaves Spark free to split a fingerprint with very many copies over tasks.
+    named = cut_lineage(fps.join(named, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), F.coalesce("least", "first").alias("component_id")))
+    return rows.join(named, "fp").select("doc_id", "text_key", "fp", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, seed: int = 42) -> DataFrame:
     """Return ``doc_id, text_key, fp, component_id`` with one row per document.
 
     Documents whose fingerprints differ in up to ``max_bits`` bits are linked; the component
     is the smallest id that can be reached, the document's own included. Empty and null texts
-    share a fingerprint and so a component. Rows without an id get a component but never name
-    one; repeated rows are copies of each other; other columns are left out.
+    share a fingerprint and so a component. Rows without an id never name a component, so one
+    in which no row has an id is null; repeated rows are copies of each other; other columns
+    are left out.
     """
-    rows = cut_lineage(fingerprints(docs, words, seed))
-    fps = cut_lineage(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    roots = connected_components(link_fingerprints(fps.select("fp"), max_bits))
-    tied = fps.join(roots.withColumnRenamed("node", "fp"), "fp")
-    named = tied.join(tied.groupBy("root").agg(F.min("first").alias("least")), "root").select("fp", "least")
-    # As a table of its own, this side leaves Spark free to split a fingerprint with very many copies over tasks.
-    named = cut_lineage(fps.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id")))
-    return rows.join(named, "fp").select("doc_id", "text_key", "fp", "component_id")
+    return _with_components(docs, words, max_bits, seed).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, seed: int = 42) -> DataFrame:
-    """Keep one document of each component, the one with the smallest id, with all its columns."""
-    marked = near_duplicates(docs, words, max_bits, seed)
+    """Keep one document of each component, the one with the smallest id, with all its columns.
+
+    Components are told apart by their root, which those without any id have too.
+    """
+    marked = _with_components(docs, words, max_bits, seed)
     smallest = F.min(F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(-1)).alias("id_key"), "text_key"))
-    stay = marked.groupBy("component_id").agg(smallest.alias("x")).select("x.id_key", "x.text_key")
+    stay = marked.groupBy("root").agg(smallest.alias("x")).select("x.id_key", "x.text_key")
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", F.lit(-1)).alias("id_key"), F.xxhash64("text").alias("text_key"))
     return rows.join(stay, ["id_key", "text_key"], "left_semi").dropDuplicates(["id_key", "text_key"]).select("doc.*")

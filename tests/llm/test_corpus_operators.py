@@ -109,6 +109,12 @@ def test_one_document_of_each_near_duplicate_group_stays(spark):
     assert simhash.near_duplicates(docs(spark, rows).limit(0)).count() == 0
 
 
+def test_different_documents_without_an_id_all_stay(spark):
+    texts = [" ".join(words(seed, 200)) for seed in range(20, 25)]
+    kept = simhash.drop_near_duplicates(docs(spark, [(None, t) for t in [*texts, texts[0]]] + [(1, " ".join(words(30, 200)))]))
+    assert sorted(r.text for r in kept.collect() if r.doc_id is None) == sorted(texts) and kept.count() == 6
+
+
 def test_mix_meets_every_target_exactly(spark):
     rows = [(i, " ".join(["w"] * (i % 7)), s) for i, s in enumerate(["a"] * 60 + ["b"] * 20 + ["c"] * 5 + [None] * 5)] + ODD[:5]
     got = mixing.plan_mix(docs(spark, rows)).toPandas()
