@@ -3,8 +3,8 @@
 Pages of one host are filled-in copies of a template. A token of the template, be it a tag at
 its place in the tree or a text that is the same on every page, occurs as often on one page as
 the others of its class do: all of them share one vector of occurrences over the host's pages.
-The largest such classes, one inside the other by their places, make the template; what they
-leave open are its slots, and the article is the slot that holds the page's own text.
+The classes that many pages share make the template, the ones on some of the pages nested in the
+one on all of them; what they leave open are its slots, and the article is what fills those.
 """
 
 from __future__ import annotations
@@ -54,9 +54,12 @@ OUTSIDE_WORDS = frozenset(
 #: Elements, and words in their class, id or role, that hold the article.
 INSIDE = frozenset(["article", "main"])
 
-#: A text is part of a template if at least this share of a host's pages, and two of them, have it at the same place.
+#: A class is part of a template if at least this share of a host's different pages, and two of them, have it.
 COMMON = 0.5
 
+#: A class with more than this share of its pages' text is no template with slots to fill, but what near copies of a page have in common.
+COPIED = 0.8
+
 
 def _words(rest: str) -> list[str]:
     return [w for _, value in ATTRIBUTE.findall(rest) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()) if w]
@@ -123,68 +126,72 @@ def _token(place: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{place}\n{text}") - (1 << 63)
 
 
-def count_tokens(pages: DataFrame) -> DataFrame:
-    """``host, place, text, pages, chars, vector`` of each token on the pages of each host.
+def list_tokens(pages: DataFrame) -> DataFrame:
+    """``host, content, size, tokens`` of each different page of a host that has text of its own.
 
-    A tag token has its place in the tree and no text, and ``chars`` of the article's possible
-    text below it. A text token has its hash, and is counted only where no element marks the
-    article. ``vector`` stands for the token's occurrences on all pages: the exclusive or of a
-    hash of each page with the token's number on it. Each task sums up before rows move.
+    ``content`` is a hash of that text and its places, so copies of a page are one page, under
+    whatever url and with whatever menus around. ``size`` is the text's length. Tokens are the
+    page itself (0), the element around each text at its place, and the text at its place, each
+    with its number ``n``, the ``chars`` of its text and whether it is ``inside`` a marked article.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64()), ("chars", pa.int64()), ("inside", pa.bool_())]))
         for batch in batches:
-            seen: dict[tuple[str, str, int], list[int]] = {}
-            for host, key, html in zip(*(c.to_pylist() for c in batch.columns)):
-                own, tokens, chars = _own_blocks(read_blocks(html or "")), Counter([("", 0)]), Counter()
-                last: list[str] = []
+            hosts, contents, sizes, lists = [], [], [], []
+            for host, html in zip(*(c.to_pylist() for c in batch.columns)):
+                own = _own_blocks(read_blocks(html or ""))
+                if not own:
+                    continue
+                tokens = Counter([(0, 0, False)])
                 for place, inside, text in own:
-                    path = place.split("/")
-                    shared = next((i for i, (a, b) in enumerate(zip(path, last)) if a != b), min(len(path), len(last)))
-                    for i in range(1, len(path)):
-                        above = "/".join(path[: i + 1])
-                        tokens[above, 0] += i >= shared or i == len(path) - 1
-                        chars[above, 0] += len(text)
-                    chars["", 0] += len(text)
-                    last = path
+                    tokens[_token(place, ""), 0, inside] += 1
                     if not inside:
-                        tokens["", _token(place, text)] += 1
-                for (place, text), n in tokens.items():
-                    sums = seen.setdefault((host, place, text), [0, 0, 0])
-                    sums[0] += 1
-                    sums[1] += chars[place, text]
-                    sums[2] ^= xxhash.xxh64_intdigest(f"{key} {n}")
-            keys, sums = list(zip(*seen)) or [()] * 3, list(zip(*seen.values())) or [()] * 3
-            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            columns = [*keys, *sums[:2], [x - (1 << 63) for x in sums[2]]]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["host", "place", "text", "pages", "chars", "vector"])
-
-    rows = pages.select(url_host(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("key"), "html")
-    parts = rows.mapInArrow(count, "host string, place string, text long, pages long, chars long, vector long")
-    # The shift that makes a partial vector a signed number is undone before they are put together.
-    whole = F.bit_xor(F.col("vector").bitwiseXOR(F.lit(-(1 << 63))))
-    return parts.groupBy("host", "place", "text").agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), whole.alias("vector"))
+                        tokens[_token(place, text), len(text), inside] += 1
+                hosts.append(host)
+                contents.append(_token("", "\n".join(f"{place}\n{text}" for place, _, text in own)))
+                sizes.append(sum(len(text) for _, _, text in own))
+                lists.append([{"token": token, "n": n, "chars": n * chars, "inside": inside} for (token, chars, inside), n in tokens.items()])
+            columns = [pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(sizes, pa.int64()), pa.array(lists, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "content", "size", "tokens"])
+
+    rows = pages.select(url_host(F.col("url")).alias("host"), "html")
+    read_pages = rows.mapInArrow(read, "host string, content long, size long, tokens array<struct<token: long, n: long, chars: long, inside: boolean>>")
+    return read_pages.dropDuplicates(["host", "content"])
+
+
+def count_tokens(pages: DataFrame) -> DataFrame:
+    """``host, token, inside, pages, chars, size, vector`` of each token on the different pages of each host.
+
+    ``chars`` is the length of the token's text on all pages, ``size`` that of all text of the
+    pages that have it. ``vector`` stands for the token's occurrences on all pages: the exclusive
+    or of a hash of each page with the token's number on it.
+    """
+    each = list_tokens(pages).select("host", "content", "size", F.explode("tokens").alias("x")).select("host", "content", "size", "x.*")
+    return each.groupBy("host", "token", "inside").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("content", "n")).alias("vector"))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host, slot, fixed``: the place of the article in the host's template, and the texts that belong to the template.
+    """``host, fixed``: the texts that belong to the host's template.
 
-    The outermost class holds the tokens found once on every page. Of its tags, the innermost
-    one that has all of the possible text below it is the article's slot. Classes of texts are
-    nested in it if ``COMMON`` of the host's pages share them.
+    The outermost class holds the tokens found once on every page. Other classes are nested in
+    it if ``COMMON`` of the host's pages share them. Texts inside a marked
+    article aren't counted.
     """
     tokens = cut_lineage(count_tokens(pages))
-    whole = tokens.where("place = '' and text = 0").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"), F.col("vector").alias("frame"))
-    classes = tokens.join(whole, "host").where((F.col("pages") > 1) & (F.col("pages") >= COMMON * F.col("all_pages")) | (F.col("vector") == F.col("frame")) & (F.col("text") == 0))
-    in_frame = (F.col("vector") == F.col("frame")) & (F.col("text") == 0) & (F.col("chars") == F.col("all_chars"))
-    slot = F.max_by(F.when(in_frame, F.col("place")), F.when(in_frame, F.length("place")))
-    return classes.groupBy("host").agg(F.coalesce(slot, F.lit("")).alias("slot"), F.collect_list(F.when(F.col("text") != 0, F.col("text"))).alias("fixed"))
+    whole = tokens.where("token = 0").select("host", F.col("pages").alias("all_pages"))
+    shared = tokens.where("pages > 1").join(whole, "host").where(F.col("pages") >= COMMON * F.col("all_pages"))
+    text = F.when(F.col("chars") > 0, F.col("token"))
+    classes = shared.groupBy("host", "vector").agg(
+        F.sum("chars").alias("chars"), F.max("size").alias("size"), F.collect_list(text).alias("texts"))
+    fixed = classes.where(F.col("chars") <= COPIED * F.col("size")).select("host", F.explode("texts").alias("token"))
+    return fixed.groupBy("host").agg(F.collect_set("token").alias("fixed"))
 
 
-def fill_text(html: str, slot: str, fixed: set[int]) -> str:
-    """The text blocks of the template's slot on a page, one a line."""
-    own = _own_blocks(read_blocks(html))
-    return "\n".join(text for place, inside, text in own if place.startswith(slot) and (inside or _token(place, text) not in fixed))
+def fill_text(html: str, fixed: set[int]) -> str:
+    """The text blocks that fill the template's slots on a page, one a line."""
+    return "\n".join(text for place, inside, text in _own_blocks(read_blocks(html)) if inside or _token(place, text) not in fixed)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -196,11 +203,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def fill(html: pa.Array, slot: pa.Array, fixed: pa.Array) -> pa.Array:
-        rows = zip(html.to_pylist(), slot.to_pylist(), fixed.to_pylist())
-        return pa.array([fill_text(page or "", place or "", set(texts or ())) for page, place, texts in rows], pa.string())
+    def fill(html: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([fill_text(page or "", set(texts or ())) for page, texts in zip(html.to_pylist(), fixed.to_pylist())], pa.string())
 
     # As a table of its own, the templates' side leaves Spark free to split a host with very many pages over tasks.
     templates = cut_lineage(deduce_templates(pages))
     rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(templates, "host", "left")
-    return rows.select("page_id", "url", fill("html", "slot", "fixed").alias("text"))
+    return rows.select("page_id", "url", fill("html", "fixed").alias("text"))

@@ -240,3 +240,19 @@ def test_article_text_without_its_surroundings(spark):
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, host string")).collect()}
     assert got[1] == "Head & shoulders\nFirst bold line.\nSecond one" and got[2] == got[3] == ""
     assert got[4] == "Own text 4"
+
+
+def article_texts(spark, rows):
+    pages = spark.createDataFrame([(i, f"http://{host}/{i}", html) for i, (host, html) in enumerate(rows)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><nav>Menu {}</nav><div>{}</div><div>{}</div></body>"
+    one, two, *others = (" ".join(words(seed, 30)) for seed in range(40, 50))
+    copies = [("a.com", page.format(i, one, two)) for i in range(2)]
+    half = [("b.com", page.format(i, one, two)) for i in range(8)] + [("b.com", page.format(0, x, x[::-1])) for x in others]
+    near = [("c.com", page.format(0, one, two) + f"<p>{i} views</p>") for i in range(3)]
+    got = article_texts(spark, copies + half + near)
+    assert got[:10] == [f"{one}\n{two}"] * 10 and got[10:18] == [f"{x}\n{x[::-1]}" for x in others]
+    assert got[18:] == [f"{one}\n{two}\n{i} views" for i in range(3)]
