@@ -57,6 +57,9 @@ INSIDE = frozenset(["article", "main"])
 #: A class is part of a template if at least this share of a host's different pages, and two of them, have it.
 COMMON = 0.5
 
+#: Inside a marked article, so many different pages have to share a class.
+MARKED_PAGES = 3
+
 #: A class with more than this share of its pages' text is no template with slots to fill, but what near copies of a page have in common.
 COPIED = 0.8
 
@@ -146,8 +149,7 @@ def list_tokens(pages: DataFrame) -> DataFrame:
                 tokens = Counter([(0, 0, False)])
                 for place, inside, text in own:
                     tokens[_token(place, ""), 0, inside] += 1
-                    if not inside:
-                        tokens[_token(place, text), len(text), inside] += 1
+                    tokens[_token(place, text), len(text), inside] += 1
                 hosts.append(host)
                 contents.append(_token("", "\n".join(f"{place}\n{text}" for place, _, text in own)))
                 sizes.append(sum(len(text) for _, _, text in own))
@@ -176,22 +178,24 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """``host, fixed``: the texts that belong to the host's template.
 
     The outermost class holds the tokens found once on every page. Other classes are nested in
-    it if ``COMMON`` of the host's pages share them. Texts inside a marked
-    article aren't counted.
+    it if ``COMMON`` of the host's pages share them. Inside a marked article, a text on fewer
+    than ``MARKED_PAGES`` pages stays, and so does one that forms a class alone, without an
+    element or another text that comes and goes with it: articles may share a sentence.
     """
     tokens = cut_lineage(count_tokens(pages))
     whole = tokens.where("token = 0").select("host", F.col("pages").alias("all_pages"))
     shared = tokens.where("pages > 1").join(whole, "host").where(F.col("pages") >= COMMON * F.col("all_pages"))
-    text = F.when(F.col("chars") > 0, F.col("token"))
+    text = F.when(F.col("chars") > 0, F.struct("token", "inside"))
     classes = shared.groupBy("host", "vector").agg(
-        F.sum("chars").alias("chars"), F.max("size").alias("size"), F.collect_list(text).alias("texts"))
-    fixed = classes.where(F.col("chars") <= COPIED * F.col("size")).select("host", F.explode("texts").alias("token"))
-    return fixed.groupBy("host").agg(F.collect_set("token").alias("fixed"))
+        F.count(F.lit(1)).alias("n"), F.max("pages").alias("pages"), F.sum("chars").alias("chars"), F.max("size").alias("size"), F.collect_list(text).alias("texts"))
+    sure = (F.col("n") > 1) & (F.col("pages") >= MARKED_PAGES)
+    fixed = classes.where(F.col("chars") <= COPIED * F.col("size")).select("host", sure.alias("sure"), F.explode("texts").alias("x")).where("sure or not x.inside")
+    return fixed.groupBy("host").agg(F.collect_set("x.token").alias("fixed"))
 
 
 def fill_text(html: str, fixed: set[int]) -> str:
     """The text blocks that fill the template's slots on a page, one a line."""
-    return "\n".join(text for place, inside, text in _own_blocks(read_blocks(html)) if inside or _token(place, text) not in fixed)
+    return "\n".join(text for place, _, text in _own_blocks(read_blocks(html)) if _token(place, text) not in fixed)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

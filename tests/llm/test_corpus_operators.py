@@ -256,3 +256,11 @@ def test_copies_of_a_page_keep_their_text(spark):
     got = article_texts(spark, copies + half + near)
     assert got[:10] == [f"{one}\n{two}"] * 10 and got[10:18] == [f"{x}\n{x[::-1]}" for x in others]
     assert got[18:] == [f"{one}\n{two}\n{i} views" for i in range(3)]
+
+
+def test_template_texts_inside_a_marked_article_go(spark):
+    page = "<body><article><h1>{}</h1><p>{}</p>{}<p>Thanks for reading.</p></article></body>"
+    own = [(" ".join(words(seed, 5)), " ".join(words(seed + 100, 30))) for seed in range(60, 66)]
+    rows = [("a.com", page.format(*x, "<div class=box>Read it in our app</div>" if i < 4 else "")) for i, x in enumerate(own)]
+    shared = [("b.com", f"<article><p>{x}</p><p>A common saying.</p></article>") for _, x in own[:2]]
+    assert article_texts(spark, rows + shared) == ["\n".join(x) for x in own] + [f"{x}\nA common saying." for _, x in own[:2]]
