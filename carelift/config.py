@@ -94,7 +94,7 @@ TOPIC_KEYWORDS = (
 WEB_MODES = ("agg_only", "counts", "ratios", "counts+conc")
 TITLE_COUNT_PREFIX = "web_title_cnt__"
 TITLE_RATIO_PREFIX = "web_title_ratio__"
-# With more titles than this, several titles share a count column.
+# With more titles than this, the least visited ones share a few of the count columns.
 MAX_TITLE_COLUMNS = 1000
 
 # Policy evaluation.

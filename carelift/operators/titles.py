@@ -40,7 +40,7 @@ def title_vocabulary(web: DataFrame) -> DataFrame:
 class TitleVocabulary:
     """A fitted vocabulary: ``table`` (title, idx) has every title and the place of its count column.
 
-    With more titles than columns, titles share columns by a hash, and ``exact`` is false.
+    With more titles than columns, the least visited ones share columns by a hash, and ``exact`` is false.
     """
 
     table: DataFrame
@@ -53,15 +53,26 @@ class TitleVocabulary:
 
 
 def fit_title_vocabulary(web: DataFrame, max_columns: int = C.MAX_TITLE_COLUMNS) -> TitleVocabulary:
-    """Fit the vocabulary on ``web``, which may have one row per visit or per title.
+    """Fit the vocabulary on ``web``, which has one row per visit, or counts of them in ``visits``.
 
-    Only column names reach the driver, at most ``max_columns`` of them.
+    The most visited titles have a column of their own at every size. If there are too many
+    titles, the others share one in twenty of the columns. Only titles with their own column
+    reach the driver, at most ``max_columns`` of them.
     """
     vocab = cut_lineage(title_vocabulary(web))
     size = vocab.count()
     if size > max_columns:
-        table = vocab.select("title", F.pmod(F.xxhash64("title"), F.lit(max_columns)).cast("int").alias("idx"))
-        return TitleVocabulary(table, size, tuple(f"group_{i}" for i in range(max_columns)), False)
+        groups = max(1, max_columns // 20)
+        own = max_columns - groups
+        visits = web.groupBy(title_key("title").alias("title")).agg((F.sum("visits") if "visits" in web.columns else F.count(F.lit(1))).alias("visits"))
+        top = sorted((r["title"], r["slug"]) for r in vocab.join(visits, "title").orderBy(F.desc("visits"), "title").limit(own).collect())
+        places = web.sparkSession.createDataFrame([(title, i) for i, (title, _) in enumerate(top)], "title string, place int")
+        shared = F.pmod(F.xxhash64("title"), F.lit(groups)).cast("int") + own
+        table = cut_lineage(vocab.join(places, "title", "left").select("title", F.coalesce("place", shared).alias("idx")))
+        slugs, name = [slug for _, slug in top], "group"
+        while {f"{name}_{i}" for i in range(groups)} & {slug.lower() for slug in slugs}:
+            name += "_"
+        return TitleVocabulary(table, size, (*slugs, *(f"{name}_{i}" for i in range(groups))), False)
     rows = [(r["title"], i, r["slug"]) for i, r in enumerate(vocab.orderBy("title").collect())]
     table = web.sparkSession.createDataFrame([r[:2] for r in rows], "title string, idx int")
     return TitleVocabulary(table, size, tuple(r[2] for r in rows), True)

@@ -33,6 +33,14 @@ def test_many_titles_share_columns_and_keep_their_own_counts(spark):
         assert own.get("title 0", 2) == 2
 
 
+def test_most_visited_titles_keep_their_columns_among_many(spark):
+    rows = [(i % 3, f"title {i}") for i in range(500)] + [(1, "Sleep")] * 9 + [(2, "Group 0")] * 5
+    vocab, wide = _wide(spark, rows, 3)
+    assert vocab.slugs == ("Group_0", "Sleep", "group__0")  # the shared column's name is still free
+    got = {r["member_id"]: list(r)[1:4] for r in wide.collect()}
+    assert got == {0: [0, 0, 167], 1: [0, 9, 167], 2: [5, 0, 166]}
+
+
 def test_concentration_counts_titles_without_visits(spark):
     members = spark.createDataFrame([(1,), (2,), (3,)], "member_id long")
     web = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (1, "b"), (2, "c"), (9, "d")], "member_id long, title string")
