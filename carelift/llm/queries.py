@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelift.llm import decontaminate, html_text, line_dedup, line_quality, mixing, neighbours, secret_scan, simhash, token_count, url_filter
+from carelift.llm import decontaminate, html_text, line_dedup, line_quality, mixing, neighbours, passages, phrases, secret_scan, simhash, token_count, url_filter
 
 #: Host and path rules for URLs, with their verdicts.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -83,3 +83,14 @@ def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer: str = "
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     return html_text.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to passages of 50 words that an earlier one holds, and a digest of what stays."""
+    rows = passages.drop_repeats(_table(spark, data_dir, "documents"))
+    return rows.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
