@@ -2,7 +2,8 @@
 
 Each task mines its texts in shards. A phrase found ``min_count`` times in all texts is found in
 at least one shard as often as the shard's share of the text asks for. So the phrases that are
-frequent in some shard include all that are frequent overall, and a second pass counts them exactly.
+frequent in some shard include all that are frequent overall. Those whose reported counts, with the
+most that the silent shards can add, reach ``min_count`` are then counted exactly in a second pass.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelift.llm.words import HashSet, Words, mix, place, slices, split_words
+from carelift.llm.words import PLACES, HashSet, Words, mix, slices, split_words
 from carelift.session import cut_lineage
 
 #: Bytes that end a piece of text, and those between its words.
@@ -26,6 +27,9 @@ ENDS, GAPS = b".,;:!?\n\x0b\f\r", b" \t"
 #: Bytes of text in a shard. Larger ones give fewer false candidates and need more memory.
 SHARD = 32 << 20
 
+#: How far below a shard's share of ``min_count`` it still reports a phrase. Lower values give more reports and fewer false candidates.
+LOWER = 0.75
+
 #: Parts in which a language's phrases are ranked before the best of all parts are ranked together.
 PARTS = 64
 
@@ -64,12 +68,13 @@ def shards(batches: Iterator[pa.RecordBatch], most: int = SHARD) -> Iterator[Sha
 
     for batch in batches:
         batch = pa.RecordBatch.from_arrays([batch["lang"].cast(pa.large_string()), batch["text"].cast(pa.large_binary())], ["lang", "text"])
-        for part in slices(batch, batch["text"], most // 2):
-            held.append(part)
-            size += pc.sum(pc.binary_length(part["text"])).as_py()
-            if size >= most // 2:
+        for part in slices(batch, batch["text"], most // 8):
+            own = pc.sum(pc.binary_length(part["text"])).as_py()
+            if held and size + own > most:
                 yield shard()
                 held, size = [], 0
+            held.append(part)
+            size += own
     if held:
         yield shard()
 
@@ -82,34 +87,46 @@ def frequent_runs(shard: Shard, longest: int, keep: Callable[[np.ndarray, np.nda
     words = shard.words
     names = words.hashes()
     hashes = np.array([xxhash.xxh64_intdigest(lang) for lang in shard.langs], np.uint64)
-    at, number = np.arange(len(words.codes)), shard.lang
+    at, number = np.arange(len(words.codes), dtype=np.int32), shard.lang
     keys = shard.lang.astype(np.int64) * len(words.names) + words.codes
     for length in range(1, longest + 1):
-        codes = pa.array(keys).dictionary_encode().indices.to_numpy(zero_copy_only=False)
-        first = at[np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))]
-        n = np.bincount(codes, minlength=len(first))
+        order = np.argsort(keys)
+        new = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        del keys
+        first, n = at[order[new]], np.diff(np.append(new, len(order)))
+        codes = np.empty(len(order), np.int32)
+        codes[order] = np.repeat(np.arange(len(new), dtype=np.int32), n)
+        del order, new
         hashes = mix(hashes[number[first]] * np.uint64(3) + names[words.codes[first + length - 1]])
         wanted = keep(n, shard.lang[first], hashes)
         yield Runs(length, first[wanted], n[wanted], hashes[wanted])
-        number = np.full(len(words.codes) + 1, -1)
+        number = np.full(len(words.codes) + 1, -1, np.int32)
         number[at] = np.where(wanted[codes], codes, -1)
         at = at[(number[at] >= 0) & (number[at + 1] >= 0)]
         at = at[words.piece[at] == words.piece[at + length]]
-        keys = number[at] * len(first) + number[at + 1]
+        keys = number[at].astype(np.int64) * len(first) + number[at + 1]
 
 
 def count_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
     """``lang, phrase, length, n`` of all phrases found ``min_count`` times or more, and of the empty one, found at every word."""
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text").cast("long")).alias("n")).collect()}
+    number = {lang: i for i, lang in enumerate(sizes)}
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """By how much each phrase's count is above what the shard would pass over; for each language the sum of that has no hash."""
         for shard in shards(batches):
-            least = np.array([-(-min_count * int(own) // max(sizes[lang], 1)) for lang, own in zip(shard.langs, shard.size)])
-            for runs in frequent_runs(shard, longest, lambda n, lang, _: n >= least[lang]):
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(place(runs.hashes)))], ["place"])
-
-    candidates = HashSet(rows.mapInArrow(mine, "place long"))
+            over = np.array([int(min_count * LOWER * int(own) / max(sizes[lang], 1)) for lang, own in zip(shard.langs, shard.size)])
+            langs = np.array([number[lang] for lang in shard.langs], np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(langs), pa.nulls(len(langs), pa.int64()), pa.array(over)], ["lang", "hash", "n"])
+            for runs in frequent_runs(shard, longest, lambda n, lang, _: n > over[lang]):
+                lang = shard.lang[runs.first]
+                yield pa.RecordBatch.from_arrays([pa.array(langs[lang]), pa.array(runs.hashes.view(np.int64)), pa.array(runs.n - over[lang])], ["lang", "hash", "n"])
+
+    reports = cut_lineage(rows.mapInArrow(mine, "lang int, hash long, n long").groupBy("lang", "hash").agg(F.sum("n").alias("n")))
+    passed_over = reports.where("hash is null").select("lang", F.col("n").alias("silent"))
+    likely = reports.where("hash is not null").join(passed_over, "lang").where(F.col("n") + F.col("silent") >= min_count)
+    candidates = HashSet(likely.select((F.pmod("hash", F.lit(PLACES)) + 1).alias("place")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):

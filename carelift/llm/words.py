@@ -45,22 +45,26 @@ def split_words(texts: pa.Array, gaps: bytes = SPACE, ends: bytes = b"", lower:
     kind = np.zeros(256, np.uint8)
     kind[list(gaps)], kind[list(ends)] = 1, 2
     kinds = kind[data]
-    inside = kinds == 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
+    inside, breaks = kinds == 0, np.flatnonzero(kinds == 2)
+    del kinds
+    edge = inside.copy()
+    edge[1:] &= ~inside[:-1]
     borders = offsets[:-1][offsets[:-1] < len(data)]
-    first[borders] = inside[borders]
-    starts = np.flatnonzero(first)
-    last = inside.copy()
-    last[:-1] &= ~inside[1:] | first[1:]
-    lengths = np.flatnonzero(last) - starts + 1
+    edge[borders] = inside[borders]
+    starts = np.flatnonzero(edge)
+    edge[:-1] = inside[:-1] & (~inside[1:] | edge[1:])
+    edge[-1:] = inside[-1:]
+    places = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(np.flatnonzero(edge) - starts + 1, out=places[1:])
     letters = data[inside]
+    del edge, inside
     if lower:
-        letters = letters + 32 * ((letters >= 65) & (letters <= 90)).astype(np.uint8)
-    places = np.append(0, np.cumsum(lengths)).astype(np.int64)
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(letters)]).dictionary_encode()
-    text = np.searchsorted(offsets, starts, "right") - 1
-    return Words(words.indices.to_numpy(zero_copy_only=False), words.dictionary, text, text + np.searchsorted(np.flatnonzero(kinds == 2), starts))
+        letters[(letters >= 65) & (letters <= 90)] += 32
+    text = (np.searchsorted(offsets, starts, "right") - 1).astype(np.int32)
+    piece = text + np.searchsorted(breaks, starts).astype(np.int32)
+    del starts, breaks
+    words = pa.Array.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(places), pa.py_buffer(letters)]).dictionary_encode()
+    return Words(words.indices.to_numpy(zero_copy_only=False), words.dictionary, text, piece)
 
 
 def slices(batch: pa.RecordBatch, texts: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
