@@ -6,31 +6,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..session import cut_lineage
+from .metrics import roc_auc
 from .policy import doubly_robust_uplift
-from .ranking import average_rank
-from .sampled_fits import Boosted, Inputs, Sample, draw_sample, fit_trees, predict, run_each
+from .ranking import average_rank, global_rank
+from .sampled_fits import Boosted, Inputs, Sample, draw_sample, fit_trees, predict, read_inputs, run_each
 from .splits import holdout_split
 
 KEY = "member_id"
 
-#: Tasks over which the features of one model are spread to shuffle them.
-SHUFFLE_TASKS = 8
-
 
 @dataclass
 class Classifier:
-    """A boosted classifier with the sampled rows that it was not fitted on."""
+    """A boosted classifier of the column ``label``."""
 
     name: str
+    label: str
     model: Boosted
     inputs: Inputs
-    x: np.ndarray
-    y: np.ndarray
 
     def predict(self, df: DataFrame, name: str, keep: Sequence[str] = (KEY,)) -> DataFrame:
         places = np.arange(len(self.inputs.slots))
@@ -44,15 +42,6 @@ class Classifier:
         return total
 
 
-def auc(y: np.ndarray, p: np.ndarray) -> float:
-    """Area under the ROC curve, ties counted half; 0.5 with one class only."""
-    values, at, count = np.unique(p, return_inverse=True, return_counts=True)
-    rank = (np.cumsum(count) - (count - 1) / 2)[at]
-    n1 = y.sum()
-    n0 = len(y) - n1
-    return float((rank[y == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)) if n1 and n0 else 0.5
-
-
 def fit_classifiers(spark: SparkSession, sample: Sample, wanted: dict[str, tuple[str, int | None]], settings: C.BoostSettings = C.CLASSIFIER_BOOST,
                     seed: int = C.SEED, early_stop: bool = True) -> dict[str, Classifier]:
     """Boosted models by name, each for a label column and one arm or all members.
@@ -73,35 +62,50 @@ def fit_classifiers(spark: SparkSession, sample: Sample, wanted: dict[str, tuple
         return fit_trees(data.x[train], y[train], settings, seed, data.x[held], y[held])
 
     models = run_each(spark, fit, sample, list(wanted.values()))
-    held = {name: rows("holdout", arm) for name, (_, arm) in wanted.items()}
-    return {name: Classifier(name, m, sample.inputs, sample.x[held[name]], columns[label].astype(float)[held[name]])
-            for (name, (label, _)), m in zip(wanted.items(), models)}
+    return {name: Classifier(name, label, m, sample.inputs) for (name, (label, _)), m in zip(wanted.items(), models)}
+
+
+def pair_donors(rows: DataFrame, repeats: int, seed: int, key: str = KEY) -> DataFrame:
+    """``key, repeat, donor``: in each repeat every row gives its values to another one, in a circle of random order."""
+    drawn = rows.select(key, F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
+    order = global_rank(drawn.withColumn("u", F.xxhash64(F.lit(seed), "repeat", key)), [("u", True), (key, True)], ["repeat"], "place")
+    order = cut_lineage(order.select(key, "repeat", "place", "group_rows"))
+    givers = order.select("repeat", (F.col("place") % F.col("group_rows") + 1).alias("place"), F.col(key).alias("donor"))
+    return order.join(givers, ["repeat", "place"]).select(key, "repeat", "donor")
 
 
-def permutation_importance(spark: SparkSession, fitted: Classifier, repeats: int = 5, seed: int = C.SEED) -> DataFrame:
-    """feature, perm_mean, perm_std: how far the ROC AUC falls when one feature's values are shuffled.
+def permutation_importance(fitted: Classifier, rows: DataFrame, repeats: int = 5, seed: int = C.SEED) -> DataFrame:
+    """feature, perm_mean, perm_std: how far the ROC AUC over all ``rows`` falls when one feature's values are shuffled.
 
-    Each task takes some of the features and changes one at a time in the held-out sample.
+    Each row meets one donor in each repeat and takes one feature at a time from it, so rows are
+    shuffled once for all features. Features that the trees never ask about stay at 0.
     """
-    names = list(dict.fromkeys(fitted.inputs.slots))
-
-    def shuffle(c: Classifier, part: int) -> list[tuple[str, float, float]]:
-        base, out = auc(c.y, c.model.predict(c.x)), []
-        for i in range(part, len(names), SHUFFLE_TASKS):
-            places, rng = c.inputs.places([names[i]]), np.random.default_rng((seed, i))
-            if not c.model.gain[places].any():
-                out.append((names[i], 0.0, 0.0))
-                continue
-            drops = []
-            for _ in range(repeats):
-                x = c.x.copy()
-                x[:, places] = c.x[np.ix_(rng.permutation(len(x)), places)]
-                drops.append(base - auc(c.y, c.model.predict(x)))
-            out.append((names[i], float(np.mean(drops)), float(np.std(drops))))
-        return out
-
-    parts = run_each(spark, shuffle, fitted, list(range(SHUFFLE_TASKS)))
-    return spark.createDataFrame([row for part in parts for row in part], "feature string, perm_mean double, perm_std double")
+    model, slots = fitted.model, fitted.inputs.slots
+    asked = sorted({slots[i] for i in np.unique(model.columns)}) if len(model.columns) else []
+    names = list(dict.fromkeys(slots))
+    places = np.flatnonzero(np.isin(slots, asked))
+    owner = np.zeros(len(slots), int)
+    owner[places] = [asked.index(slots[i]) + 1 for i in places]
+    columns = fitted.inputs.columns()
+    small = Boosted(model.start, np.searchsorted(places, model.columns), model.limits, model.leaves, model.gain)
+
+    @F.arrow_udf("array<double>")
+    def score(own: pa.Array, given: pa.Array) -> pa.Array:
+        x, donor = (v.flatten().to_numpy(zero_copy_only=False).reshape(len(v), -1) for v in (own, given))
+        return pa.array(list(small.swapped(x, donor, owner[places])), pa.list_(pa.float64()))
+
+    every = rows.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    if not asked:
+        return every.select("feature", F.lit(0.0).alias("perm_mean"), F.lit(0.0).alias("perm_std"))
+    data = cut_lineage(rows.select(KEY, F.col(fitted.label).cast("int").alias("y"), F.array(*[columns[i] for i in places]).alias("x")))
+    pairs = data.join(pair_donors(data, repeats, seed), KEY).join(data.select(F.col(KEY).alias("donor"), F.col("x").alias("given")), "donor")
+    scores = pairs.select("repeat", "y", F.posexplode(score("x", "given")).alias("place", "score"))
+    area = roc_auc(scores, "score", "y", ["repeat", "place"]).select("repeat", "place", F.coalesce("auc", F.lit(0.5)).alias("auc"))
+    area = cut_lineage(area)
+    drop = area.where("place > 0").join(area.where("place = 0").select("repeat", F.col("auc").alias("base")), "repeat")
+    falls = drop.groupBy("place").agg(F.avg(F.col("base") - F.col("auc")).alias("perm_mean"), F.stddev_pop(F.col("base") - F.col("auc")).alias("perm_std"))
+    falls = falls.withColumn("feature", F.element_at(F.lit(asked), F.col("place"))).drop("place")
+    return every.join(falls, "feature", "left").select("feature", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("perm_mean", "perm_std")])
 
 
 def gain_table(spark: SparkSession, fitted: Classifier) -> DataFrame:
@@ -125,15 +129,15 @@ def proxy_rows(models: dict[str, Classifier], holdout: DataFrame) -> DataFrame:
 
 def fit_proxy(spark: SparkSession, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], early_stop: bool = True, seed: int = C.SEED) -> Classifier:
     """The classifier of a positive doubly robust uplift."""
-    sample = draw_sample(rows, numeric, categorical, ["proxy_label", "outreach", "split_name"])
+    sample = draw_sample(rows, read_inputs(rows, numeric, categorical), ["proxy_label", "outreach", "split_name"])
     return fit_classifiers(spark, sample, {"uplift_proxy": ("proxy_label", None)}, seed=seed, early_stop=early_stop)["uplift_proxy"]
 
 
-def permutation_ranking(spark: SparkSession, churn: Classifier, outreach: Classifier, proxy: Classifier, seed: int = C.SEED) -> DataFrame:
+def permutation_ranking(churn: Classifier, outreach: Classifier, holdout: DataFrame, proxy: Classifier, proxy_holdout: DataFrame, seed: int = C.SEED) -> DataFrame:
     """feature, rank_churn_perm, rank_prop_perm, rank_uplift_perm, rank_mean."""
     out = None
-    for name, fitted, repeats in (("rank_churn_perm", churn, 5), ("rank_prop_perm", outreach, 5), ("rank_uplift_perm", proxy, 10)):
-        table = permutation_importance(spark, fitted, repeats, seed)
+    for name, fitted, rows, repeats in (("rank_churn_perm", churn, holdout, 5), ("rank_prop_perm", outreach, holdout, 5), ("rank_uplift_perm", proxy, proxy_holdout, 10)):
+        table = cut_lineage(permutation_importance(fitted, rows, repeats, seed))
         ranked = average_rank(table.select("feature", "perm_mean"), "perm_mean", name).select("feature", name)
         out = ranked if out is None else out.join(ranked, "feature", "full")
     names = ["rank_churn_perm", "rank_prop_perm", "rank_uplift_perm"]

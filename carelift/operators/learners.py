@@ -1,7 +1,7 @@
 """Model inputs, preprocessing and the uplift learners.
 
-Models are fitted side by side on a bounded sample of members (see ``sampled_fits``) and
-applied to all of them.
+Logistic models are fitted on all members (see ``logistic``), trees and networks side by side on
+a bounded sample (see ``sampled_fits``). All are applied to every member.
 
 Sign convention: tau = p0 - p1, churn probability without contact minus churn
 probability with contact, so a positive tau means contact helps.
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from .. import config as C
-from .sampled_fits import Sample, draw_sample, fit_linear, fit_trees, fit_two_heads, predict, run_each
+from .logistic import fit_logistic, scalings, side_by_side
+from .sampled_fits import Inputs, Sample, draw_sample, fit_trees, fit_two_heads, predict, read_inputs, run_each
 
 KEY = "member_id"
 LABELS = ("churn", "outreach")
@@ -184,33 +185,26 @@ class LearnerSpec:
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit on the sampled members outside ``held``, a column and the value held out.
+    """One model of churn to fit on the sampled members outside ``held``, a column and the value held out.
 
-    Learners of one model per arm have ``arm``; without it and a ``spec``, the model is the
-    propensity of outreach.
+    Learners of one model per arm have ``arm``.
     """
 
     places: tuple[int, ...]
-    held: tuple[str, object] | None = None
-    spec: LearnerSpec | None = None
+    held: tuple[str, object] | None
+    spec: LearnerSpec
     arm: int | None = None
     seed: int = C.SEED
 
 
 def fit_one(sample: Sample, job: Fit) -> object:
-    column = sample.columns
-    rows = np.ones(len(sample.x), bool) if job.held is None else column[job.held[0]] != job.held[1]
-    if job.arm is not None:
-        rows = rows & (column["outreach"] == job.arm)
-    x = sample.x[np.ix_(np.flatnonzero(rows), np.array(job.places, int))]
-    if job.spec is None:
-        return fit_linear(x, column["outreach"][rows].astype(float), C.PROPENSITY_LOGISTIC)
-    y = column["churn"][rows].astype(float)
-    if job.spec.name.startswith("A_"):
-        return fit_linear(x, y, job.spec.logistic)
+    column, places = sample.columns, np.array(job.places, int)
+    seen = np.ones(len(sample.x), bool) if job.held is None else column[job.held[0]] != job.held[1]
+    rows = np.flatnonzero(seen if job.arm is None else seen & (column["outreach"] == job.arm))
+    x, y = sample.x[np.ix_(rows, places)], column["churn"][rows].astype(float)
     if job.spec.name.startswith("B_"):
         return fit_trees(x, y, job.spec.boost, job.seed)
-    return fit_two_heads(x, y, column["outreach"][rows].astype(int), job.spec.network, job.seed)
+    return fit_two_heads(x, y, column["outreach"][rows].astype(int), sample.scaling(seen).at(places), job.spec.network, job.seed)
 
 
 def learner_fits(spec: LearnerSpec, places: Sequence[int], held: tuple[str, object] | None, seed: int) -> list[Fit]:
@@ -222,38 +216,55 @@ def learner_fits(spec: LearnerSpec, places: Sequence[int], held: tuple[str, obje
 def t_learner(train: ModelFrame, target: DataFrame, spec: LearnerSpec, seed: int = C.SEED,
               keep: Sequence[str] = (KEY,)) -> DataFrame:
     """Fit churn models for both arms on ``train`` and predict p0, p1, tau for ``target`` rows."""
-    sample = draw_sample(train.df, train.numeric, train.categorical, LABELS)
-    jobs = learner_fits(spec, range(sample.x.shape[1]), None, seed)
-    models = run_each(target.sparkSession, fit_one, sample, jobs)
-    both = predict(sample.inputs, {0: [(np.array(j.places), m) for j, m in zip(jobs, models)]}, F.lit(0))
+    inputs = read_inputs(train.df, train.numeric, train.categorical)
+    places = np.arange(len(inputs.slots))
+    if spec.name.startswith("A_"):
+        scaling = scalings(train.df, inputs)[None]
+        arm = lambda a: lambda: fit_logistic(train.df.where(F.col("outreach") == a), "churn", inputs, places, scaling, spec.logistic)
+        models = side_by_side(train.df.sparkSession, [arm(0), arm(1)])
+    else:
+        models = run_each(target.sparkSession, fit_one, draw_sample(train.df, inputs, LABELS), learner_fits(spec, places, None, seed))
+    both = predict(inputs, {0: [(places, m) for m in models]}, F.lit(0))
     scored = target.select(*keep, both.alias("__p"))
     return scored.select(*keep, F.col("__p")[0].alias("p0"), F.col("__p")[1].alias("p1"), (F.col("__p")[0] - F.col("__p")[1]).alias("tau"))
 
 
-def cross_fit(members: DataFrame, sample: Sample, chosen: dict[int, Sequence[str]], specs: Sequence[LearnerSpec],
+def cross_fit(members: DataFrame, inputs: Inputs, sample: Sample | None, chosen: dict[int, Sequence[str]], specs: Sequence[LearnerSpec],
               n_folds: int = C.N_FOLDS, seed: int = C.SEED, key: str = KEY) -> DataFrame:
-    """Out-of-fold predictions of every learner for each feature count, all fitted in one Spark job.
+    """Out-of-fold predictions of every learner for each feature count.
 
     ``chosen`` has the features of each count, and ``members`` the inputs with their
-    ``propensity_fold`` and ``outcome_fold``. One row per member, count and learner: k, model,
-    fold (of the outcome), e_fold, e_hat, p0, p1 and tau.
+    ``propensity_fold`` and ``outcome_fold``. Trees and networks need a ``sample``. One row per
+    member, count and learner: k, model, fold (of the outcome), e_fold, e_hat, p0, p1 and tau.
     """
-    places = {k: tuple(map(int, sample.inputs.places(features))) for k, features in chosen.items()}
-    jobs: list[tuple[str, int, Fit]] = []
-    for fold in range(n_folds):
-        for own in places.values():
-            jobs.append(("e", fold, Fit(own, ("propensity_fold", fold), seed=seed)))
+    spark, places = members.sparkSession, {k: inputs.places(features) for k, features in chosen.items()}
+    outside = {fold: scalings(members, inputs, fold) for fold in ("propensity_fold", "outcome_fold")}
+
+    def logistic(k: int, fold: str, held: int, label: str, arm: int | None, settings: C.LogisticSettings):
+        rows = members.where(F.col(fold) != held)
+        rows = rows if arm is None else rows.where(F.col("outreach") == arm)
+        return lambda: fit_logistic(rows, label, inputs, places[k], outside[fold].get(held, outside[fold][min(outside[fold])]), settings)
+
+    jobs, sampled = {}, {}
+    for held in range(n_folds):
+        for k, own in places.items():
+            jobs[k, held, "e", 0] = logistic(k, "propensity_fold", held, "outreach", None, C.PROPENSITY_LOGISTIC)
             for spec in specs:
-                jobs += [("y", fold, fit) for fit in learner_fits(spec, own, ("outcome_fold", fold), seed)]
-    models = run_each(members.sparkSession, fit_one, sample, [fit for _, _, fit in jobs])
-    by_kind = {kind: {f: [(np.array(fit.places, int), m) for (k, g, fit), m in zip(jobs, models) if k == kind and g == f] for f in range(n_folds)} for kind in "ey"}
+                if spec.name.startswith("A_"):
+                    jobs |= {(k, held, spec.name, arm): logistic(k, "outcome_fold", held, "churn", arm, spec.logistic) for arm in (0, 1)}
+                else:
+                    sampled |= {(k, held, spec.name, i): fit for i, fit in enumerate(learner_fits(spec, own, ("outcome_fold", held), seed))}
+    models = dict(zip(jobs, side_by_side(spark, list(jobs.values()))))
+    models |= dict(zip(sampled, run_each(spark, fit_one, sample, list(sampled.values()))))
+    of = lambda held, names: [(places[k], models[k, held, name, i]) for k in places for name in names for i in (0, 1) if (k, held, name, i) in models]
+    names = [spec.name for spec in specs]
     scored = members.select(key, F.col("outcome_fold").cast("int").alias("fold"), F.col("propensity_fold").cast("int").alias("e_fold"),
-                            predict(sample.inputs, by_kind["e"], F.col("propensity_fold")).alias("__e"),
-                            (predict(sample.inputs, by_kind["y"], F.col("outcome_fold")) if specs else F.array(F.lit(0.0))).alias("__y"))
+                            predict(inputs, {held: of(held, ["e"]) for held in range(n_folds)}, F.col("propensity_fold")).alias("__e"),
+                            (predict(inputs, {held: of(held, names) for held in range(n_folds)}, F.col("outcome_fold")) if specs else F.array(F.lit(0.0))).alias("__y"))
     rows = []
     for i, k in enumerate(places):
         e_hat = F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), F.col("__e")[i])).alias("e_hat")
-        for j, name in enumerate([spec.name for spec in specs] or [""]):
+        for j, name in enumerate(names or [""]):
             at = 2 * (i * len(specs) + j)
             p0, p1 = (F.get("__y", F.lit(at + arm)) for arm in (0, 1))
             rows.append(F.struct(F.lit(int(k)).alias("k"), F.lit(name).alias("model"), e_hat, p0.alias("p0"), p1.alias("p1"), (p0 - p1).alias("tau")))

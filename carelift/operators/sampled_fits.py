@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
+def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
@@ -40,15 +40,37 @@ class Inputs:
     def slots(self) -> list[str]:
         return [*self.numeric, *(name for name, _ in self.categories)]
 
-    def vector(self) -> Column:
+    def columns(self) -> list[Column]:
         numbers = [F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)) for c in self.numeric]
-        return F.array(*numbers, *[F.coalesce((F.col(f"`{c}`") == v).cast("double"), F.lit(0.0)) for c, v in self.categories])
+        return numbers + [F.coalesce((F.col(f"`{c}`") == v).cast("double"), F.lit(0.0)) for c, v in self.categories]
+
+    def vector(self) -> Column:
+        return F.array(*self.columns())
 
     def places(self, features: Sequence[str]) -> np.ndarray:
         keep = set(features)
         return np.array([i for i, name in enumerate(self.slots) if name in keep], int)
 
 
+def read_inputs(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Inputs:
+    """The inputs that text columns give with all values in ``rows``, beside the numbers."""
+    if not categorical:
+        return Inputs(tuple(numeric), ())
+    row = rows.agg(*[F.collect_set(F.col(f"`{c}`")).alias(c) for c in categorical]).first()
+    return Inputs(tuple(numeric), tuple((c, v) for c in categorical for v in sorted(row[c])))
+
+
+@dataclass
+class Scaling:
+    """What is taken off every input, and what the rest is divided by."""
+
+    mean: np.ndarray
+    scale: np.ndarray
+
+    def at(self, places: np.ndarray) -> "Scaling":
+        return Scaling(self.mean[places], self.scale[places])
+
+
 @dataclass
 class Sample:
     """Inputs ``x`` and further columns of the sampled members."""
@@ -57,62 +79,22 @@ class Sample:
     x: np.ndarray
     columns: dict[str, np.ndarray]
 
+    def scaling(self, rows: np.ndarray) -> Scaling:
+        """Means and population deviations of the numbers in some rows; indicators stay as they are."""
+        numbers = self.x[rows][:, : len(self.inputs.numeric)]
+        scale, text = numbers.std(axis=0), len(self.inputs.categories)
+        return Scaling(np.append(numbers.mean(axis=0), np.zeros(text)), np.append(np.where(scale == 0, 1, scale), np.ones(text)))
+
 
-def draw_sample(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], more: Sequence[str], key: str = "member_id", max_rows: int = C.FIT_SAMPLE) -> Sample:
+def draw_sample(df: DataFrame, inputs: Inputs, more: Sequence[str], key: str = "member_id", max_rows: int = C.FIT_SAMPLE) -> Sample:
     """At most ``max_rows`` members in the order of a hash of their key, so reruns draw the same."""
-    drawn = df.orderBy(F.xxhash64(key), key).limit(max_rows)
-    numbers = F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)) for c in numeric]).alias("__x")
-    table = drawn.select(numbers, *categorical, *more).toArrow()
-    x = table["__x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), len(numeric))
-    text = {c: np.array(table[c].to_pylist(), object) for c in categorical}
-    categories = tuple((c, v) for c in categorical for v in sorted({v for v in text[c] if v is not None}))
-    flags = [np.fromiter((v == want for v in text[c]), float, len(table)) for c, want in categories]
-    columns = {c: table[c].to_numpy(zero_copy_only=False) for c in more}
-    return Sample(Inputs(tuple(numeric), categories), np.column_stack([x, *flags]) if flags else x, columns)
+    table = df.orderBy(F.xxhash64(key), key).limit(max_rows).select(inputs.vector().alias("__x"), *more).toArrow()
+    x = table["__x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), len(inputs.slots))
+    return Sample(inputs, x, {c: table[c].to_numpy(zero_copy_only=False) for c in more})
 
 
 # ---- models -------------------------------------------------------------------------------
 
-@dataclass
-class Linear:
-    """Logistic regression on z-scored inputs."""
-
-    mean: np.ndarray
-    scale: np.ndarray
-    beta: np.ndarray
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        return _sigmoid((x - self.mean) / self.scale @ self.beta[1:] + self.beta[0])
-
-
-def _scaling(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    scale = x.std(axis=0)
-    scale[scale == 0] = 1
-    return x.mean(axis=0), scale
-
-
-def fit_linear(x: np.ndarray, y: np.ndarray, settings: C.LogisticSettings) -> Linear:
-    """Minimise C times the weighted log loss plus half the squared norm by Newton's method."""
-    mean, scale = _scaling(x)
-    z = np.column_stack((np.ones(len(x)), (x - mean) / scale))
-    n1 = y.sum()
-    weight = np.where(y == 1, len(y) / (2 * max(n1, 1)), len(y) / (2 * max(len(y) - n1, 1))) if settings.balanced else np.ones(len(y))
-    ridge = np.append(0.0, np.ones(x.shape[1]))
-    loss = lambda b: settings.C * (weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (z @ b))).sum() + (ridge * b * b).sum() / 2
-    beta = np.zeros(z.shape[1])
-    for _ in range(100):
-        p = _sigmoid(z @ beta)
-        slope = settings.C * z.T @ (weight * (p - y)) + ridge * beta
-        step = np.linalg.solve(settings.C * (z * (weight * p * (1 - p))[:, None]).T @ z + np.diag(ridge + 1e-9), slope)
-        size, now = 1.0, loss(beta)
-        while size > 1e-6 and loss(beta - size * step) > now:
-            size /= 2
-        beta = beta - size * step
-        if np.abs(size * step).max() < settings.tol:
-            break
-    return Linear(mean, scale, beta)
-
-
 @dataclass
 class Boosted:
     """Boosted trees that ask one question at each depth; leaf numbers are the answers' bits."""
@@ -128,7 +110,26 @@ class Boosted:
         total = np.full(len(x), self.start)
         for columns, limits, leaves in zip(self.columns, self.limits, self.leaves):
             total += leaves[(x[:, columns] > limits) @ (1 << np.arange(len(columns)))]
-        return _sigmoid(total)
+        return sigmoid(total)
+
+    def swapped(self, x: np.ndarray, donor: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Log odds of each row as it is, and with one feature at a time taken from its donor.
+
+        ``owner`` has the number of each input's feature, counted from 1. A tree is read again
+        only for the features that it asks about.
+        """
+        change = np.zeros((len(x), owner.max(initial=0) + 1))
+        total = np.full(len(x), self.start)
+        for columns, limits, leaves in zip(self.columns, self.limits, self.leaves):
+            powers = 1 << np.arange(len(columns))
+            own = (x[:, columns] > limits) * powers
+            other = (donor[:, columns] > limits) * powers - own
+            at, features = own.sum(axis=1), owner[columns]
+            total += leaves[at]
+            for f in set(features.tolist()):
+                change[:, f] += leaves[at + other[:, features == f].sum(axis=1)] - leaves[at]
+        # Sums that differ only by the order of their terms are equal.
+        return np.round(total[:, None] + change, 9)
 
 
 def fit_trees(x: np.ndarray, y: np.ndarray, settings: C.BoostSettings, seed: int, x_valid: np.ndarray | None = None, y_valid: np.ndarray | None = None) -> Boosted:
@@ -154,7 +155,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, settings: C.BoostSettings, seed: int
     score, held = np.full(len(y), start), None if x_valid is None else np.full(len(x_valid), start)
     trees, losses, best = [], [], (np.inf, 0)
     for r in range(settings.n_trees):
-        p = _sigmoid(score)
+        p = sigmoid(score)
         rows = np.flatnonzero(rng.random(len(y)) < settings.subsample) if settings.subsample < 1 else np.arange(len(y))
         barred = rng.random(len(used)) >= settings.feature_subset
         barred = (barred & ~barred.all())[owner] | last
@@ -183,7 +184,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, settings: C.BoostSettings, seed: int
         score += leaves[(x[:, columns] > limits) @ powers]
         if held is not None:
             held += leaves[(x_valid[:, columns] > limits) @ powers]
-            losses.append((log_loss(y, _sigmoid(score)), log_loss(y_valid, _sigmoid(held))))
+            losses.append((log_loss(y, sigmoid(score)), log_loss(y_valid, sigmoid(held))))
             if losses[-1][1] < best[0]:
                 best = (losses[-1][1], r + 1)
             if settings.patience and r + 1 - best[1] >= settings.patience:
@@ -197,12 +198,11 @@ def fit_trees(x: np.ndarray, y: np.ndarray, settings: C.BoostSettings, seed: int
 class TwoHeads:
     """A network with a shared trunk of two layers and one output for each arm."""
 
-    mean: np.ndarray
-    scale: np.ndarray
+    scaling: Scaling
     weights: list[np.ndarray]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return _sigmoid(_forward(self.weights, (x - self.mean) / self.scale, None)[-1])
+        return sigmoid(_forward(self.weights, (x - self.scaling.mean) / self.scaling.scale, None)[-1])
 
 
 def _forward(w: list[np.ndarray], x: np.ndarray, drop: list[np.ndarray] | None) -> list[np.ndarray]:
@@ -216,17 +216,16 @@ def head_gradients(w: list[np.ndarray], x: np.ndarray, y: np.ndarray, arm: np.nd
     x, a, b, z = _forward(w, x, drop)
     out = np.zeros_like(z)
     at = np.arange(len(y)), arm
-    out[at] = weight * (_sigmoid(z[at]) - y) / len(y)
+    out[at] = weight * (sigmoid(z[at]) - y) / len(y)
     db = out @ w[4].T * (b > 0) * (drop[1] if drop else 1)
     da = db @ w[2].T * (a > 0) * (drop[0] if drop else 1)
     return [x.T @ da, da.sum(axis=0), a.T @ db, db.sum(axis=0), b.T @ out, out.sum(axis=0)]
 
 
-def fit_two_heads(x: np.ndarray, y: np.ndarray, arm: np.ndarray, settings: C.NetworkSettings, seed: int) -> TwoHeads:
+def fit_two_heads(x: np.ndarray, y: np.ndarray, arm: np.ndarray, scaling: Scaling, settings: C.NetworkSettings, seed: int) -> TwoHeads:
     """AdamW on minibatches with dropout; keeps the epoch with the least loss on a held-back share."""
     rng = np.random.default_rng(seed)
-    mean, scale = _scaling(x)
-    x, k = (x - mean) / scale, settings.hidden
+    x, k = (x - scaling.mean) / scaling.scale, settings.hidden
     w = [rng.normal(0, np.sqrt(2 / max(a, 1)), (a, b)) if a else np.zeros(b) for a, b in ((x.shape[1], k), (0, k), (k, k), (0, k), (k, 2), (0, 2))]
     back = rng.random(len(y)) < settings.validation_share
     weight = np.where(y == 1, max(1.0, (len(y) - y.sum()) / max(y.sum(), 1)), 1.0)
@@ -250,7 +249,7 @@ def fit_two_heads(x: np.ndarray, y: np.ndarray, arm: np.ndarray, settings: C.Net
             best, kept, idle = loss, list(w), 0
         elif (idle := idle + 1) >= settings.patience:
             break
-    return TwoHeads(mean, scale, kept)
+    return TwoHeads(scaling, kept)
 
 
 # ---- running them on Spark ----------------------------------------------------------------

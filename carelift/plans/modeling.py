@@ -1,14 +1,12 @@
 """Model jobs: feature ranking, uplift learners, the policy grid and the scoring run.
 
-Each job builds the wide member feature table once, in the shared checkpoint folder, and
-fits its models side by side on a bounded sample of it. Fitted models and the ranked feature
-names are the only things that reach the driver.
+The jobs share features, rankings and predictions through ``study``. Fitted models, their losses
+and the ranked feature names are the only things that reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,15 +20,13 @@ from ..operators import policy as P
 from ..operators import sizing as S
 from ..operators import splits as SP
 from ..operators import titles as TT
-from ..operators.sampled_fits import Sample, draw_sample
 from ..session import cut_lineage, scratch_path
 from ..sources.sinks import write_ranked_csv
 from ..sources.tables import Cohort, read_scoring, read_training, read_training_table
 from . import features as FE
 from . import quality as QP
+from .study import ALL_LEARNERS, KEY, Grid, Study
 
-KEY = "member_id"
-ALL_LEARNERS = tuple(L.LearnerSpec(m) for m in C.MODEL_NAMES)
 
 
 def training_frame(spark: SparkSession, data_dir: str) -> L.ModelFrame:
@@ -43,10 +39,6 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.stratified_holdout(read_training_table(spark, data_dir, "churn_labels"))
 
 
-def _folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SP.stratified_folds(read_training_table(spark, data_dir, "churn_labels"))
-
-
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs: key and labels, then every feature with flags as numbers and gaps filled."""
     return training_frame(spark, data_dir).df
@@ -60,65 +52,6 @@ def standardize_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.transform(rows).select(KEY, "split_name", vector_to_array(L.FEATURES).alias("encoded"))
 
 
-class Study:
-    """The training members' features, sample and models of one job; each part is made when first asked for."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = C.SEED, ranking: DataFrame | None = None):
-        """``ranking`` is a stored result of ``feature_ranking``, computed anew if not given."""
-        self.spark, self.data_dir, self.seed, self.ranking = spark, data_dir, seed, ranking
-
-    @cached_property
-    def frame(self) -> L.ModelFrame:
-        return L.model_frame(FE.member_features(self.spark, self.data_dir, "counts+conc"))
-
-    @cached_property
-    def members(self) -> DataFrame:
-        split = _split(self.spark, self.data_dir).select(KEY, "split_name")
-        folds = _folds(self.spark, self.data_dir).select(KEY, "propensity_fold", "outcome_fold")
-        return cut_lineage(self.frame.df.join(split, KEY).join(folds, KEY))
-
-    @property
-    def holdout(self) -> DataFrame:
-        return self.members.where("split_name = 'holdout'")
-
-    @cached_property
-    def sample(self) -> Sample:
-        more = ["churn", "outreach", "split_name", "propensity_fold", "outcome_fold"]
-        return draw_sample(self.members, self.frame.numeric, self.frame.categorical, more)
-
-    def classifier(self, name: str = "churn") -> I.Classifier:
-        return I.fit_classifiers(self.spark, self.sample, {name: I.BASE_MODELS[name]}, seed=self.seed)[name]
-
-    @cached_property
-    def classifiers(self) -> dict[str, I.Classifier]:
-        return I.fit_classifiers(self.spark, self.sample, I.BASE_MODELS, seed=self.seed)
-
-    @cached_property
-    def proxy_rows(self) -> DataFrame:
-        return I.proxy_rows(self.classifiers, self.holdout)
-
-    def proxy(self, early_stop: bool = True) -> I.Classifier:
-        return I.fit_proxy(self.spark, self.proxy_rows, self.frame.numeric, self.frame.categorical, early_stop, self.seed)
-
-    @cached_property
-    def ranked(self) -> list[str]:
-        """Feature names, the most important first; one short row for each reaches the driver."""
-        if self.ranking is None:
-            models = self.classifiers
-            self.ranking = I.permutation_ranking(self.spark, models["churn"], models["outreach"], self.proxy(), self.seed)
-        return [r.feature for r in self.ranking.orderBy("rank_mean", "feature").select("feature").collect()]
-
-    def top(self, k: int = C.FINAL_FEATURE_COUNT) -> tuple[L.ModelFrame, int]:
-        return L.select_top_features(L.ModelFrame(self.members, self.frame.numeric, self.frame.categorical), self.ranked, k)
-
-    def cross_fit(self, counts, specs, seed: int | None = None) -> DataFrame:
-        """Out-of-fold predictions for each feature count and learner, stored, with the features used."""
-        chosen = {k: self.top(k) for k in counts}
-        preds = L.cross_fit(self.members, self.sample, {k: mf.features for k, (mf, _) in chosen.items()}, specs, seed=self.seed if seed is None else seed)
-        used = F.create_map(*[F.lit(int(v)) for k, (_, n) in chosen.items() for v in (k, n)])
-        return cut_lineage(preds.withColumn("n_used", used[F.col("k")]))
-
-
 # ---- classifiers and rankings -------------------------------------------------------------
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +67,8 @@ def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of the churn classifier's holdout AUC drop when a feature is shuffled."""
-    return I.permutation_importance(spark, Study(spark, data_dir).classifier())
+    study = Study(spark, data_dir)
+    return I.permutation_importance(study.classifier(), study.holdout)
 
 
 def uplift_proxy_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +80,7 @@ def uplift_proxy_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permutation-importance ranks for churn, outreach and the uplift proxy, and their mean, best first."""
-    study = Study(spark, data_dir)
-    models = study.classifiers
-    return I.permutation_ranking(spark, models["churn"], models["outreach"], study.proxy()).orderBy("rank_mean", "feature")
+    return Study(spark, data_dir).ranking
 
 
 def gain_consensus_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,97 +143,44 @@ def two_head_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oof_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-fitted, class-balanced logistic propensity of outreach for every training member."""
-    preds = Study(spark, data_dir).cross_fit([C.FINAL_FEATURE_COUNT], [])
-    return preds.select(KEY, F.col("e_fold").alias("fold"), "e_hat")
+    return Study(spark, data_dir).propensity()
 
 
 def cross_fit_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold p0, p1, tau of the three learners for every training member, with e_hat."""
-    preds = Study(spark, data_dir).cross_fit([C.FINAL_FEATURE_COUNT], ALL_LEARNERS)
-    return preds.select(KEY, "model", "fold", "e_hat", "p0", "p1", "tau")
+    return Study(spark, data_dir).predictions().select(KEY, "model", "fold", "e_hat", "p0", "p1", "tau")
 
 
 # ---- policy grid ----------------------------------------------------------------------------
 
-def grid_specs(grid: C.GridSettings) -> list[L.LearnerSpec]:
-    return [L.LearnerSpec(m, boost=grid.arm_boost, network=grid.network) for m in grid.models]
-
-
-def grid_variants(preds: DataFrame, members: DataFrame, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
-    """The eight scores per (K, model, member) with the outcome columns t, y, e."""
-    base = P.score_variants(preds, "tau", "p0", add_random=False, keep=["k", "n_used", "model", "e_hat"])
-    rand = SP.seeded_random_scores(members, grid.feature_counts, grid.models, grid.seed).select(
-        KEY, "k", "model", F.lit("RAND").alias("variant"), F.lit(None).cast("double").alias("alpha"),
-        F.col("z").alias("score"))
-    rand = rand.join(preds.select(KEY, "k", "model", "n_used", "e_hat"), [KEY, "k", "model"])
-    scores = base.unionByName(rand)
-    outcomes = members.select(KEY, F.col("outreach").cast("int").alias("t"), F.col("churn").cast("int").alias("y"))
-    # Every evaluation ranks these rows several times, so they are stored once.
-    return cut_lineage(scores.join(outcomes, KEY).withColumnRenamed("e_hat", "e"))
-
-
-GRID_KEYS = ["k", "n_used", "model", "variant"]
-
-
-def evaluate_grid(variants: DataFrame) -> DataFrame:
-    ev = P.evaluate_scores(variants, "score", "t", "y", "e", GRID_KEYS)
-    return ev.select(F.col("k").cast("int"), F.col("n_used").cast("int"), "model", "variant",
-                     F.col("auqc").alias("oof_auqc"), "overall_uplift", "uplift10", "saved10", "uplift30", "saved30",
-                     F.col("n_pos").cast("long"), F.col("n_guard").cast("long"))
-
-
-def _members(spark, data_dir):
-    return read_training_table(spark, data_dir, "churn_labels")
-
-
-def _grid_run(spark: SparkSession, data_dir: str, grid: C.GridSettings) -> tuple[Study, DataFrame, DataFrame]:
-    study = Study(spark, data_dir, grid.seed)
-    preds = study.cross_fit(grid.feature_counts, grid_specs(grid))
-    return study, preds, cut_lineage(evaluate_grid(grid_variants(preds, _members(spark, data_dir), grid)))
-
-
 def grid_qini_curves(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
     """The Qini curve of every configuration of the grid."""
-    preds = Study(spark, data_dir, grid.seed).cross_fit(grid.feature_counts, grid_specs(grid))
-    curve = P.qini_curve(grid_variants(preds, _members(spark, data_dir), grid), "score", "t", "y", "e", ["k", "model", "variant"])
-    return curve.select("k", "model", "variant", F.col("bin").cast("int"), "x", F.col("n").cast("long"), "saved", "saved_random")
+    return Grid(spark, data_dir, grid).curves
 
 
 def grid_break_even_counts(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
     """How many members each configuration of the grid would contact at each ratio of call cost to member value."""
-    preds = Study(spark, data_dir, grid.seed).cross_fit(grid.feature_counts, grid_specs(grid))
-    scores = grid_variants(preds, _members(spark, data_dir), grid)
-    above = F.array(*[F.struct(F.lit(float(r)).alias("k_ratio"), (F.col("score") > r).cast("long").alias("above")) for r in C.BREAK_EVEN_RATIOS])
-    rows = scores.select("k", "model", "variant", F.inline(above))
-    return rows.groupBy("k", "model", "variant", "k_ratio").agg(F.sum("above").alias("n"))
+    return Grid(spark, data_dir, grid).break_even
 
 
 def policy_grid(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
-    """IPW Qini area and uplift at 10% and 30% for every (K, model, score variant), best first."""
-    _, _, rows = _grid_run(spark, data_dir, grid)
-    return rows.orderBy(F.desc("oof_auqc"), "k", "model", "variant")
-
+    """IPW Qini area and uplift at 10% and 30% for every (K, model, score variant), best first.
 
-def variant_score(preds: DataFrame, members: DataFrame, k: int, model: str, variant: str,
-                  grid: C.GridSettings = C.GridSettings()) -> DataFrame:
-    """One configuration's score over all training members, with t, y and e (member_id, score, t, y, e)."""
-    one = preds.where((F.col("k") == k) & (F.col("model") == model))
-    scored = grid_variants(one, members, C.GridSettings(feature_counts=(k,), models=(model,), seed=grid.seed))
-    return scored.where(F.col("variant") == variant).select(KEY, "score", "t", "y", "e")
+    The configurations' curves and break-even counts are stored with it.
+    """
+    run = Grid(spark, data_dir, grid)
+    rows, _, _ = run.rows, run.curves, run.break_even
+    return rows.orderBy(F.desc("oof_auqc"), "k", "model", "variant")
 
 
 def winner_stability(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings(),
                      winners: int = 3) -> DataFrame:
     """The three best configurations refitted with new seeds: AUQC and the 10%/30% uplift report."""
-    study, _, rows = _grid_run(spark, data_dir, grid)
-    best = leaderboard_from(rows, winners).orderBy("position").collect()
-    members = _members(spark, data_dir)
+    run = Grid(spark, data_dir, grid)
+    best = leaderboard_from(run.rows, winners).orderBy("position").collect()
     frames = []
     for i, row in enumerate(best):
-        seed = grid.seed + C.STABILITY_SEED_OFFSET + i
-        spec = L.LearnerSpec(row["model"], boost=grid.arm_boost, network=grid.network)
-        preds = study.cross_fit([row["k"]], [spec], seed)
-        data = variant_score(preds, members, row["k"], row["model"], row["variant"], grid)
+        data = run.scores(row["k"], row["model"], row["variant"], grid.seed + C.STABILITY_SEED_OFFSET + i)
         area = P.auqc(data, "score", "t", "y", "e")
         report = P.uplift_report(data, "score", "t", "y", "e")
         frames.append(report.crossJoin(area.select("auqc")).select(
@@ -326,11 +205,11 @@ class Campaign:
 
 def _winner_curve(spark: SparkSession, data_dir: str, grid: C.GridSettings) -> tuple[DataFrame, DataFrame]:
     """The best configuration as a row, and its 200-bin Qini curve."""
-    _, preds, rows = _grid_run(spark, data_dir, grid)
-    best = cut_lineage(leaderboard_from(rows, 1))
+    run = Grid(spark, data_dir, grid)
+    best = leaderboard_from(run.rows, 1)
     win = best.first()
-    data = variant_score(preds, _members(spark, data_dir), win["k"], win["model"], win["variant"], grid)
-    return best, cut_lineage(P.qini_curve(data, "score", "t", "y", "e", n_bins=C.SIZING_BINS))
+    data = run.scores(win["k"], win["model"], win["variant"])
+    return best, run.study.results.get(lambda: P.qini_curve(data, "score", "t", "y", "e", n_bins=C.SIZING_BINS), "winner-curve", grid)
 
 
 def campaign_sizing(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings(), out_dir: str | None = None) -> DataFrame:
