@@ -86,7 +86,7 @@ def align_features(scoring: DataFrame, train: ModelFrame, key: str = KEY) -> tup
     """Scoring rows with the training feature columns in training order.
 
     A missing numeric column is 0 and a missing text column 'NA'; extra columns are
-    dropped. Returns the aligned frame and a report of missing and extra columns.
+    dropped. Returns the aligned frame and a report of missing, extra and moved columns.
     """
     have = set(scoring.columns)
     cols = [F.col(key)]
@@ -100,7 +100,9 @@ def align_features(scoring: DataFrame, train: ModelFrame, key: str = KEY) -> tup
             missing.append(c)
             cols.append(F.lit("NA").alias(c) if c in train.categorical else F.lit(0.0).alias(c))
     extra = [c for c in scoring.columns if c not in set(train.features) and c != key]
-    return scoring.select(*cols), {"missing": missing, "extra": extra, "n_features": len(train.features)}
+    shared = [c for c in train.features if c in have]
+    moved = [c for c, other in zip(shared, [c for c in scoring.columns if c in set(shared)]) if c != other]
+    return scoring.select(*cols), {"missing": missing, "extra": extra, "moved": moved, "n_features": len(train.features)}
 
 
 # ---- preprocessing ------------------------------------------------------------------------

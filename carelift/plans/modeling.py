@@ -17,12 +17,15 @@ from ..operators import importance as I
 from ..operators import learners as L
 from ..operators import metrics as M
 from ..operators import policy as P
+from ..operators import quality as Q
 from ..operators import sizing as S
 from ..operators import splits as SP
 from ..operators import titles as TT
+from ..operators.ranking import global_rank
 from ..session import cut_lineage, scratch_path
 from ..sources.sinks import write_ranked_csv
-from ..sources.tables import Cohort, read_scoring, read_training, read_training_table
+from ..sources.results import Results
+from ..sources.tables import SCORING_TABLES, TRAINING_SCHEMAS, Cohort, read_raw, read_scoring, read_training_table
 from . import features as FE
 from . import quality as QP
 from .study import ALL_LEARNERS, KEY, Grid, Study
@@ -232,6 +235,14 @@ def read_campaign(spark: SparkSession, folder: str) -> Campaign:
     return Campaign(**spark.read.parquet(f"{folder}/campaign").first().asDict())
 
 
+def sized_campaign(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> Campaign:
+    """The settings that ``campaign_sizing`` comes to, which a sizing in the same application has already stored."""
+    def make() -> DataFrame:
+        campaign_sizing(spark, data_dir, grid, folder := scratch_path(spark, "campaign"))
+        return spark.read.parquet(f"{folder}/campaign")
+    return Campaign(**Study(spark, data_dir, grid.seed).results.get(make, "campaign", grid).first().asDict())
+
+
 def winner_profit_curve(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
     """Profit of contacting the winner's top n members for every n and three scenarios."""
     return S.profit_curve(_winner_curve(spark, data_dir, grid)[1])
@@ -239,35 +250,55 @@ def winner_profit_curve(spark: SparkSession, data_dir: str, grid: C.GridSettings
 
 # ---- the scoring run ------------------------------------------------------------------------
 
-def shift_keys(spark: SparkSession, data_dir: str, cohort: Cohort) -> Cohort:
-    """The cohort with the ids in its logs moved by the shift that matches most members."""
-    shift = QP.key_offset_alignment(spark, data_dir).where("chosen").first()["shift"]
-    moved = [log.withColumn(KEY, F.col(KEY) + shift) for log in (cohort.app, cohort.web, cohort.claims)]
-    return Cohort(cohort.members, *moved)
+def shift_keys(cohort: Cohort) -> tuple[Cohort, int]:
+    """The cohort with the ids in its logs moved by the shift that matches most members, and that shift."""
+    logs = {"app": cohort.app, "web": cohort.web, "claims": cohort.claims}
+    shift = Q.key_offset_alignment(cohort.members, logs).where("chosen").first()["shift"]
+    return Cohort(cohort.members, *[log.withColumn(KEY, F.col(KEY) + shift) for log in logs.values()]), shift
+
+
+def rows_per_member(cohort: Cohort) -> DataFrame:
+    """``member_id, app_rows, web_rows, claim_rows``: how many rows of each log belong to each distinct member."""
+    out = cohort.members.select(KEY).distinct()
+    names = {"app_rows": cohort.app, "web_rows": cohort.web, "claim_rows": cohort.claims}
+    for name, log in names.items():
+        out = out.join(log.groupBy(KEY).agg(F.count(F.lit(1)).alias(name)), KEY, "left")
+    return out.select(KEY, *[F.coalesce(name, F.lit(0)).alias(name) for name in names])
+
+
+def _everything(spark: SparkSession, data_dir: str) -> Results:
+    """Stored results that depend on the tables of both cohorts."""
+    return Results(spark, data_dir, [*TRAINING_SCHEMAS, *SCORING_TABLES])
 
 
-def scoring_frames(spark: SparkSession, data_dir: str, k: int = C.FINAL_FEATURE_COUNT, align_keys: bool = False):
-    """Training model frame on the top-k features, and the aligned scoring rows (one per member id).
+def scoring_features(spark: SparkSession, data_dir: str, align_keys: bool = False) -> DataFrame:
+    """Feature rows of every distinct scoring member, with the titles of the training log.
 
     With ``align_keys``, ids in the scoring logs are first moved to match the members.
     """
-    train = read_training(spark, data_dir)
-    vocab = TT.fit_title_vocabulary(train.web)
+    def make() -> DataFrame:
+        scoring = FE.distinct_members(read_scoring(spark, data_dir))
+        if align_keys:
+            scoring, _ = shift_keys(scoring)
+        return FE.build_member_features(scoring, "counts+conc", TT.fit_title_vocabulary(read_training_table(spark, data_dir, "web_visits")))
+    return _everything(spark, data_dir).get(make, "scoring-features", align_keys)
+
+
+def scoring_frames(spark: SparkSession, data_dir: str, k: int = C.FINAL_FEATURE_COUNT, align_keys: bool = False, all_needed: bool = True):
+    """Training model frame on the top-k features, and the aligned scoring rows (one per member id)."""
     mf, used = Study(spark, data_dir).top(k)
-    if used < k:
+    if used < k and all_needed:
         raise ValueError(f"only {used} of the {k} selected features exist")
-    scoring = FE.distinct_members(read_scoring(spark, data_dir))
-    if align_keys:
-        scoring = shift_keys(spark, data_dir, scoring)
-    scoring_feats = FE.build_member_features(scoring, "counts+conc", vocab)
-    aligned, report = L.align_features(scoring_feats, mf)
-    return mf, cut_lineage(aligned), report
+    aligned, report = L.align_features(scoring_features(spark, data_dir, align_keys), mf)
+    return mf, aligned, report
 
 
 def score_population(spark: SparkSession, data_dir: str, alpha: float = C.FINAL_ALPHA) -> DataFrame:
     """Logistic two-model learner on all training members; risk-weighted uplift per scoring member."""
-    mf, aligned, _ = scoring_frames(spark, data_dir)
-    return score_rows(mf, aligned, alpha)
+    def make() -> DataFrame:
+        mf, aligned, _ = scoring_frames(spark, data_dir)
+        return score_rows(mf, aligned, alpha)
+    return _everything(spark, data_dir).get(make, "scores", alpha)
 
 
 def score_rows(mf: L.ModelFrame, aligned: DataFrame, alpha: float = C.FINAL_ALPHA) -> DataFrame:
@@ -285,22 +316,59 @@ def clip_p(c):
 
 
 def campaign_scores(mf: L.ModelFrame, aligned: DataFrame, campaign: Campaign) -> DataFrame:
-    """``member_id, prioritization_score`` by the campaign's learner and score variant; uplift scores are floored at zero."""
+    """``member_id, prioritization_score`` by the campaign's learner and score variant, floored at zero."""
     preds = L.t_learner(mf, aligned, L.LearnerSpec(campaign.model))
     p0, p1 = clip_p(F.col("p0")), clip_p(F.col("p1"))
     rows = P.score_variants(preds.select(KEY, p0.alias("p0"), (p0 - p1).alias("tau")), random_k=campaign.k, random_model=campaign.model)
-    score = F.col("score") if campaign.variant == "RAND" else F.greatest(F.lit(0.0), F.col("score"))
-    return rows.where(F.col("variant") == campaign.variant).select(KEY, score.alias("prioritization_score"))
+    return rows.where(F.col("variant") == campaign.variant).select(KEY, F.greatest(F.lit(0.0), F.col("score")).alias("prioritization_score"))
+
+
+def ranked_targets(scores: DataFrame, size: int) -> DataFrame:
+    """The ``size`` best members with their rank. The list may be as long as the cohort."""
+    ranked = global_rank(scores, [("prioritization_score", False), (KEY, True)])
+    return cut_lineage(ranked.where(F.col("rank") <= size).select(KEY, "prioritization_score", F.col("rank").cast("int").alias("rank")))
 
 
 def target_list(spark: SparkSession, data_dir: str, out_dir: str | None = None, campaign: Campaign = Campaign(), align_keys: bool = False) -> DataFrame:
     """The highest-priority scoring members, 1550 by default, ranked from 1; written as CSV in rank order."""
     mf, aligned, _ = scoring_frames(spark, data_dir, campaign.k, align_keys)
-    out = cut_lineage(S.top_n_targets(campaign_scores(mf, aligned, campaign), n=campaign.size))
-    write_ranked_csv(out, out_dir or scratch_path(spark, "target-list"), bounded=True)
+    out = ranked_targets(campaign_scores(mf, aligned, campaign), campaign.size)
+    write_ranked_csv(out, out_dir or scratch_path(spark, "target-list"), bounded=campaign.size <= C.TARGET_LIST_SIZE)
     return out.orderBy("rank")
 
 
+def winner_target_list(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
+    """The target list made with the grid winner's feature count, learner, score variant and knee-sized campaign."""
+    campaign = sized_campaign(spark, data_dir, grid)
+    mf, aligned, _ = scoring_frames(spark, data_dir, campaign.k, all_needed=False)
+    out = ranked_targets(campaign_scores(mf, aligned, campaign), campaign.size)
+    write_ranked_csv(out, out_dir or scratch_path(spark, "winner-target-list"))
+    return out.select("*", F.lit(campaign.k).alias("k"), F.lit(campaign.model).alias("model"), F.lit(campaign.variant).alias("variant")).orderBy("rank")
+
+
+#: Shares of the scored members for which a campaign is checked against what happened.
+VALIDATED_SHARES = (0.1, 0.2, 0.3, 0.4, 0.5, 1.0)
+
+
+def outcome_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn prevented among the best-scored members, beside random targeting, by outcomes that came in later.
+
+    Contact was by lot, so each arm had even odds. Members of the training cohort don't count.
+    """
+    outcomes = read_raw(spark, data_dir, "test_outcomes").select(KEY, F.col("outreach").alias("t"), F.col("churn").alias("y"), F.lit(0.5).alias("e"))
+    fresh = outcomes.join(read_training_table(spark, data_dir, "churn_labels").select(KEY), KEY, "left_anti")
+    return validate_scores(score_population(spark, data_dir).select(KEY, "score").join(fresh, KEY))
+
+
+def validate_scores(scored: DataFrame) -> DataFrame:
+    """``uplift_report`` of ``member_id, score, t, y, e`` at several shares, with what random targeting would prevent."""
+    report = cut_lineage(P.uplift_report(scored, "score", "t", "y", "e", fractions=VALIDATED_SHARES).where("n_t0y0 + n_t0y1 + n_t1y0 + n_t1y1 > 0"))
+    every = report.where("k_pct = 100").select(F.col("uplift").alias("overall"))
+    return report.crossJoin(every).select(
+        F.col("k_pct").cast("int").alias("k_pct"), F.col("n").cast("long").alias("n"), "uplift", "saved", (F.col("n") * F.col("overall")).alias("saved_random"),
+        "n0_eff", "n1_eff", "n_t0y0", "n_t0y1", "n_t1y0", "n_t1y1")
+
+
 def flagged_outreach_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every scoring member ranked by uplift score, the top 30% flagged; written as CSV in rank order."""
     scores = score_population(spark, data_dir).select(KEY, F.col("score").alias("uplift_score"))
@@ -310,9 +378,14 @@ def flagged_outreach_list(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring feature rows with the training top-60 columns in training order (gaps 'NA' or 0)."""
-    _, aligned, _ = scoring_frames(spark, data_dir)
-    return aligned
+    """Scoring feature rows with the training top-60 columns in training order (gaps 'NA' or 0).
+
+    Every row also names the training columns that scoring data lack, those only they have, and
+    those that stand in another order there.
+    """
+    _, aligned, report = scoring_frames(spark, data_dir)
+    names = {f"{kind}_features": F.array(*map(F.lit, report[kind])).cast("array<string>") for kind in ("missing", "extra", "moved")}
+    return aligned.withColumns(names)
 
 
 def _report_rows(report: DataFrame, section: str, names: list[str], values: list[str]) -> DataFrame:
@@ -328,7 +401,7 @@ def scoring_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, and the target list with its first and last ten scores.
     """
     mf, aligned, report = scoring_frames(spark, data_dir)
-    scores = cut_lineage(score_rows(mf, aligned))
+    scores = score_population(spark, data_dir)
     targets = S.top_n_targets(scores.select(KEY, F.col("score").alias("prioritization_score")))
     targets = cut_lineage(targets)
     audit = S.target_list_audit(targets).first().asDict()

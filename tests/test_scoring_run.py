@@ -23,10 +23,12 @@ def test_moved_keys_match_members(spark, tmp_path):
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
-    moved = M.shift_keys(spark, str(tmp_path), read_scoring(spark, str(tmp_path)))
+    moved, shift = M.shift_keys(read_scoring(spark, str(tmp_path)))
+    assert shift == 1000
     assert sorted(r.member_id for r in moved.app.collect()) == [1001, 1002, 1005]
     assert [r.member_id for r in moved.claims.collect()] == [1005]
     assert sorted(r.member_id for r in moved.members.collect()) == [1001, 1002, 1005]
+    assert sorted(map(tuple, M.rows_per_member(moved).collect())) == [(1001, 1, 1, 0), (1002, 1, 0, 0), (1005, 1, 0, 1)]
 
 
 def test_lists_are_written_in_rank_order(spark, tmp_path):
