@@ -138,7 +138,7 @@ class LogisticSettings:
     C: float = 1.0
     max_iter: int = 4000
     balanced: bool = True
-    tol: float = 1e-8
+    tol: float = 1e-7
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ class Classifier:
 
     def predict(self, df: DataFrame, name: str, keep: Sequence[str] = (KEY,)) -> DataFrame:
         places = np.arange(len(self.inputs.slots))
-        return df.select(*keep, predict(self.inputs, {0: [(places, self.model)]}, F.lit(0))[0].alias(name))
+        return df.select(*keep, predict(self.inputs.vector(), {0: [(places, self.model)]}, F.lit(0))[0].alias(name))
 
     def gain(self) -> dict[str, float]:
         """Each feature's share of the split gain; the indicators of a text feature count together."""
@@ -120,7 +120,7 @@ def proxy_rows(models: dict[str, Classifier], holdout: DataFrame) -> DataFrame:
     """Holdout members with ``proxy_label``, whether their doubly robust uplift is positive, and a new ``split_name``."""
     places = np.arange(len(models["churn"].inputs.slots))
     three = [(places, models[name].model) for name in ("churn_arm0", "churn_arm1", "outreach")]
-    scored = holdout.select(KEY, F.col("churn").alias("y"), F.col("outreach").alias("t"), predict(models["churn"].inputs, {0: three}, F.lit(0)).alias("p"))
+    scored = holdout.select(KEY, F.col("churn").alias("y"), F.col("outreach").alias("t"), predict(models["churn"].inputs.vector(), {0: three}, F.lit(0)).alias("p"))
     labels = doubly_robust_uplift(scored.select(KEY, "y", "t", F.col("p")[0].alias("mu0"), F.col("p")[1].alias("mu1"), F.col("p")[2].alias("e")))
     labelled = cut_lineage(holdout.drop("split_name").join(labels.select(KEY, "proxy_label"), KEY))
     split = holdout_split(labelled.select(KEY, "proxy_label"), F.col("proxy_label").cast("int"), C.PROXY_HOLDOUT_SHARE, "x", KEY)
@@ -129,7 +129,8 @@ def proxy_rows(models: dict[str, Classifier], holdout: DataFrame) -> DataFrame:
 
 def fit_proxy(spark: SparkSession, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], early_stop: bool = True, seed: int = C.SEED) -> Classifier:
     """The classifier of a positive doubly robust uplift."""
-    sample = draw_sample(rows, read_inputs(rows, numeric, categorical), ["proxy_label", "outreach", "split_name"])
+    inputs, more = read_inputs(rows, numeric, categorical), ["proxy_label", "outreach", "split_name"]
+    sample = draw_sample(rows.select(KEY, *more, inputs.vector().alias("x")), inputs, more)
     return fit_classifiers(spark, sample, {"uplift_proxy": ("proxy_label", None)}, seed=seed, early_stop=early_stop)["uplift_proxy"]
 
 

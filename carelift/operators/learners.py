@@ -1,7 +1,8 @@
 """Model inputs, preprocessing and the uplift learners.
 
-Logistic models are fitted on all members (see ``logistic``), trees and networks side by side on
-a bounded sample (see ``sampled_fits``). All are applied to every member.
+Logistic models and single networks are fitted on all members (see ``logistic`` and
+``shared_trunk``), trees and the many networks of a cross-fit side by side on a bounded sample
+(see ``sampled_fits``). All are applied to every member.
 
 Sign convention: tau = p0 - p1, churn probability without contact minus churn
 probability with contact, so a positive tau means contact helps.
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from .. import config as C
+from ..session import cut_lineage
 from .logistic import fit_logistic, scalings, side_by_side
 from .sampled_fits import Inputs, Sample, draw_sample, fit_trees, fit_two_heads, predict, read_inputs, run_each
+from .shared_trunk import fit_shared_trunk
 
 KEY = "member_id"
 LABELS = ("churn", "outreach")
@@ -220,32 +223,35 @@ def t_learner(train: ModelFrame, target: DataFrame, spec: LearnerSpec, seed: int
     """Fit churn models for both arms on ``train`` and predict p0, p1, tau for ``target`` rows."""
     inputs = read_inputs(train.df, train.numeric, train.categorical)
     places = np.arange(len(inputs.slots))
+    vectors = cut_lineage(train.df.select(KEY, *LABELS, inputs.vector().alias("x")))
     if spec.name.startswith("A_"):
-        scaling = scalings(train.df, inputs)[None]
-        arm = lambda a: lambda: fit_logistic(train.df.where(F.col("outreach") == a), "churn", inputs, places, scaling, spec.logistic)
-        models = side_by_side(train.df.sparkSession, [arm(0), arm(1)])
+        scaling = scalings(vectors, inputs)[None]
+        arm = lambda a: lambda: fit_logistic(vectors.where(F.col("outreach") == a), "churn", places, scaling, spec.logistic)
+        models = side_by_side(vectors.sparkSession, [arm(0), arm(1)])
+    elif spec.name.startswith("C_"):
+        models = [fit_shared_trunk(vectors, inputs, spec.network, seed).model]
     else:
-        models = run_each(target.sparkSession, fit_one, draw_sample(train.df, inputs, LABELS), learner_fits(spec, places, None, seed))
-    both = predict(inputs, {0: [(places, m) for m in models]}, F.lit(0))
+        models = run_each(vectors.sparkSession, fit_one, draw_sample(vectors, inputs, LABELS), learner_fits(spec, places, None, seed))
+    both = predict(inputs.vector(), {0: [(places, m) for m in models]}, F.lit(0))
     scored = target.select(*keep, both.alias("__p"))
     return scored.select(*keep, F.col("__p")[0].alias("p0"), F.col("__p")[1].alias("p1"), (F.col("__p")[0] - F.col("__p")[1]).alias("tau"))
 
 
-def cross_fit(members: DataFrame, inputs: Inputs, sample: Sample | None, chosen: dict[int, Sequence[str]], specs: Sequence[LearnerSpec],
+def cross_fit(vectors: DataFrame, inputs: Inputs, sample: Sample | None, chosen: dict[int, Sequence[str]], specs: Sequence[LearnerSpec],
               n_folds: int = C.N_FOLDS, seed: int = C.SEED, key: str = KEY) -> DataFrame:
     """Out-of-fold predictions of every learner for each feature count.
 
-    ``chosen`` has the features of each count, and ``members`` the inputs with their
-    ``propensity_fold`` and ``outcome_fold``. Trees and networks need a ``sample``. One row per
+    ``chosen`` has the features of each count, and ``vectors`` the members' inputs ``x`` with their
+    labels, ``propensity_fold`` and ``outcome_fold``. Trees and networks need a ``sample``. One row per
     member, count and learner: k, model, fold (of the outcome), e_fold, e_hat, p0, p1 and tau.
     """
-    spark, places = members.sparkSession, {k: inputs.places(features) for k, features in chosen.items()}
-    outside = {fold: scalings(members, inputs, fold) for fold in ("propensity_fold", "outcome_fold")}
+    spark, places = vectors.sparkSession, {k: inputs.places(features) for k, features in chosen.items()}
+    outside = {fold: scalings(vectors, inputs, fold) for fold in ("propensity_fold", "outcome_fold")}
 
     def logistic(k: int, fold: str, held: int, label: str, arm: int | None, settings: C.LogisticSettings):
-        rows = members.where(F.col(fold) != held)
+        rows = vectors.where(F.col(fold) != held)
         rows = rows if arm is None else rows.where(F.col("outreach") == arm)
-        return lambda: fit_logistic(rows, label, inputs, places[k], outside[fold].get(held, outside[fold][min(outside[fold])]), settings)
+        return lambda: fit_logistic(rows, label, places[k], outside[fold].get(held, outside[fold][min(outside[fold])]), settings)
 
     jobs, sampled = {}, {}
     for held in range(n_folds):
@@ -260,9 +266,9 @@ def cross_fit(members: DataFrame, inputs: Inputs, sample: Sample | None, chosen:
     models |= dict(zip(sampled, run_each(spark, fit_one, sample, list(sampled.values()))))
     of = lambda held, names: [(places[k], models[k, held, name, i]) for k in places for name in names for i in (0, 1) if (k, held, name, i) in models]
     names = [spec.name for spec in specs]
-    scored = members.select(key, F.col("outcome_fold").cast("int").alias("fold"), F.col("propensity_fold").cast("int").alias("e_fold"),
-                            predict(inputs, {held: of(held, ["e"]) for held in range(n_folds)}, F.col("propensity_fold")).alias("__e"),
-                            (predict(inputs, {held: of(held, names) for held in range(n_folds)}, F.col("outcome_fold")) if specs else F.array(F.lit(0.0))).alias("__y"))
+    scored = vectors.select(key, F.col("outcome_fold").cast("int").alias("fold"), F.col("propensity_fold").cast("int").alias("e_fold"),
+                            predict(F.col("x"), {held: of(held, ["e"]) for held in range(n_folds)}, F.col("propensity_fold")).alias("__e"),
+                            (predict(F.col("x"), {held: of(held, names) for held in range(n_folds)}, F.col("outcome_fold")) if specs else F.array(F.lit(0.0))).alias("__y"))
     rows = []
     for i, k in enumerate(places):
         e_hat = F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), F.col("__e")[i])).alias("e_hat")

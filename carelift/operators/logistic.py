@@ -15,7 +15,8 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -31,24 +32,24 @@ def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> l
         return pool.map(inheritable_thread_target(spark)(lambda job: job()), jobs, chunksize=1)
 
 
-def scalings(rows: DataFrame, inputs: Inputs, fold: str | None = None) -> dict[object, Scaling]:
-    """Means and population deviations outside each value of ``fold``, or of all rows under None, in one pass.
+def scalings(vectors: DataFrame, inputs: Inputs, fold: str | None = None) -> dict[object, Scaling]:
+    """Means and population deviations outside each value of ``fold``, or of all rows under None, in one pass over ``x``.
 
     Indicators, and numbers that are the same in all rows, keep their scale.
     """
     group = F.lit(None).cast("int") if fold is None else F.col(fold)
-    columns = [F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)) for c in inputs.numeric]
-    parts = rows.groupBy(group.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.array(*map(F.avg, columns)).alias("mean"), F.array(*map(F.var_pop, columns)).alias("var")).collect()
-    found = {}
-    for held in [None] if fold is None else [p.part for p in parts]:
-        own = [p for p in parts if fold is None or p.part != held]
-        share = np.array([p.n for p in own], float)[:, None] / max(sum(p.n for p in own), 1)
-        means, spreads = (np.array([p[name] for p in own], float).reshape(len(own), -1) for name in ("mean", "var"))
-        mean = (share * means).sum(axis=0)
-        scale = np.sqrt((share * (spreads + (means - mean) ** 2)).sum(axis=0))
-        still = scale <= 1e-12 * np.maximum(1, np.abs(mean))
-        text = len(inputs.categories)
-        found[held] = Scaling(np.append(mean, np.zeros(text)), np.append(np.where(still, 1, scale), np.ones(text)))
+    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")
+    parts = [(r.part, r.s["count"], r.s.mean.toArray(), r.s.variance.toArray()) for r in vectors.select(group.alias("part"), array_to_vector("x").alias("v")).groupBy("part").agg(summary).collect()]
+    found, text = {}, len(inputs.categories)
+    for held in [None] if fold is None else [p[0] for p in parts]:
+        own = [p for p in parts if fold is None or p[0] != held]
+        n = max(sum(count for _, count, _, _ in own), 1)
+        mean = sum(count / n * m for _, count, m, _ in own)
+        scale = np.sqrt(sum((count - 1) / n * v + count / n * (m - mean) ** 2 for _, count, m, v in own))
+        still = scale <= 1e-9 * np.maximum(1, np.abs(mean))
+        mean, scale = mean + np.zeros(len(inputs.slots)), np.where(still, 1.0, scale)
+        mean[len(mean) - text :], scale[len(scale) - text :] = 0, 1
+        found[held] = Scaling(mean, scale)
     return found
 
 
@@ -64,24 +65,22 @@ class Linear:
         return sigmoid((x - self.scaling.mean) / self.scaling.scale @ self.weights + self.offset)
 
 
-def _vector(inputs: Inputs, places: np.ndarray, scaling: Scaling) -> Column:
-    every = inputs.columns()
-    return array_to_vector(F.array(*[(every[i] - float(m)) / float(s) for i, m, s in zip(places, scaling.mean, scaling.scale)]))
-
-
-def fit_logistic(rows: DataFrame, label: str, inputs: Inputs, places: np.ndarray, scaling: Scaling, settings: C.LogisticSettings) -> Linear:
-    """Minimise C times the weighted log loss plus half the squared norm over all ``rows``.
+def fit_logistic(vectors: DataFrame, label: str, places: np.ndarray, scaling: Scaling, settings: C.LogisticSettings) -> Linear:
+    """Minimise C times the weighted log loss plus half the squared norm over all rows, with the inputs at ``places`` of ``x``.
 
     Balanced weights give both classes the same total. Rows of one class only give a model
     without inputs that counts half a row more on either side.
     """
     own = scaling.at(places)
-    n = {r.y: r.n for r in rows.groupBy(F.col(label).cast("int").alias("y")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = {r.y: r.n for r in vectors.groupBy(F.col(label).cast("int").alias("y")).agg(F.count(F.lit(1)).alias("n")).collect()}
     n0, n1 = n.get(0, 0), n.get(1, 0)
     if not n0 or not n1:
         return Linear(own, np.zeros(len(places)), float(np.log((n1 + 0.5) / (n0 + 0.5))))
     weight = F.when(F.col(label) == 1, (n0 + n1) / (2 * n1)).otherwise((n0 + n1) / (2 * n0)) if settings.balanced else F.lit(1.0)
-    data = rows.select(F.col(label).cast("double").alias("label"), weight.alias("weight"), _vector(inputs, places, own).alias("features"))
+    # Arrays of constants keep the plan, and the code that Spark compiles for it, the same for every model.
+    chosen = F.transform(F.lit(places.tolist()), lambda i: F.get("x", i))
+    scaled = F.zip_with(F.zip_with(chosen, F.lit(own.mean.tolist()), lambda x, m: x - m), F.lit(own.scale.tolist()), lambda x, s: x / s)
+    data = vectors.select(F.col(label).cast("double").alias("label"), weight.alias("weight"), array_to_vector(scaled).alias("features"))
     # Spark ML divides the loss by the sum of weights, which is the number of rows.
     model = LogisticRegression(weightCol="weight", regParam=1 / (settings.C * (n0 + n1)), standardization=False, maxIter=settings.max_iter, tol=settings.tol).fit(data)
     return Linear(own, model.coefficients.toArray(), model.intercept)

@@ -86,10 +86,10 @@ class Sample:
         return Scaling(np.append(numbers.mean(axis=0), np.zeros(text)), np.append(np.where(scale == 0, 1, scale), np.ones(text)))
 
 
-def draw_sample(df: DataFrame, inputs: Inputs, more: Sequence[str], key: str = "member_id", max_rows: int = C.FIT_SAMPLE) -> Sample:
-    """At most ``max_rows`` members in the order of a hash of their key, so reruns draw the same."""
-    table = df.orderBy(F.xxhash64(key), key).limit(max_rows).select(inputs.vector().alias("__x"), *more).toArrow()
-    x = table["__x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), len(inputs.slots))
+def draw_sample(vectors: DataFrame, inputs: Inputs, more: Sequence[str], key: str = "member_id", max_rows: int = C.FIT_SAMPLE) -> Sample:
+    """At most ``max_rows`` members in the order of a hash of their key, so reruns draw the same. ``x`` has their inputs."""
+    table = vectors.orderBy(F.xxhash64(key), key).limit(max_rows).select("x", *more).toArrow()
+    x = table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), len(inputs.slots))
     return Sample(inputs, x, {c: table[c].to_numpy(zero_copy_only=False) for c in more})
 
 
@@ -222,31 +222,59 @@ def head_gradients(w: list[np.ndarray], x: np.ndarray, y: np.ndarray, arm: np.nd
     return [x.T @ da, da.sum(axis=0), a.T @ db, db.sum(axis=0), b.T @ out, out.sum(axis=0)]
 
 
-def fit_two_heads(x: np.ndarray, y: np.ndarray, arm: np.ndarray, scaling: Scaling, settings: C.NetworkSettings, seed: int) -> TwoHeads:
-    """AdamW on minibatches with dropout; keeps the epoch with the least loss on a held-back share."""
-    rng = np.random.default_rng(seed)
-    x, k = (x - scaling.mean) / scaling.scale, settings.hidden
-    w = [rng.normal(0, np.sqrt(2 / max(a, 1)), (a, b)) if a else np.zeros(b) for a, b in ((x.shape[1], k), (0, k), (k, k), (0, k), (k, 2), (0, 2))]
-    back = rng.random(len(y)) < settings.validation_share
-    weight = np.where(y == 1, max(1.0, (len(y) - y.sum()) / max(y.sum(), 1)), 1.0)
-    first, second, best, kept, idle, t = [np.zeros_like(v) for v in w], [np.zeros_like(v) for v in w], np.inf, w, 0, 0
-    for _ in range(settings.epochs):
-        order = rng.permutation(np.flatnonzero(~back))
+@dataclass
+class Training:
+    """The network's weights with the running means of their slopes and squared slopes (AdamW)."""
+
+    weights: list[np.ndarray]
+    first: list[np.ndarray]
+    second: list[np.ndarray]
+    steps: int = 0
+
+    @staticmethod
+    def start(inputs: int, hidden: int, rng: np.random.Generator) -> "Training":
+        sizes = ((inputs, hidden), (0, hidden), (hidden, hidden), (0, hidden), (hidden, 2), (0, 2))
+        weights = [rng.normal(0, np.sqrt(2 / max(a, 1)), (a, b)) if a else np.zeros(b) for a, b in sizes]
+        return Training(weights, [np.zeros_like(v) for v in weights], [np.zeros_like(v) for v in weights])
+
+    def epoch(self, x: np.ndarray, y: np.ndarray, arm: np.ndarray, weight: np.ndarray, settings: C.NetworkSettings, rng: np.random.Generator) -> None:
+        """Go through the rows once in minibatches of random order, with dropout."""
+        order = rng.permutation(len(y))
         for at in range(0, len(order), settings.batch_size):
             rows = order[at : at + settings.batch_size]
-            drop = [(rng.random((len(rows), k)) >= settings.dropout) / (1 - settings.dropout) for _ in range(2)]
-            slopes = head_gradients(w, x[rows], y[rows], arm[rows], weight[rows], drop)
-            norm = np.sqrt(sum((s * s).sum() for s in slopes))
-            shrink, t = min(1.0, settings.max_grad_norm / (norm + 1e-12)), t + 1
+            drop = [(rng.random((len(rows), settings.hidden)) >= settings.dropout) / (1 - settings.dropout) for _ in range(2)]
+            slopes = head_gradients(self.weights, x[rows], y[rows], arm[rows], weight[rows], drop)
+            shrink = min(1.0, settings.max_grad_norm / (np.sqrt(sum((s * s).sum() for s in slopes)) + 1e-12))
+            self.steps += 1
             for i, s in enumerate(slopes):
-                first[i] = 0.9 * first[i] + 0.1 * s * shrink
-                second[i] = 0.999 * second[i] + 0.001 * (s * shrink) ** 2
-                step = first[i] / (1 - 0.9**t) / (np.sqrt(second[i] / (1 - 0.999**t)) + 1e-8)
-                w[i] = w[i] - settings.learning_rate * (step + settings.weight_decay * w[i])
-        z = _forward(w, x[back], None)[-1][np.arange(back.sum()), arm[back]]
-        loss = float((weight[back] * np.logaddexp(0, np.where(y[back] == 1, -z, z))).mean()) if back.any() else 0.0
+                self.first[i] = 0.9 * self.first[i] + 0.1 * s * shrink
+                self.second[i] = 0.999 * self.second[i] + 0.001 * (s * shrink) ** 2
+                step = self.first[i] / (1 - 0.9**self.steps) / (np.sqrt(self.second[i] / (1 - 0.999**self.steps)) + 1e-8)
+                self.weights[i] = self.weights[i] - settings.learning_rate * (step + settings.weight_decay * self.weights[i])
+
+
+def network_losses(w: list[np.ndarray], x: np.ndarray, y: np.ndarray, arm: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each member's weighted log loss at the head of its own arm."""
+    z = _forward(w, x, None)[-1][np.arange(len(y)), arm]
+    return weight * np.logaddexp(0, np.where(y == 1, -z, z))
+
+
+def fit_two_heads(x: np.ndarray, y: np.ndarray, arm: np.ndarray, scaling: Scaling, settings: C.NetworkSettings, seed: int) -> TwoHeads:
+    """Train on all but a validation share of each arm and outcome; keep the epoch with the least loss there."""
+    rng = np.random.default_rng(seed)
+    x, back = (x - scaling.mean) / scaling.scale, np.zeros(len(y), bool)
+    for stratum in np.unique(2 * y + arm):
+        rows = rng.permutation(np.flatnonzero(2 * y + arm == stratum))
+        back[rows[: round(settings.validation_share * len(rows))]] = True
+    fitted = ~back
+    weight = np.where(y == 1, (fitted & (y == 0)).sum() / max((fitted & (y == 1)).sum(), 1), 1.0)
+    state, best, idle = Training.start(x.shape[1], settings.hidden, rng), np.inf, 0
+    kept = state.weights
+    for _ in range(settings.epochs):
+        state.epoch(x[fitted], y[fitted], arm[fitted], weight[fitted], settings, rng)
+        loss = network_losses(state.weights, x[back], y[back], arm[back], weight[back]).mean() if back.any() else 0.0
         if loss < best:
-            best, kept, idle = loss, list(w), 0
+            best, kept, idle = loss, list(state.weights), 0
         elif (idle := idle + 1) >= settings.patience:
             break
     return TwoHeads(scaling, kept)
@@ -270,10 +298,10 @@ def run_each(spark: SparkSession, work: Callable[[object, object], object], shar
     return [pickle.loads(r.result) for r in sorted(rows, key=lambda r: r.job)]
 
 
-def predict(inputs: Inputs, models: dict[int, list[tuple[np.ndarray, object]]], group: Column) -> Column:
-    """All outputs, one after the other, of the models of each row's group.
+def predict(vector: Column, models: dict[int, list[tuple[np.ndarray, object]]], group: Column) -> Column:
+    """All outputs, one after the other, of the models of each row's group for an array of all inputs.
 
-    A model comes with the places of its inputs in the vector; one with two heads gives two.
+    A model comes with the places of its inputs in the array; one with two heads gives two.
     """
 
     @F.arrow_udf("array<double>")
@@ -288,4 +316,4 @@ def predict(inputs: Inputs, models: dict[int, list[tuple[np.ndarray, object]]],
             out[rows] = found
         return pa.array([] if out is None else list(out), pa.list_(pa.float64()))
 
-    return apply(inputs.vector(), group.cast("int"))
+    return apply(vector, group.cast("int"))

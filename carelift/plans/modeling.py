@@ -22,6 +22,8 @@ from ..operators import sizing as S
 from ..operators import splits as SP
 from ..operators import titles as TT
 from ..operators.ranking import global_rank
+from ..operators.sampled_fits import read_inputs
+from ..operators.shared_trunk import fit_shared_trunk
 from ..session import cut_lineage, scratch_path
 from ..sources.sinks import write_ranked_csv
 from ..sources.results import Results
@@ -144,6 +146,17 @@ def two_head_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_learner(spark, data_dir, ALL_LEARNERS[2])
 
 
+def two_head_network_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's losses after each epoch, beside that of a model without skill; the kept epoch is marked."""
+    study = Study(spark, data_dir)
+    mf, _ = study.top()
+    train = mf.df.where("split_name = 'train'")
+    inputs = read_inputs(train, mf.numeric, mf.categorical)
+    fitted = fit_shared_trunk(train.select(KEY, *L.LABELS, inputs.vector().alias("x")), inputs, seed=study.seed)
+    rows = [(i + 1, *losses, fitted.no_skill, i == fitted.best) for i, losses in enumerate(fitted.losses)]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, valid_loss double, no_skill_loss double, kept boolean")
+
+
 def oof_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-fitted, class-balanced logistic propensity of outreach for every training member."""
     return Study(spark, data_dir).propensity()

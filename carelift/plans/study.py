@@ -60,13 +60,18 @@ class Study:
     def inputs(self) -> Inputs:
         return read_inputs(self.members, self.frame.numeric, self.frame.categorical)
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """Every member's labels and parts, with all model inputs as one array ``x``."""
+        return self.results.get(lambda: self.members.select(KEY, *L.LABELS, *PARTS, self.inputs.vector().alias("x")), "vectors")
+
     @property
     def holdout(self) -> DataFrame:
         return self.members.where("split_name = 'holdout'")
 
     @cached_property
     def sample(self) -> Sample:
-        return draw_sample(self.members, self.inputs, [*L.LABELS, *PARTS])
+        return draw_sample(self.vectors, self.inputs, [*L.LABELS, *PARTS])
 
     def classifier(self, name: str = "churn") -> I.Classifier:
         return I.fit_classifiers(self.spark, self.sample, {name: I.BASE_MODELS[name]}, seed=self.seed)[name]
@@ -106,7 +111,7 @@ class Study:
         def make() -> DataFrame:
             frame, used = self.top(k)
             sample = self.sample if any(not s.name.startswith("A_") for s in specs) else None
-            return L.cross_fit(self.members, self.inputs, sample, {k: frame.features}, specs, seed=seed).withColumn("n_used", F.lit(used))
+            return L.cross_fit(self.vectors, self.inputs, sample, {k: frame.features}, specs, seed=seed).withColumn("n_used", F.lit(used))
         if self.given_ranking is not None:
             return cut_lineage(make())
         return self.results.get(make, "predictions", k, tuple(specs), seed)

@@ -46,7 +46,8 @@ def test_both_arms_match_the_exact_solution(spark, members):
 
 def test_scaling_leaves_out_the_held_fold(spark):
     rows = spark.createDataFrame([(i, i % 3, float(i * i), 5.0, "x") for i in range(30)], "member_id long, fold int, a double, still double, plan string")
-    found = scalings(rows, read_inputs(rows, ("a", "still"), ("plan",)), "fold")
+    inputs = read_inputs(rows, ("a", "still"), ("plan",))
+    found = scalings(rows.select("fold", inputs.vector().alias("x")), inputs, "fold")
     for held, s in found.items():
         a = np.array([i * i for i in range(30) if i % 3 != held])
         assert s.mean == pytest.approx([a.mean(), 5, 0]) and s.scale == pytest.approx([a.std(), 1, 1])
