@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -97,32 +97,30 @@ def title_ratios(members: DataFrame, web: DataFrame) -> DataFrame:
     return counts.select("member_id", "title", (F.col("visits") / total.cast("double")).alias("title_ratio"))
 
 
-def concentration_per_member(counts: DataFrame, vocab_size: int) -> DataFrame:
-    """Entropy, normalised entropy, top-1/top-3 shares and Gini from long counts.
+def _concentration(c: Column, vocab_size: int) -> list[Column]:
+    """Entropy, normalised entropy, top-1/top-3 shares and Gini from an ascending array of counts.
 
-    ``counts`` must be restricted to vocabulary titles. Zero counts are implicit:
-    with m non-zero titles out of V, the i-th smallest non-zero count has rank
-    V - m + i among all V ascending counts.
+    Zero counts are implicit: with m non-zero titles out of V, the i-th smallest non-zero count
+    has rank V - m + i among all V ascending counts.
     """
     V = float(vocab_size)
-    per = counts.groupBy("member_id").agg(F.sort_array(F.collect_list(F.col("visits").cast("double"))).alias("c"))
-    T = F.aggregate("c", F.lit(0.0), lambda acc, x: acc + x)
-    m = F.size("c")
-    entropy = -F.aggregate("c", F.lit(0.0), lambda acc, x: acc + (x / T) * F.log(x / T))
-    top1 = F.element_at("c", -1) / T
-    top3 = F.aggregate(F.slice(F.reverse("c"), 1, 3), F.lit(0.0), lambda acc, x: acc + x) / T
+    T = F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x)
+    m = F.size(c)
+    entropy = -F.aggregate(c, F.lit(0.0), lambda acc, x: acc + (x / T) * F.log(x / T))
+    top1 = F.element_at(c, -1) / T
+    top3 = F.aggregate(F.slice(F.reverse(c), 1, 3), F.lit(0.0), lambda acc, x: acc + x) / T
     ranked_sum = F.aggregate(
-        F.transform("c", lambda x, i: (F.lit(V) - m + i + 1) * x), F.lit(0.0), lambda acc, x: acc + x)
+        F.transform(c, lambda x, i: (F.lit(V) - m + i + 1) * x), F.lit(0.0), lambda acc, x: acc + x)
     gini = F.lit(2.0) * ranked_sum / (F.lit(V) * T) - F.lit((V + 1.0) / V if V > 0 else 0.0)
     ent_norm = entropy / F.lit(math.log(V)) if V > 1 else F.lit(0.0)
-    return per.select(
-        "member_id",
-        (entropy + F.lit(0.0)).alias("web_title_entropy"),
-        (ent_norm + F.lit(0.0)).alias("web_title_entropy_norm"),
-        top1.alias("web_title_top1_share"),
-        (top3 if V >= 3 else top1).alias("web_title_top3_share"),
-        gini.alias("web_title_gini"),
-    )
+    values = (entropy + F.lit(0.0), ent_norm + F.lit(0.0), top1, top3 if V >= 3 else top1, gini)
+    return [value.alias(name) for value, name in zip(values, CONCENTRATION_COLUMNS)]
+
+
+def concentration_per_member(counts: DataFrame, vocab_size: int) -> DataFrame:
+    """How concentrated each member's visits are. ``counts`` must be restricted to vocabulary titles."""
+    per = counts.groupBy("member_id").agg(F.sort_array(F.collect_list(F.col("visits").cast("double"))).alias("c"))
+    return per.select("member_id", *_concentration(F.col("c"), vocab_size))
 
 
 CONCENTRATION_COLUMNS = ("web_title_entropy", "web_title_entropy_norm", "web_title_top1_share",
@@ -136,21 +134,29 @@ def title_concentration(members: DataFrame, web: DataFrame) -> DataFrame:
         "member_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CONCENTRATION_COLUMNS])
 
 
-def title_pivot(counts: DataFrame, vocab: TitleVocabulary, ratios: bool = False) -> DataFrame:
-    """Wide per-member title counts (or shares), one column per title or group of titles.
+def title_vectors(counts: DataFrame, vocab: TitleVocabulary) -> DataFrame:
+    """One row per member: ``titles``, the counts of all titles in the vocabulary's order, and the concentration columns.
 
-    The pivot runs on the vocabulary index, so titles with any characters are safe. ``counts``
-    has the ``idx`` of each title. If titles share columns, the map column ``web_title_counts``
-    holds each title's own count (or share) besides.
+    ``counts`` has the ``idx`` of each title. Titles may share a place; the map
+    ``web_title_counts`` then holds each title's own count besides.
     """
-    wide = counts.groupBy("member_id").pivot("idx", list(range(len(vocab.slugs)))).agg(F.sum("visits"))
-    if not vocab.exact:
-        wide = wide.join(counts.groupBy("member_id").agg(F.map_from_entries(F.collect_list(F.struct("title", "visits"))).alias("__own")), "member_id")
-    values = [F.coalesce(F.col(f"`{i}`"), F.lit(0)) for i in range(len(vocab.slugs))]
-    total = F.aggregate(F.array(*values), F.lit(0).cast("long"), lambda s, v: s + v).cast("double") if values else F.lit(0.0)
-    share = (lambda v: v / F.col("__total")) if ratios else (lambda v: v)
-    prefix = C.TITLE_RATIO_PREFIX if ratios else C.TITLE_COUNT_PREFIX
-    own = [] if vocab.exact else [F.transform_values("__own", lambda _, v: share(v)).alias("web_title_counts")]
-    if ratios:
-        wide = wide.withColumn("__total", total)
-    return wide.select("member_id", *[share(v).alias(name) for v, name in zip(values, vocab.columns(prefix))], *own)
+    entry = F.struct(F.col("visits").cast("double").alias("visits"), "idx", "title")
+    per = counts.groupBy("member_id").agg(F.sort_array(F.collect_list(entry)).alias("own"), F.sum("visits").alias("total_title_visits"))
+    if vocab.exact:
+        at = F.map_from_entries(F.transform("own", lambda x: F.struct(x["idx"], x["visits"])))
+    else:
+        places = F.array_distinct(F.transform("own", lambda x: x["idx"]))
+        at = F.map_from_arrays(places, F.transform(places, lambda i: F.aggregate(F.filter("own", lambda x: x["idx"] == i), F.lit(0.0), lambda s, x: s + x["visits"])))
+    own = [] if vocab.exact else [F.map_from_entries(F.transform("own", lambda x: F.struct(x["title"], x["visits"].cast("long")))).alias("web_title_counts")]
+    places = F.sequence(F.lit(0), F.lit(len(vocab.slugs) - 1)) if vocab.slugs else F.array().cast("array<int>")
+    per = per.select("member_id", "total_title_visits", "own", at.alias("at"))
+    return per.select("member_id", "total_title_visits", F.transform(places, lambda i: F.coalesce(F.try_element_at("at", i), F.lit(0.0))).alias("titles"), *own,
+                      *_concentration(F.transform("own", lambda x: x["visits"]), vocab.size))
+
+
+def title_columns(vocab: TitleVocabulary, ratios: bool = False) -> list[Column]:
+    """One column for each place of ``titles``, 0 without any visit: counts, or shares of all the member's visits."""
+    share = lambda v: F.coalesce(v / F.col("total_title_visits") if ratios else v.cast("long"), F.lit(0.0 if ratios else 0))
+    columns = [share(F.get("titles", F.lit(i))).alias(name) for i, name in enumerate(vocab.columns(C.TITLE_RATIO_PREFIX if ratios else C.TITLE_COUNT_PREFIX))]
+    own = F.transform_values("web_title_counts", lambda _, v: v / F.col("total_title_visits")).alias("web_title_counts") if ratios else F.col("web_title_counts")
+    return columns if vocab.exact else [*columns, own]

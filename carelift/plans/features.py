@@ -92,22 +92,10 @@ def build_member_features(cohort: Cohort, mode: str = "counts+conc", vocab: TT.T
     vocab = vocab or TT.fit_title_vocabulary(visits)
     # Titles outside the vocabulary count only in totals.
     counts = visits.join(members.select("member_id"), "member_id", "left_semi").join(vocab.table, "title")
-    wide = TT.title_pivot(counts, vocab, ratios=(mode == "ratios"))
-    title_cols = [c for c in wide.columns if c != "member_id"]
-    blocks = [wide]
-    if mode == "counts+conc":
-        blocks.append(TT.concentration_per_member(counts, vocab.size))
-    out = base
-    for b in blocks:
-        out = out.join(b, "member_id", "left")
-    conc = list(TT.CONCENTRATION_COLUMNS) if mode == "counts+conc" else []
-    title_type = "double" if mode == "ratios" else "long"
-    fill_titles = [F.col(c) if c == "web_title_counts" else F.coalesce(F.col(c), F.lit(0)).cast(title_type).alias(c) for c in title_cols]
-    fill_conc = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in conc]
-    head_names = base.columns[:len(columns)]
-    tail_names = base.columns[len(columns):]
-    return out.select(*[F.col(f"`{c}`") for c in head_names], *fill_titles, *fill_conc,
-                      *[F.col(f"`{c}`") for c in tail_names])
+    ratios, conc = mode == "ratios", TT.CONCENTRATION_COLUMNS if mode == "counts+conc" else ()
+    out = base.join(TT.title_vectors(counts, vocab), "member_id", "left")
+    return out.select(*[F.col(f"`{c}`") for c in base.columns[:len(columns)]], *TT.title_columns(vocab, ratios),
+                      *[F.coalesce(c, F.lit(0.0)).alias(c) for c in conc], *[F.col(f"`{c}`") for c in base.columns[len(columns):]])
 
 
 def _training(spark: SparkSession, data_dir: str) -> Cohort:

@@ -7,7 +7,7 @@ def _wide(spark, rows, max_columns, ratios=False):
     web = spark.createDataFrame(rows, "member_id long, title string")
     visits = T.title_visits(web)
     vocab = T.fit_title_vocabulary(visits, max_columns)
-    return vocab, T.title_pivot(visits.join(vocab.table, "title"), vocab, ratios)
+    return vocab, T.title_vectors(visits.join(vocab.table, "title"), vocab).select("member_id", *T.title_columns(vocab, ratios))
 
 
 def test_each_title_has_its_column(spark):
