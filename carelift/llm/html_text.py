@@ -63,6 +63,9 @@ MARKED_PAGES = 3
 #: A class with more than this share of its pages' text is no template with slots to fill, but what near copies of a page have in common.
 COPIED = 0.8
 
+#: Texts of templates, 8 bytes each, that are sent to every task at most; and groups of a host's pages beyond that.
+SENT, SHARES = 1_000_000, 32
+
 
 def _words(rest: str) -> list[str]:
     return [w for _, value in ATTRIBUTE.findall(rest) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()) if w]
@@ -210,7 +213,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def fill(html: pa.Array, fixed: pa.Array) -> pa.Array:
         return pa.array([fill_text(page or "", set(texts or ())) for page, texts in zip(html.to_pylist(), fixed.to_pylist())], pa.string())
 
-    # As a table of its own, the templates' side leaves Spark free to split a host with very many pages over tasks.
-    templates = cut_lineage(deduce_templates(pages))
-    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(templates, "host", "left")
+    rows = join_templates(pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")), cut_lineage(deduce_templates(pages)))
     return rows.select("page_id", "url", fill("html", "fixed").alias("text"))
+
+
+def join_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add ``fixed`` to the pages of each host.
+
+    Up to ``SENT`` texts, the templates go to every task and no page is moved. Beyond that, every
+    host's pages are dealt over ``SHARES`` groups, each with its own copy of the template.
+    """
+    if (templates.agg(F.sum(F.size("fixed"))).first()[0] or 0) <= SENT:
+        return pages.join(F.broadcast(templates), "host", "left")
+    share = F.pmod(F.xxhash64("html"), F.lit(SHARES)).cast("int")
+    copies = templates.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return pages.withColumn("share", share).join(copies, ["host", "share"], "left").drop("share")

@@ -264,3 +264,12 @@ def test_template_texts_inside_a_marked_article_go(spark):
     rows = [("a.com", page.format(*x, "<div class=box>Read it in our app</div>" if i < 4 else "")) for i, x in enumerate(own)]
     shared = [("b.com", f"<article><p>{x}</p><p>A common saying.</p></article>") for _, x in own[:2]]
     assert article_texts(spark, rows + shared) == ["\n".join(x) for x in own] + [f"{x}\nA common saying." for _, x in own[:2]]
+
+
+def test_large_templates_reach_every_page_of_a_host(spark, monkeypatch):
+    page = "<body><div>Home of all news</div><div>{}</div><p>Write to us</p></body>"
+    own = [" ".join(words(seed, 30)) for seed in range(70, 90)]
+    rows = [("a.com", page.format(x)) for x in own] + [("b.com", f"<p>{own[0]}</p>"), (None, f"<p>{own[1]}</p>")]
+    sent = article_texts(spark, rows)
+    monkeypatch.setattr(html_text, "SENT", -1)
+    assert article_texts(spark, rows) == sent == [*own, own[0], own[1]]
