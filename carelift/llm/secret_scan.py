@@ -1,4 +1,4 @@
-"""Secret scanning: fixed patterns, and character models that tell random strings from words."""
+"""Secret scanning: fixed patterns, and character models that tell random strings from ordinary identifiers."""
 
 from __future__ import annotations
 
@@ -49,17 +49,18 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
 
 
 def _samples(texts: DataFrame) -> DataFrame:
-    """Labelled strings: long plain words of the corpus, and as many random ones in hex and base 64.
+    """Labelled strings: ordinary identifiers from long plain words of the corpus, and random ones in hex and base 64.
 
+    Identifiers are the word itself and its parts put together as programs and addresses do it.
     The random strings are digests of the words, so reruns train the same model.
     """
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{11,}\b"), F.lit(0)))).alias("word"))
+    parts = [F.lower(F.substring("word", 1, 4)), F.substring("word", 5, 4), F.expr("substring(word, 9)")]
+    snake = F.concat_ws("_", *parts)
+    ordinary = [F.col("word"), snake, F.upper(snake), F.concat_ws("-", *parts), F.concat_ws("/", *parts), F.concat(parts[0], *map(F.initcap, parts[1:]))]
     digest = F.sha2("word", 256)
-    both = F.array(
-        F.struct(F.col("word").alias("text"), F.lit(False).alias("wanted")),
-        F.struct(F.substring(digest, 1, 24).alias("text"), F.lit(True).alias("wanted")),
-        F.struct(F.substring(F.base64(F.unhex(digest)), 1, 24).alias("text"), F.lit(True).alias("wanted")),
-    )
+    random = [F.substring(digest, 1, 24), F.substring(F.base64(F.unhex(digest)), 1, 24)]
+    both = F.array(*[F.struct(text.alias("text"), F.lit(wanted).alias("wanted")) for wanted, group in ((False, ordinary), (True, random)) for text in group])
     return words.select(F.inline(both)).select(_shape(F.col("text")).alias("text"), "wanted")
 
 
@@ -67,7 +68,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Return ``doc_id`` and ``found``: an array of (start, kind_no, end, value) in text order.
 
     The fixed patterns give the kinds assign, access and hex. Any other string of 20 or more
-    characters whose log-likelihood as a random string beats that as a word by
+    characters whose log-likelihood as a random string beats that as an identifier by
     ``MIN_LOG_ODDS`` is a span of kind random, unless it overlaps one of the fixed kinds.
     Null and empty texts have no spans; each row is scanned by itself, repeated rows alike;
     other columns are left out.

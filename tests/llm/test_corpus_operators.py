@@ -210,6 +210,16 @@ def test_secret_spans_by_hand(spark):
     assert [got[100 + i] for i in range(6)] == ["assign:3:18", "", "access:0:20", "hex:0:24", "random:4:28", ""] and got[5] == got[1] == "" == "".join(got[i] for i, _ in plain)
 
 
+def test_ordinary_identifiers_are_no_secrets(spark):
+    # All keys here are made up for the test.
+    plain = ["stoneRiverCloudLampsGreenWalk", "house_wind_salted_north_value", "com-river-paper-lamping-stones", "under/seven/walking/clouds/house", "RIVER_STONES_WINDING_NORTH"]
+    keys = ["q7Zk2LmX9vTb4RwY8sHd3NcF", "Zx81kQmP0vLr5TnW7yBd2HsJ4", "9fGh3KlPqW8zXcVbN2mRtY6U"]
+    corpus = [(1000 + i, " ".join("".join(words(20 * i + k, 3)) for k in range(20))) for i in range(40)]
+    rows = [(i, f"see {t} here") for i, t in enumerate(plain + keys)] + corpus
+    got = {r.doc_id: len(r.found) for r in secret_scan.find_secrets(docs(spark, rows)).collect()}
+    assert [got[i] for i in range(8)] == [0] * 5 + [1] * 3
+
+
 def test_lines_of_many_documents_go(spark):
     rows = [(i, f"own {i}\n Shared LINE\t\n\n{'twice' if i < 2 else i}") for i in range(10)] + [r[:2] for r in ODD]
     got = {(r.doc.doc_id, r.doc.text): r for r in line_dedup.drop_shared_lines(docs(spark, rows)).collect()}
