@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
@@ -218,23 +218,44 @@ def learner_fits(spec: LearnerSpec, places: Sequence[int], held: tuple[str, obje
     return [Fit(tuple(map(int, places)), held, spec, arm, seed) for arm in arms]
 
 
-def t_learner(train: ModelFrame, target: DataFrame, spec: LearnerSpec, seed: int = C.SEED,
-              keep: Sequence[str] = (KEY,)) -> DataFrame:
-    """Fit churn models for both arms on ``train`` and predict p0, p1, tau for ``target`` rows."""
+@dataclass
+class ArmModels:
+    """Fitted churn models: one for each arm, or one network with a head for each."""
+
+    inputs: Inputs
+    models: list
+
+    def predict(self, target: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
+        """Churn without and with contact, p0 and p1, and their difference tau."""
+        places = np.arange(len(self.inputs.slots))
+        scored = target.select(*keep, predict(self.inputs.vector(), {0: [(places, m) for m in self.models]}, F.lit(0)).alias("__p"))
+        return scored.select(*keep, F.col("__p")[0].alias("p0"), F.col("__p")[1].alias("p1"), (F.col("__p")[0] - F.col("__p")[1]).alias("tau"))
+
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """arm, input, mean, scale and weight of logistic models; the offset has no mean and scale."""
+        names = [*self.inputs.numeric, *(f"{name}={value}" for name, value in self.inputs.categories)]
+        rows = [(arm, name, float(m), float(s), float(w)) for arm, model in enumerate(self.models) for name, m, s, w in zip(names, model.scaling.mean, model.scaling.scale, model.weights)]
+        return spark.createDataFrame([*rows, *((arm, "offset", None, None, float(m.offset)) for arm, m in enumerate(self.models))], "arm int, input string, mean double, scale double, weight double")
+
+
+def fit_arms(train: ModelFrame, spec: LearnerSpec, seed: int = C.SEED) -> ArmModels:
+    """Fit churn models for both arms on ``train``."""
     inputs = read_inputs(train.df, train.numeric, train.categorical)
     places = np.arange(len(inputs.slots))
     vectors = cut_lineage(train.df.select(KEY, *LABELS, inputs.vector().alias("x")))
     if spec.name.startswith("A_"):
         scaling = scalings(vectors, inputs)[None]
         arm = lambda a: lambda: fit_logistic(vectors.where(F.col("outreach") == a), "churn", places, scaling, spec.logistic)
-        models = side_by_side(vectors.sparkSession, [arm(0), arm(1)])
-    elif spec.name.startswith("C_"):
-        models = [fit_shared_trunk(vectors, inputs, spec.network, seed).model]
-    else:
-        models = run_each(vectors.sparkSession, fit_one, draw_sample(vectors, inputs, LABELS), learner_fits(spec, places, None, seed))
-    both = predict(inputs.vector(), {0: [(places, m) for m in models]}, F.lit(0))
-    scored = target.select(*keep, both.alias("__p"))
-    return scored.select(*keep, F.col("__p")[0].alias("p0"), F.col("__p")[1].alias("p1"), (F.col("__p")[0] - F.col("__p")[1]).alias("tau"))
+        return ArmModels(inputs, side_by_side(vectors.sparkSession, [arm(0), arm(1)]))
+    if spec.name.startswith("C_"):
+        return ArmModels(inputs, [fit_shared_trunk(vectors, inputs, spec.network, seed).model])
+    return ArmModels(inputs, run_each(vectors.sparkSession, fit_one, draw_sample(vectors, inputs, LABELS), learner_fits(spec, places, None, seed)))
+
+
+def t_learner(train: ModelFrame, target: DataFrame, spec: LearnerSpec, seed: int = C.SEED,
+              keep: Sequence[str] = (KEY,)) -> DataFrame:
+    """Fit churn models for both arms on ``train`` and predict p0, p1, tau for ``target`` rows."""
+    return fit_arms(train, spec, seed).predict(target, keep)
 
 
 def cross_fit(vectors: DataFrame, inputs: Inputs, sample: Sample | None, chosen: dict[int, Sequence[str]], specs: Sequence[LearnerSpec],

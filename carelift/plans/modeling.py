@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..functions.hashing import unit_hash
 from ..operators import importance as I
 from ..operators import learners as L
 from ..operators import metrics as M
@@ -316,7 +317,11 @@ def score_population(spark: SparkSession, data_dir: str, alpha: float = C.FINAL_
 
 def score_rows(mf: L.ModelFrame, aligned: DataFrame, alpha: float = C.FINAL_ALPHA) -> DataFrame:
     """Scores of aligned members by models of all training members."""
-    preds = L.t_learner(mf, aligned, ALL_LEARNERS[0])
+    return risk_weighted(L.t_learner(mf, aligned, ALL_LEARNERS[0]), alpha)
+
+
+def risk_weighted(preds: DataFrame, alpha: float = C.FINAL_ALPHA) -> DataFrame:
+    """Add ``score``: the predicted uplift times a power of the risk, floored at zero."""
     p0 = clip_p(F.col("p0"))
     p1 = clip_p(F.col("p1"))
     tau = p0 - p1
@@ -363,14 +368,38 @@ def winner_target_list(spark: SparkSession, data_dir: str, out_dir: str | None =
 VALIDATED_SHARES = (0.1, 0.2, 0.3, 0.4, 0.5, 1.0)
 
 
+def _later_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``member_id, outreach, churn`` after the scoring run, without members of the training cohort."""
+    outcomes = read_raw(spark, data_dir, "test_outcomes").select(KEY, "outreach", "churn")
+    return outcomes.join(read_training_table(spark, data_dir, "churn_labels").select(KEY), KEY, "left_anti")
+
+
 def outcome_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn prevented among the best-scored members, beside random targeting, by outcomes that came in later.
 
     Contact was by lot, so each arm had even odds. Members of the training cohort don't count.
     """
-    outcomes = read_raw(spark, data_dir, "test_outcomes").select(KEY, F.col("outreach").alias("t"), F.col("churn").alias("y"), F.lit(0.5).alias("e"))
-    fresh = outcomes.join(read_training_table(spark, data_dir, "churn_labels").select(KEY), KEY, "left_anti")
-    return validate_scores(score_population(spark, data_dir).select(KEY, "score").join(fresh, KEY))
+    outcomes = _later_outcomes(spark, data_dir).select(KEY, F.col("outreach").alias("t"), F.col("churn").alias("y"), F.lit(0.5).alias("e"))
+    return validate_scores(score_population(spark, data_dir).select(KEY, "score").join(outcomes, KEY))
+
+
+def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring models retrained with half of the members whose outcomes came in, against the old ones on the other half.
+
+    The retrained models' coefficients are stored for later scoring runs.
+    """
+    mf, aligned, _ = scoring_frames(spark, data_dir)
+    fresh = aligned.join(_later_outcomes(spark, data_dir), KEY).withColumn("joins", unit_hash("n", KEY) < 0.5)
+    columns = [KEY, *L.LABELS, *[f"`{c}`" for c in mf.features]]
+    more = L.ModelFrame(mf.df.select(*columns).union(fresh.where("joins").select(*columns)), mf.numeric, mf.categorical)
+    models = L.fit_arms(more, ALL_LEARNERS[0])
+    _everything(spark, data_dir).get(lambda: models.coefficients(spark), "retrained-models")
+    test = fresh.where("not joins")
+    scores = score_population(spark, data_dir).select(KEY, F.lit("old").alias("model"), "score")
+    scores = scores.union(risk_weighted(models.predict(test)).select(KEY, F.lit("retrained"), "score"))
+    rows = scores.join(test.select(KEY, F.col("outreach").alias("t"), F.col("churn").alias("y"), F.lit(0.5).alias("e")), KEY)
+    report = P.uplift_report(cut_lineage(rows), "score", "t", "y", "e", ["model"], VALIDATED_SHARES)
+    return report.select("model", F.col("k_pct").cast("int").alias("k_pct"), F.col("n").cast("long").alias("n"), "uplift", "saved")
 
 
 def validate_scores(scored: DataFrame) -> DataFrame:

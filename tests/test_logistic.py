@@ -36,12 +36,16 @@ def test_both_arms_match_the_exact_solution(spark, members):
     rows = spark.createDataFrame([(i, int(c), int(a), float(v[0]), float(v[1]), str(p)) for i, (c, a, v, p) in enumerate(zip(churn, arm, x, plan))],
                                  "member_id long, churn int, outreach int, visits double, flag double, plan_type string")
     frame = L.ModelFrame(rows, ("visits", "flag"), ("plan_type",))
-    got = {r.member_id: (r.p0, r.p1) for r in L.t_learner(frame, rows, L.LearnerSpec("A_logreg_tlearner")).collect()}
+    models = L.fit_arms(frame, L.LearnerSpec("A_logreg_tlearner"))
+    got = {r.member_id: (r.p0, r.p1) for r in models.predict(rows).collect()}
+    stored = [r for r in models.coefficients(spark).collect() if r.arm == 1]
+    assert [r.input for r in stored] == ["visits", "flag", "plan_type=NA", "plan_type=basic", "plan_type=gold", "offset"]
     full = np.column_stack(((x - x.mean(axis=0)) / x.std(axis=0), *[plan == v for v in ("NA", "basic", "gold")]))
     for a in (0, 1):
         b = exact(full[arm == a], churn[arm == a], C.OUTCOME_LOGISTIC)
         want = 1 / (1 + np.exp(-full @ b[:-1] - b[-1]))
         assert max(abs(got[i][a] - want[i]) for i in got) < 1e-4
+    assert [r.weight for r in stored] == pytest.approx(b, abs=1e-3)
 
 
 def test_scaling_leaves_out_the_held_fold(spark):
