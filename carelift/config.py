@@ -136,9 +136,9 @@ class LogisticSettings:
     """L2 logistic regression as ``C`` times the weighted log loss plus half the squared norm."""
 
     C: float = 1.0
-    max_iter: int = 4000
+    max_iter: int = 100
     balanced: bool = True
-    tol: float = 1e-7
+    tol: float = 1e-6
 
 
 @dataclass(frozen=True)
@@ -170,8 +170,8 @@ class NetworkSettings:
     validation_share: float = 0.2
 
 
-PROPENSITY_LOGISTIC = LogisticSettings(C=1.0, max_iter=4000)
-OUTCOME_LOGISTIC = LogisticSettings(C=0.7, max_iter=5000)
+PROPENSITY_LOGISTIC = LogisticSettings(C=1.0)
+OUTCOME_LOGISTIC = LogisticSettings(C=0.7)
 ARM_BOOST = BoostSettings()
 CLASSIFIER_BOOST = BoostSettings(n_trees=3000, depth=6, learning_rate=0.03, subsample=1.0,
                                  feature_subset=1.0, l2=3.0, patience=200)

@@ -1,4 +1,7 @@
-"""Class-balanced L2 logistic regression over all members, by Spark ML.
+"""Class-balanced L2 logistic regression over all members, by Newton's method.
+
+Spark sums up slopes and curvatures over the members where they lie; the driver solves for the
+next weights, a handful of rounds for a model.
 
 Numeric inputs are z-scored with means and deviations of the rows that a model is fitted on;
 indicators of text values stay 0 or 1. A fitted model is a handful of numbers and scores members
@@ -7,13 +10,13 @@ in one pass with all others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -76,11 +79,39 @@ def fit_logistic(vectors: DataFrame, label: str, places: np.ndarray, scaling: Sc
     n0, n1 = n.get(0, 0), n.get(1, 0)
     if not n0 or not n1:
         return Linear(own, np.zeros(len(places)), float(np.log((n1 + 0.5) / (n0 + 0.5))))
-    weight = F.when(F.col(label) == 1, (n0 + n1) / (2 * n1)).otherwise((n0 + n1) / (2 * n0)) if settings.balanced else F.lit(1.0)
-    # Arrays of constants keep the plan, and the code that Spark compiles for it, the same for every model.
-    chosen = F.transform(F.lit(places.tolist()), lambda i: F.get("x", i))
-    scaled = F.zip_with(F.zip_with(chosen, F.lit(own.mean.tolist()), lambda x, m: x - m), F.lit(own.scale.tolist()), lambda x, s: x / s)
-    data = vectors.select(F.col(label).cast("double").alias("label"), weight.alias("weight"), array_to_vector(scaled).alias("features"))
-    # Spark ML divides the loss by the sum of weights, which is the number of rows.
-    model = LogisticRegression(weightCol="weight", regParam=1 / (settings.C * (n0 + n1)), standardization=False, maxIter=settings.max_iter, tol=settings.tol).fit(data)
-    return Linear(own, model.coefficients.toArray(), model.intercept)
+    w0, w1 = ((n0 + n1) / (2 * n0), (n0 + n1) / (2 * n1)) if settings.balanced else (1.0, 1.0)
+    data, size = vectors.select(F.col(label).cast("double").alias("y"), "x"), len(places) + 1
+    ridge = np.append(np.ones(len(places)), 0.0)
+
+    def sums(b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The penalised loss at ``b``, its slope and its curvature."""
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + size + size * size)
+            for batch in batches:
+                x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)[:, places]
+                z, y = np.column_stack(((x - own.mean) / own.scale, np.ones(len(x)))), batch["y"].to_numpy(zero_copy_only=False)
+                odds, weight = z @ b, np.where(y == 1, w1, w0)
+                p = sigmoid(odds)
+                total[0] += (weight * np.logaddexp(0, np.where(y == 1, -odds, odds))).sum()
+                total[1 : size + 1] += z.T @ (weight * (p - y))
+                total[size + 1 :] += ((z * (weight * p * (1 - p))[:, None]).T @ z).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+
+        table = data.mapInArrow(work, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+        total = np.zeros(1 + size + size * size)
+        total[table["place"].to_numpy()] = settings.C * table["value"].to_numpy()
+        return total[0] + (ridge * b * b).sum() / 2, total[1 : size + 1] + ridge * b, total[size + 1 :].reshape(size, size) + np.diag(ridge + 1e-9)
+
+    b = np.zeros(size)
+    loss, slope, curve = sums(b)
+    for _ in range(settings.max_iter):
+        step = np.linalg.solve(curve, slope)
+        found = sums(b - step)
+        while found[0] > loss + 1e-9 * abs(loss) and np.abs(step).max() > settings.tol:
+            step /= 4
+            found = sums(b - step)
+        b, (loss, slope, curve) = b - step, found
+        if np.abs(step).max() < settings.tol:
+            break
+    return Linear(own, b[:-1], float(b[-1]))
