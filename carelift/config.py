@@ -121,6 +121,9 @@ MODEL_NAMES = ("A_logreg_tlearner", "B_boost_tlearner", "C_mlp_twohead")
 RANDOM_SEED_OFFSET = 10000
 STABILITY_SEED_OFFSET = 777
 
+# Resamples of the members that tell how sure the grid's winner is.
+RESAMPLES = 200
+
 # Campaign economics.
 LIFETIME_VALUES = (50, 100, 150)
 CALL_COSTS = (2.0, 4.0, 6.0)

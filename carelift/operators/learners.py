@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from .. import config as C
 from ..session import cut_lineage
-from .logistic import fit_logistic, scalings, side_by_side
+from .logistic import Linear, fit_logistic, scalings, side_by_side
 from .sampled_fits import Inputs, Sample, draw_sample, fit_trees, fit_two_heads, predict, read_inputs, run_each
 from .shared_trunk import fit_shared_trunk
 
@@ -231,6 +233,27 @@ class ArmModels:
         scored = target.select(*keep, predict(self.inputs.vector(), {0: [(places, m) for m in self.models]}, F.lit(0)).alias("__p"))
         return scored.select(*keep, F.col("__p")[0].alias("p0"), F.col("__p")[1].alias("p1"), (F.col("__p")[0] - F.col("__p")[1]).alias("tau"))
 
+    def explain(self, target: DataFrame, everyone: DataFrame) -> DataFrame:
+        """Each target row's log odds of churn in parts, for logistic models: one row for every feature.
+
+        ``effect_p0`` and ``effect_p1`` are the feature's term in the model of either arm less the term's
+        mean over ``everyone``. The feature '(average)' holds what all rows share: offset and means.
+        """
+        slots, columns = self.inputs.slots, self.inputs.columns()
+        features = list(dict.fromkeys(slots))
+
+        def terms(model: Linear) -> list[Column]:
+            slopes = model.weights / model.scaling.scale
+            parts = [(column - float(mean)) * float(slope) for column, mean, slope in zip(columns, model.scaling.mean, slopes)]
+            return [reduce(add, [part for slot, part in zip(slots, parts) if slot == feature]) for feature in features]
+
+        arms = [terms(model) for model in self.models]
+        row = everyone.agg(*[F.coalesce(F.avg(term), F.lit(0.0)) for arm in arms for term in arm], F.count(F.lit(1))).first()
+        means = [row[: len(features)], row[len(features) : -1]]
+        rows = [F.struct(F.lit(name).alias("feature"), *[(arms[a][i] - means[a][i]).alias(f"effect_p{a}") for a in (0, 1)]) for i, name in enumerate(features)]
+        shared = [F.lit(float(model.offset + sum(mean))).alias(f"effect_p{a}") for a, (model, mean) in enumerate(zip(self.models, means))]
+        return target.select(KEY, F.inline(F.array(*rows, F.struct(F.lit("(average)").alias("feature"), *shared))))
+
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """arm, input, mean, scale and weight of logistic models; the offset has no mean and scale."""
         names = [*self.inputs.numeric, *(f"{name}={value}" for name, value in self.inputs.categories)]

@@ -93,8 +93,14 @@ def qini_curve(df: DataFrame, score: str = "score", t: str = "t", y: str = "y",
     per_bin = binned.groupBy(*g, "bin").agg(
         F.first("group_rows").alias("group_rows"),
         *[F.sum(c).alias(c) for c in ("__w0", "__w0y", "__w1", "__w1y")])
+    return curve_from_bins(per_bin, g, n_bins, min_weight)
+
+
+def curve_from_bins(per_bin: DataFrame, group_cols: Sequence[str] = (), n_bins: int = C.QINI_BINS, min_weight: float = C.MIN_ARM_WEIGHT) -> DataFrame:
+    """The Qini curve from the weight sums of each group's bins; bins without members may be absent."""
+    g = list(group_cols)
     groups = per_bin.groupBy(*g).agg(F.max("group_rows").alias("n_total"))
-    grid = groups.crossJoin(F.broadcast(df.sparkSession.range(n_bins + 1).select(F.col("id").cast("int").alias("bin"))))
+    grid = groups.crossJoin(F.broadcast(per_bin.sparkSession.range(n_bins + 1).select(F.col("id").cast("int").alias("bin"))))
     # grid and per_bin hold (groups x bins) rows: small by construction.
     full = grid.join(per_bin.drop("group_rows"), [*g, "bin"], "left")
     w = Window.partitionBy(*g).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -180,6 +180,15 @@ def grid_break_even_counts(spark: SparkSession, data_dir: str, grid: C.GridSetti
     return Grid(spark, data_dir, grid).break_even
 
 
+def grid_confidence(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
+    """How sure the grid's winner is: each configuration's AUQC, its range over resampled members, and its share of wins.
+
+    No model is fitted again: the resamples use the out-of-fold scores of the grid.
+    """
+    run = Grid(spark, data_dir, grid)
+    return run.rows.select("k", "model", "variant", "oof_auqc").join(run.confidence(), ["k", "model", "variant"])
+
+
 def policy_grid(spark: SparkSession, data_dir: str, grid: C.GridSettings = C.GridSettings()) -> DataFrame:
     """IPW Qini area and uplift at 10% and 30% for every (K, model, score variant), best first.
 
@@ -315,6 +324,15 @@ def score_population(spark: SparkSession, data_dir: str, alpha: float = C.FINAL_
     return _everything(spark, data_dir).get(make, "scores", alpha)
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each scoring member is predicted to leave without and with contact: every feature's part of the log odds.
+
+    A part is measured against the mean training member, whose log odds are in the rows '(average)'.
+    """
+    mf, aligned, _ = scoring_frames(spark, data_dir)
+    return L.fit_arms(mf, ALL_LEARNERS[0]).explain(aligned, mf.df)
+
+
 def score_rows(mf: L.ModelFrame, aligned: DataFrame, alpha: float = C.FINAL_ALPHA) -> DataFrame:
     """Scores of aligned members by models of all training members."""
     return risk_weighted(L.t_learner(mf, aligned, ALL_LEARNERS[0]), alpha)

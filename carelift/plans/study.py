@@ -16,6 +16,7 @@ from .. import config as C
 from ..operators import importance as I
 from ..operators import learners as L
 from ..operators import policy as P
+from ..operators import resampling as R
 from ..operators import splits as SP
 from ..operators.sampled_fits import Inputs, Sample, draw_sample, read_inputs
 from ..session import cut_lineage
@@ -188,6 +189,15 @@ class Grid:
             return rows.groupBy("k", "model", "variant", "k_ratio").agg(F.sum("above").alias("n"))
         return self.study.results.get(make, "grid-break-even", self.settings)
 
+    def confidence(self, resamples: int = C.RESAMPLES) -> DataFrame:
+        """Spread of each configuration's area over resampled members, and its share of first places."""
+        def make() -> DataFrame:
+            groups = ["k", "model", "variant"]
+            ranked = P.rank_members(self.variants, "score", "t", "y", "e", groups)
+            areas = R.resampled_areas(ranked, R.draw_members(self.study.members, resamples, self.settings.seed), groups)
+            return R.area_spread(areas, groups)
+        return self.study.results.get(make, "grid-confidence", self.settings, resamples)
+
     def scores(self, k: int, model: str, variant: str, seed: int | None = None) -> DataFrame:
         """One configuration's score over all training members, with t, y and e; ``seed`` refits its learner."""
         one = self.study.predictions(k, tuple(map(self.spec, self.settings.models))) if seed is None else self.study.predictions(k, (self.spec(model),), seed)

@@ -54,7 +54,7 @@ def _source_folder(path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def _log_stream(spark: SparkSession, path: str, channel: str, files_per_trigger: int | None) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, channel: str, files_per_trigger: int | None) -> DataFrame:
     folder, name = _source_folder(path)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if name:
@@ -98,8 +98,8 @@ def _upsert_batch(output: str):
 def start_activity_stream(spark: SparkSession, app_path: str, web_path: str, paths: StreamPaths,
                           available_now: bool = True, files_per_trigger: int | None = None):
     """Start the streaming query; with ``available_now`` it processes what exists and stops."""
-    events = _log_stream(spark, app_path, "app", files_per_trigger).unionByName(
-        _log_stream(spark, web_path, "web", files_per_trigger))
+    events = log_stream(spark, app_path, "app", files_per_trigger).unionByName(
+        log_stream(spark, web_path, "web", files_per_trigger))
     writer = (activity_aggregation(events).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(_upsert_batch(paths.output)))
     if available_now:

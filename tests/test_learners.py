@@ -1,5 +1,6 @@
 """Model frame, encoder and the logistic two-model learner on small rows built here."""
 
+import math
 import random
 
 import pytest
@@ -49,3 +50,16 @@ def test_t_learner_predicts_both_arms(frame):
     for r in out:
         assert 0 < r.p0 < 1 and 0 < r.p1 < 1
         assert r.tau == pytest.approx(r.p0 - r.p1)
+
+
+def test_explanations_add_up_to_the_log_odds(spark, frame):
+    models = L.fit_arms(frame, L.LearnerSpec("A_logreg_tlearner"))
+    # Made-up members, one with a plan that no training member has.
+    target = spark.createDataFrame([(1, 0.5, "basic", 1.0), (2, 0.5, "gold", 0.0), (3, -2.0, "NA", 0.0)], "member_id long, x double, plan_type string, flag double")
+    parts = {(r.member_id, r.feature): (r.effect_p0, r.effect_p1) for r in models.explain(target, frame.df).collect()}
+    assert len(parts) == 3 * 4 and parts[1, "x"] == parts[2, "x"] and len({parts[i, "(average)"] for i in (1, 2, 3)}) == 1
+    for r in models.predict(target).collect():
+        for arm, p in enumerate((r.p0, r.p1)):
+            assert sum(v[arm] for (member, _), v in parts.items() if member == r.member_id) == pytest.approx(math.log(p / (1 - p)))
+    own = models.explain(frame.df, frame.df).where("feature != '(average)'").groupBy("feature").agg(F.avg("effect_p0").alias("a"), F.avg("effect_p1").alias("b"))
+    assert all(abs(r.a) < 1e-9 and abs(r.b) < 1e-9 for r in own.collect())
