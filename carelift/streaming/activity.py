@@ -16,7 +16,6 @@ Nothing is dropped for lateness: there is no watermark, every row counts.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,22 +45,17 @@ def new_stream_paths(spark: SparkSession, name: str = "activity-stream") -> Stre
     return StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
-def _source_folder(path: str) -> tuple[str, str | None]:
-    """A file source watches a folder: a path ending in ``.parquet`` that is a single file
-    is watched as its folder filtered to that file name."""
-    if os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
-    return path, None
+def _as_pattern(path: str) -> str:
+    """A pattern that only ``path`` matches. A stream reads files and folders alike by patterns, but only folders by name."""
+    path = path.rstrip("/")
+    return path if set("*?[{") & set(path) else f"{path[:-1]}[{path[-1]}]"
 
 
 def log_stream(spark: SparkSession, path: str, channel: str, files_per_trigger: int | None) -> DataFrame:
-    folder, name = _source_folder(path)
     reader = spark.readStream.schema(LOG_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder).select(KEY, F.lit(channel).alias("channel"), "timestamp")
+    return reader.parquet(_as_pattern(path)).select(KEY, F.lit(channel).alias("channel"), "timestamp")
 
 
 def activity_aggregation(events: DataFrame) -> DataFrame:
