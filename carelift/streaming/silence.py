@@ -66,7 +66,10 @@ def _alert_changes(now: DataFrame, before: DataFrame) -> DataFrame:
 
 def start_silence_alerts(spark: SparkSession, app_path: str, web_path: str, members: DataFrame, paths: StreamPaths, days: int = SILENT_DAYS,
                          available_now: bool = True, files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY):
-    """Start the stream that keeps the alerts in ``paths.output``; with ``available_now`` it reads what exists and stops."""
+    """Start the stream that keeps the alerts in ``paths.output``; with ``available_now`` it reads what exists and stops.
+
+    ``days`` and ``merge_every`` have to stay the same for as long as the output folder is used.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session, folder = batch.sparkSession, f"{paths.output}/periods"
