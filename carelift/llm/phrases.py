@@ -1,9 +1,9 @@
-"""Phrases whose words stand together more often than by chance, by partitioned frequent-set mining.
+"""Phrases whose words stand together more often than by chance, by level-wise frequent-set mining.
 
-Each task mines its texts in shards. A phrase found ``min_count`` times in all texts is found in
-at least one shard as often as the shard's share of the text asks for. So the phrases that are
-frequent in some shard include all that are frequent overall. Those whose reported counts, with the
-most that the silent shards can add, reach ``min_count`` are then counted exactly in a second pass.
+A phrase is found at most as often as each phrase within it. So Spark counts words and pairs first,
+and then phrases of one more word each time, but only where both phrases that are a word shorter are
+frequent in the whole corpus. These counts go by hash and grow no faster than the text. A last pass
+counts what is left by its words, exactly.
 """
 
 from __future__ import annotations
@@ -24,24 +24,20 @@ from carelift.session import cut_lineage
 #: Bytes that end a piece of text, and those between its words.
 ENDS, GAPS = b".,;:!?\n\x0b\f\r", b" \t"
 
-#: Bytes of text in a shard. Larger ones give fewer false candidates and need more memory.
+#: Bytes of text in a shard. Larger ones report a phrase less often and need more memory.
 SHARD = 32 << 20
 
-#: How far below a shard's share of ``min_count`` it still reports a phrase. Lower values give more reports and fewer false candidates.
-LOWER = 0.75
-
 #: Parts in which a language's phrases are ranked before the best of all parts are ranked together.
 PARTS = 64
 
 
 @dataclass
 class Shard:
-    """Some texts of a task: their words, each one's language by number, and each language's bytes of text."""
+    """Some texts of a task: their words, and each one's language by number."""
 
     words: Words
     langs: list[str]
     lang: np.ndarray
-    size: np.ndarray
 
 
 @dataclass
@@ -63,8 +59,7 @@ def shards(batches: Iterator[pa.RecordBatch], most: int = SHARD) -> Iterator[Sha
         lang, text = (rows[name].chunk(0) for name in ("lang", "text"))
         lang, words = lang.dictionary_encode(), split_words(text, GAPS, ENDS, lower=True)
         codes = lang.indices.to_numpy(zero_copy_only=False)
-        sizes = np.bincount(codes, pc.binary_length(text).to_numpy(zero_copy_only=False), len(lang.dictionary))
-        return Shard(words, lang.dictionary.to_pylist(), codes[words.text], sizes.astype(np.int64))
+        return Shard(words, lang.dictionary.to_pylist(), codes[words.text])
 
     for batch in batches:
         batch = pa.RecordBatch.from_arrays([batch["lang"].cast(pa.large_string()), batch["text"].cast(pa.large_binary())], ["lang", "text"])
@@ -79,10 +74,11 @@ def shards(batches: Iterator[pa.RecordBatch], most: int = SHARD) -> Iterator[Sha
         yield shard()
 
 
-def frequent_runs(shard: Shard, longest: int, keep: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[Runs]:
+def frequent_runs(shard: Shard, longest: int, keep: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], free: int | None = None) -> Iterator[Runs]:
     """The phrases of a shard that ``keep`` wants by counts, languages and hashes, the shorter ones first.
 
-    A phrase is counted only where ``keep`` wants both phrases that are one word shorter.
+    A phrase is counted only where ``keep`` wants both phrases that are one word shorter. Phrases of
+    ``free`` words or more are wanted without asking.
     """
     words = shard.words
     names = words.hashes()
@@ -98,7 +94,7 @@ def frequent_runs(shard: Shard, longest: int, keep: Callable[[np.ndarray, np.nda
         codes[order] = np.repeat(np.arange(len(new), dtype=np.int32), n)
         del order, new
         hashes = mix(hashes[number[first]] * np.uint64(3) + names[words.codes[first + length - 1]])
-        wanted = keep(n, shard.lang[first], hashes)
+        wanted = keep(n, shard.lang[first], hashes) if free is None or length < free else np.ones(len(n), bool)
         yield Runs(length, first[wanted], n[wanted], hashes[wanted])
         number = np.full(len(words.codes) + 1, -1, np.int32)
         number[at] = np.where(wanted[codes], codes, -1)
@@ -107,33 +103,34 @@ def frequent_runs(shard: Shard, longest: int, keep: Callable[[np.ndarray, np.nda
         keys = number[at].astype(np.int64) * len(first) + number[at + 1]
 
 
-def count_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``lang, phrase, length, n`` of all phrases found ``min_count`` times or more, and of the empty one, found at every word."""
-    rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text").cast("long")).alias("n")).collect()}
-    number = {lang: i for i, lang in enumerate(sizes)}
+def frequent_hashes(rows: DataFrame, length: int, min_count: int, shorter: HashSet | None) -> DataFrame:
+    """``hash`` of all phrases of ``length`` words found ``min_count`` times, given the frequent ones that are ``shorter``; at first of words too."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """By how much each phrase's count is above what the shard would pass over; for each language the sum of that has no hash."""
         for shard in shards(batches):
-            over = np.array([int(min_count * LOWER * int(own) / max(sizes[lang], 1)) for lang, own in zip(shard.langs, shard.size)])
-            langs = np.array([number[lang] for lang in shard.langs], np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(langs), pa.nulls(len(langs), pa.int64()), pa.array(over)], ["lang", "hash", "n"])
-            for runs in frequent_runs(shard, longest, lambda n, lang, _: n > over[lang]):
-                lang = shard.lang[runs.first]
-                yield pa.RecordBatch.from_arrays([pa.array(langs[lang]), pa.array(runs.hashes.view(np.int64)), pa.array(runs.n - over[lang])], ["lang", "hash", "n"])
-
-    reports = cut_lineage(rows.mapInArrow(mine, "lang int, hash long, n long").groupBy("lang", "hash").agg(F.sum("n").alias("n")))
-    passed_over = reports.where("hash is null").select("lang", F.col("n").alias("silent"))
-    likely = reports.where("hash is not null").join(passed_over, "lang").where(F.col("n") + F.col("silent") >= min_count)
-    candidates = HashSet(likely.select((F.pmod("hash", F.lit(PLACES)) + 1).alias("place")))
+            for runs in frequent_runs(shard, length, lambda n, lang, hashes: shorter.holds(hashes), length if shorter else 1):
+                if runs.length == length or shorter is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(runs.hashes.view(np.int64)), pa.array(runs.n)], ["hash", "n"])
+
+    counts = rows.mapInArrow(mine, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return cut_lineage(counts.where(F.col("n") >= min_count).select("hash"))
+
+
+def count_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """``lang, phrase, length, n`` of all phrases found ``min_count`` times or more, and of the empty one, found at every word."""
+    rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    frequent = candidates = None
+    for length in range(2, max(longest, 3)):
+        found = frequent_hashes(rows, length, min_count, candidates)
+        frequent = found if frequent is None else frequent.union(found)
+        candidates = HashSet(frequent.select((F.pmod("hash", F.lit(PLACES)) + 1).alias("place")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
             words, langs = shard.words, pa.array(shard.langs, pa.string())
             total = np.bincount(shard.lang, minlength=len(langs))
             yield pa.RecordBatch.from_arrays([langs, pa.array([b""] * len(langs), pa.binary()), pa.array(np.zeros(len(langs), np.int32)), pa.array(total)], ["lang", "phrase", "length", "n"])
-            for runs in frequent_runs(shard, longest, lambda n, lang, hashes: candidates.holds(hashes)):
+            for runs in frequent_runs(shard, longest, lambda n, lang, hashes: candidates.holds(hashes), max(longest, 3)):
                 parts = [words.names.take(pa.array(words.codes[runs.first + i])) for i in range(runs.length)]
                 phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([langs.take(pa.array(shard.lang[runs.first])), phrase, pa.array(np.full(len(phrase), runs.length, np.int32)), pa.array(runs.n)], ["lang", "phrase", "length", "n"])

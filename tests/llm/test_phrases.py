@@ -44,6 +44,16 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, longest, min_count, cov
     assert sorted(map(tuple, got)) == plain(ROWS, longest, min_count, cover, top)
 
 
+def test_only_phrases_frequent_in_all_texts_are_looked_for(spark):
+    """However little text a task has, phrases found less often than asked for are dropped before the last pass."""
+    texts = [f"old mill number {i} number {i}" for i in range(8)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(8)
+    short = phrases.frequent_hashes(docs, 2, 8, None)
+    assert short.count() == 5  # old, mill, number, old mill, mill number
+    held = words.HashSet(short.selectExpr(f"pmod(hash, {words.PLACES}) + 1 AS place"))
+    assert phrases.frequent_hashes(docs, 3, 8, held).count() == 1
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
