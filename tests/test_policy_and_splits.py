@@ -92,3 +92,12 @@ def test_holdout_and_fold_laws(spark, scored):
     for s in by_stratum:
         counts = [sizes.get((s, f), 0) for f in range(5)]
         assert max(counts) - min(counts) <= 1
+
+
+def test_variants_are_not_sent_through_the_driver(spark, monkeypatch):
+    """Eight scores for each member are too many to broadcast, however small Spark takes them for."""
+    seen = []
+    monkeypatch.setattr(P, "evaluate_scores", lambda data, *_: seen.append(data) or data.selectExpr("'BASE' AS variant", "0D AS auqc", "0D AS auqc_raw", "0D AS saved10", "0D AS saved30"))
+    rows = spark.range(9).selectExpr("id AS member_id", "0.1D AS tau", "0.2D AS p0", "1 AS t", "0 AS y", "0.5D AS e")
+    P.variant_leaderboard(P.score_variants(rows), rows)
+    assert "Broadcast" not in seen[0]._jdf.queryExecution().executedPlan().toString()
