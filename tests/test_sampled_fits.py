@@ -73,3 +73,13 @@ def test_network_gradients_match_finite_differences():
             v[at] -= 2e-6
             assert slope[at] == pytest.approx((up - loss()) / 2e-6, abs=1e-6)
             v[at] += 1e-6
+
+
+def test_trees_do_not_depend_on_the_order_of_members():
+    """Slopes are summed exactly, mostly-zero inputs by what isn't zero."""
+    rng = np.random.default_rng(8)
+    x = np.column_stack((rng.normal(size=(900, 2)), rng.poisson(0.1, (900, 6)))).astype(float)
+    y, order = (rng.random(900) < 1 / (1 + np.exp(-x[:, 0] - x[:, 4]))).astype(float), rng.permutation(900)
+    settings = C.BoostSettings(n_trees=30, subsample=1.0, feature_subset=1.0)
+    one, other = S.fit_trees(x, y, settings, 1), S.fit_trees(x[order], y[order], settings, 1)
+    assert np.array_equal(one.limits, other.limits) and np.array_equal(one.leaves, other.leaves)
