@@ -5,8 +5,8 @@ import pytest
 
 from carelift import config as C
 from carelift.operators import learners as L
-from carelift.operators.logistic import scalings
-from carelift.operators.sampled_fits import read_inputs
+from carelift.operators.logistic import Task, fit_logistics, scalings
+from carelift.operators.sampled_fits import Scaling, read_inputs
 from carelift.sources.results import Results
 
 
@@ -70,3 +70,16 @@ def test_results_are_stored_until_the_data_change(spark, tmp_path):
     spark.range(6).write.mode("overwrite").parquet(f"{path}/t.parquet")
     Results(spark, path, ["t"]).get(make, "numbers", 1)
     assert len(made) == 2
+
+
+def test_many_models_read_the_members_as_often_as_one(spark):
+    rng = np.random.default_rng(9)
+    rows = [(int(a), int(b), i % 5, [float(v) for v in x]) for i, (a, b, x) in enumerate(zip(rng.integers(0, 2, 400), rng.integers(0, 2, 400), rng.normal(size=(400, 3))))]
+    data = spark.createDataFrame(rows, "churn int, outreach int, fold int, x array<double>")
+    task = lambda held: Task("churn", np.arange(3), Scaling(np.zeros(3), np.ones(3)), C.OUTCOME_LOGISTIC, ("fold", held), 1)
+    jobs = []
+    for held in ([0], range(5)):
+        spark.sparkContext.setJobGroup(name := f"fits-{len(held)}", "")
+        models = fit_logistics(data, [task(h) for h in held])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)))
+    assert len(models) == 5 and jobs[1] < 2 * jobs[0]
