@@ -1,6 +1,20 @@
-"""How rows meet their donors."""
+"""The areas of shuffled scores, and how rows meet their donors."""
 
-from carelift.operators.importance import pair_donors
+import numpy as np
+
+from carelift.operators.importance import pair_donors, shuffled_areas
+from carelift.operators.metrics import roc_auc
+
+
+def test_shuffled_areas_match_the_plain_ones(spark):
+    rng = np.random.default_rng(3)
+    rows = [(r, int(rng.random() < 0.3), [float(v) for v in rng.integers(0, 9, 2)], [float(v) for v in rng.integers(0, 9, 2)]) for r in (1, 2) for _ in range(400)]
+    pairs = spark.createDataFrame(rows, "repeat int, y int, x array<double>, given array<double>").repartition(5)
+    plain = pairs.selectExpr("repeat", "y", "inline(array(struct(0 place, x[0] - given[1] score), struct(1 place, x[1] * given[0] score)))")
+    expected = {(r["repeat"], r.place): r.auc for r in roc_auc(plain, "score", "y", ["repeat", "place"]).collect()}
+    score = lambda x, given: np.column_stack((x[:, 0] - given[:, 1], x[:, 1] * given[:, 0]))
+    for cuts in ([], [0.0], [-3.0, 0.0, 0.5, 12.0]):
+        assert {(r["repeat"], r.place): r.auc for r in shuffled_areas(pairs, score, cuts).collect()} == expected
 
 
 def test_donors_are_not_sent_through_the_driver(spark):
