@@ -41,3 +41,10 @@ def test_url_parts(spark):
     assert got[3] == ("", 0, 0)
     assert got[4][0] == "" and got[4][1] == 0
     assert got[5] == ("h.example", 0, len(urls[5]))
+
+
+def test_url_patterns_run_once(spark):
+    """A log has far more addresses than any other text, so no pattern may run again for each use of what it found."""
+    _, depth, _ = url_parts("u")
+    plan = spark.createDataFrame([("a/b",)], "u string").select(depth)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_") <= 4
