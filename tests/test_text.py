@@ -46,5 +46,5 @@ def test_url_parts(spark):
 def test_url_patterns_run_once(spark):
     """A log has far more addresses than any other text, so no pattern may run again for each use of what it found."""
     _, depth, _ = url_parts("u")
-    plan = spark.createDataFrame([("a/b",)], "u string").select(depth)._jdf.queryExecution().optimizedPlan().toString()
+    plan = spark.createDataFrame([("a/b",)], "u string").select(depth.alias("depth"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_") <= 4
